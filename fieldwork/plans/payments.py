@@ -17,10 +17,18 @@ from ..operators import cleaning, profiling, quality, sampling
 from ..operators.quantiles import exact_quantiles
 from ..session import work_dir
 from ..sources.sinks import write_parquet
-from ..sources.tables import FEATURES, V_COLS, read_table
+from ..sources.tables import FEATURES, SCHEMAS, V_COLS, read_table
 from . import food as food_plan
 
-LABELLED = F.col("class").isin(0, 1)
+
+def sql_isnan(c: str) -> str:
+    """DuckDB test for NaN that does not rely on Parquet statistics."""
+    return f"(CAST({c} AS VARCHAR) IN ('nan', '-nan'))"
+
+
+def is_labelled() -> F.Column:
+    """Class is 0 or 1."""
+    return F.col("class").isin(0, 1)
 
 
 def payments(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -30,7 +38,7 @@ def payments(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def labelled(spark: SparkSession, sf_dir: str) -> DataFrame:
     """One row per ``txn_id`` whose class is 0 or 1."""
-    return payments(spark, sf_dir).where(LABELLED)
+    return payments(spark, sf_dir).where(is_labelled())
 
 
 def with_splits(spark: SparkSession, sf_dir: str, seed: int = 42, test: float = 0.2) -> DataFrame:
@@ -71,11 +79,11 @@ f AS (SELECT count(*) n,
         count(*) FILTER (WHERE n_items < 0) c FROM clean),
 t AS (SELECT count(*) n,
         count(*) FILTER (WHERE class IS NULL OR class NOT IN (0, 1)) a,
-        count(*) FILTER (WHERE amount < 0 OR isnan(amount)) b,
+        count(*) FILTER (WHERE amount < 0 OR (CAST(amount AS VARCHAR) IN ('nan', '-nan'))) b,
         count(*) FILTER (WHERE {' OR '.join(f'{c} IS NULL' for c in FEATURES)}) c FROM transactions),
 g AS (SELECT count(*) n,
-        count(*) FILTER (WHERE t2m IS NULL OR isnan(t2m)) a,
-        count(*) FILTER (WHERE t2m < 0 AND NOT isnan(t2m)) b FROM grid_readings)
+        count(*) FILTER (WHERE t2m IS NULL OR (CAST(t2m AS VARCHAR) IN ('nan', '-nan'))) a,
+        count(*) FILTER (WHERE t2m < 0 AND NOT (CAST(t2m AS VARCHAR) IN ('nan', '-nan'))) b FROM grid_readings)
 SELECT * FROM (
   SELECT 'food_counts' table_name, 'sale_date_not_null' check_name, n, a v FROM f
   UNION ALL SELECT 'food_counts', 'food_item_alphabetic', n, b FROM f
@@ -124,11 +132,11 @@ def ingest_transactions(spark: SparkSession, sf_dir: str, out_dir: str | None =
 
 INGEST_TRANSACTIONS_SQL = f"""
 SELECT DISTINCT ON (txn_id) txn_id, card_id, event_time,
-  CASE WHEN isnan(amount) THEN NULL ELSE amount END AS amount, class,
+  CASE WHEN (CAST(amount AS VARCHAR) IN ('nan', '-nan')) THEN NULL ELSE amount END AS amount, class,
   reason IS NOT NULL AS quarantined, reason
 FROM (SELECT *, CASE WHEN class IS NULL OR class NOT IN (0, 1) THEN 'bad_class'
-                     WHEN amount IS NULL OR isnan(amount) OR amount < 0 THEN 'bad_amount'
-                     WHEN {' OR '.join(f'{c} IS NULL OR isnan({c})' for c in V_COLS)} THEN 'missing_feature' END AS reason
+                     WHEN amount IS NULL OR (CAST(amount AS VARCHAR) IN ('nan', '-nan')) OR amount < 0 THEN 'bad_amount'
+                     WHEN {' OR '.join(f"{c} IS NULL OR {sql_isnan(c)}" for c in V_COLS)} THEN 'missing_feature' END AS reason
       FROM transactions)
 """
 
@@ -226,8 +234,8 @@ def column_ranges(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 COLUMN_RANGES_SQL = " UNION ALL ".join(
-    f"SELECT '{c}' AS feature, min(CASE WHEN isnan({c}) THEN NULL ELSE {c} END) AS min_value, "
-    f"max(CASE WHEN isnan({c}) THEN NULL ELSE {c} END) AS max_value FROM transactions"
+    f"SELECT '{c}' AS feature, min(CASE WHEN (CAST({c} AS VARCHAR) IN ('nan', '-nan')) THEN NULL ELSE {c} END) AS min_value, "
+    f"max(CASE WHEN (CAST({c} AS VARCHAR) IN ('nan', '-nan')) THEN NULL ELSE {c} END) AS max_value FROM transactions"
     for c in FEATURES
 )
 
@@ -242,7 +250,7 @@ DESCRIBE_FEATURES_SQL = " UNION ALL ".join(
     f"""SELECT '{c}' AS column_name, count(x)::BIGINT AS n, avg(x) AS mean,
        CASE WHEN count(x) >= 2 THEN stddev_samp(x) END AS sd, min(x) AS min,
        quantile_cont(x, 0.25) AS q25, quantile_cont(x, 0.5) AS median, quantile_cont(x, 0.75) AS q75, max(x) AS max
-    FROM (SELECT CASE WHEN isnan({c}::DOUBLE) THEN NULL ELSE {c}::DOUBLE END AS x FROM transactions)"""
+    FROM (SELECT CASE WHEN (CAST({c}::DOUBLE AS VARCHAR) IN ('nan', '-nan')) THEN NULL ELSE {c}::DOUBLE END AS x FROM transactions)"""
     for c in ["time_s", *FEATURES, "class"]
 )
 
@@ -306,7 +314,7 @@ def box_stats_by_class(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 BOX_STATS_BY_CLASS_SQL = """
 WITH l AS (SELECT DISTINCT ON (txn_id) class, amount FROM transactions WHERE class IN (0, 1)),
-v AS (SELECT class, amount AS x FROM l WHERE amount IS NOT NULL AND NOT isnan(amount)),
+v AS (SELECT class, amount AS x FROM l WHERE amount IS NOT NULL AND NOT (CAST(amount AS VARCHAR) IN ('nan', '-nan'))),
 q AS (SELECT class, count(*) n, quantile_cont(x, 0.25) q1, quantile_cont(x, 0.5) median, quantile_cont(x, 0.75) q3, avg(x) mean
       FROM v GROUP BY class)
 SELECT q.class, n::BIGINT n, q1, median, q3, mean,
@@ -438,8 +446,8 @@ CARD_FRAUD_PROFILE_SQL = """
 WITH p AS (SELECT DISTINCT ON (txn_id) * FROM transactions)
 SELECT card_id, count(*)::BIGINT n, count(*) FILTER (WHERE class = 1)::BIGINT n_fraud,
   count(*) FILTER (WHERE class IS NULL)::BIGINT n_unlabelled,
-  sum(CASE WHEN isnan(amount) THEN NULL ELSE amount END) amount_total,
-  max(CASE WHEN isnan(amount) THEN NULL ELSE amount END) amount_max,
+  sum(CASE WHEN (CAST(amount AS VARCHAR) IN ('nan', '-nan')) THEN NULL ELSE amount END) amount_total,
+  max(CASE WHEN (CAST(amount AS VARCHAR) IN ('nan', '-nan')) THEN NULL ELSE amount END) amount_max,
   min(event_time) first_time, max(event_time) last_time,
   count(*) FILTER (WHERE ingested_at > event_time + INTERVAL 1 HOUR)::BIGINT n_late,
   count(*) FILTER (WHERE ingested_at > event_time + INTERVAL 1 HOUR) / count(*) AS late_share
@@ -449,20 +457,109 @@ FROM p GROUP BY card_id
 ROW_FEATURE_STATS_SQL = f"""
 WITH p AS (SELECT DISTINCT ON (txn_id) * FROM transactions),
 l AS (SELECT txn_id, unnest([{', '.join(V_COLS)}]) AS x FROM p),
-v AS (SELECT txn_id, CASE WHEN isnan(x) THEN NULL ELSE x END AS x FROM l)
+v AS (SELECT txn_id, CASE WHEN (CAST(x AS VARCHAR) IN ('nan', '-nan')) THEN NULL ELSE x END AS x FROM l)
 SELECT txn_id, count(x)::INT AS n_values, avg(x) AS mean, stddev_pop(x) AS sd, min(x) AS min, max(x) AS max
 FROM v GROUP BY txn_id
 """
 
 TOP_VARIANCE_FEATURES_SQL = f"""
 WITH p AS (SELECT DISTINCT ON (txn_id) * FROM transactions),
-v AS ({' UNION ALL '.join(f"SELECT '{c}' AS feature, var_samp(CASE WHEN isnan({c}) THEN NULL ELSE {c} END) AS variance FROM p" for c in FEATURES)})
+v AS ({' UNION ALL '.join(f"SELECT '{c}' AS feature, var_samp(CASE WHEN (CAST({c} AS VARCHAR) IN ('nan', '-nan')) THEN NULL ELSE {c} END) AS variance FROM p" for c in FEATURES)})
 SELECT * FROM (SELECT row_number() OVER (ORDER BY variance DESC NULLS LAST, feature)::INT AS rank, feature, variance FROM v) WHERE rank <= 15
 """
 
-DEDUPE_AUDIT_SQL = """
+def _nan_null(c: str) -> str:
+    return f"CASE WHEN (CAST({c} AS VARCHAR) IN ('nan', '-nan')) THEN NULL ELSE {c} END"
+
+
+_SUMMARY_TABLES = ["transactions", "grid_readings", "food_counts", "ratings", "user_actions", "report_drafts"]
+
+TABLE_SUMMARY_SQL = " UNION ALL ".join(
+    f"""SELECT '{t}' AS table_name, '{f.name}' AS column_name, {i + 1}::INT AS position,
+        '{f.dataType.simpleString()}' AS data_type, count(*)::BIGINT AS n_rows,
+        {len(SCHEMAS[t].fields)}::INT AS n_columns, (count(*) - count("{f.name}"))::BIGINT AS n_null FROM {t}"""
+    for t in _SUMMARY_TABLES
+    for i, f in enumerate(SCHEMAS[t].fields)
+)
+
+FEATURE_HISTOGRAMS_SQL = f"""
+WITH l AS (SELECT DISTINCT ON (txn_id) * FROM transactions WHERE class IN (0, 1)),
+long AS (UNPIVOT (SELECT class, {', '.join(f'{c}::DOUBLE AS {c}' for c in FEATURES)} FROM l)
+         ON {', '.join(FEATURES)} INTO NAME feature VALUE x),
+v AS (SELECT feature, class, x FROM long WHERE x IS NOT NULL AND NOT (CAST(x AS VARCHAR) IN ('nan', '-nan'))),
+r AS (SELECT feature, class, min(x) lo, max(x) hi FROM v GROUP BY ALL),
+b AS (SELECT v.feature, v.class,
+        CASE WHEN hi = lo THEN 1 ELSE least(floor((x - lo) / ((hi - lo) / 30))::INT + 1, 30) END AS bin
+      FROM v JOIN r USING (feature, class)),
+c AS (SELECT feature, class, bin, count(*) n FROM b GROUP BY ALL),
+g AS (SELECT r.*, range::INT AS bin FROM r, range(1, 31))
+SELECT g.feature, g.class, g.bin, lo + (g.bin - 1) * ((hi - lo) / 30) AS lower,
+  CASE WHEN g.bin = 30 THEN hi ELSE lo + g.bin * ((hi - lo) / 30) END AS upper,
+  coalesce(c.n, 0)::BIGINT AS n
+FROM g LEFT JOIN c USING (feature, class, bin)
+"""
+
+_CORR_COLS = [*FEATURES, "class"]
+
+FEATURE_CORRELATIONS_SQL = f"""
+WITH p AS (SELECT DISTINCT ON (txn_id) {', '.join(f"{_nan_null(c + '::DOUBLE')} AS {c}" for c in _CORR_COLS)} FROM transactions),
+pairs AS ({' UNION ALL '.join(
+    f"SELECT '{a}' AS column_a, '{b}' AS column_b, count(*) FILTER (WHERE {a} IS NOT NULL AND {b} IS NOT NULL) AS n, "
+    f"covar_samp({a}, {b}) FILTER (WHERE {a} IS NOT NULL AND {b} IS NOT NULL) AS cv, "
+    f"stddev_samp({a}) FILTER (WHERE {a} IS NOT NULL AND {b} IS NOT NULL) AS sx, "
+    f"stddev_samp({b}) FILTER (WHERE {a} IS NOT NULL AND {b} IS NOT NULL) AS sy FROM p"
+    for a in _CORR_COLS for b in _CORR_COLS)})
+SELECT column_a, column_b, n::BIGINT AS n,
+  CASE WHEN n >= 2 AND sx > 0 AND sy > 0 THEN
+    CASE WHEN column_a = column_b THEN 1.0 ELSE least(1.0, greatest(-1.0, cv / (sx * sy))) END END AS corr
+FROM pairs
+"""
+
+_ALL_TXN_COLS = ["txn_id", "card_id", "event_time", "ingested_at", "time_s", "clock", *V_COLS, "amount", "class"]
+_FLOAT_TXN_COLS = ["time_s", *V_COLS, "amount"]
+
+
+def _cell_missing(c: str) -> str:
+    return f"({c} IS NULL OR (CAST({c} AS VARCHAR) IN ('nan', '-nan')))" if c in _FLOAT_TXN_COLS else f"({c} IS NULL)"
+
+
+DEDUPE_AUDIT_SQL = f"""
 WITH d AS (SELECT DISTINCT * FROM transactions),
-m AS (SELECT (SELECT count(*) FROM (SELECT unnest(list_value(COLUMNS(*)::VARCHAR))) ) AS dummy)
-SELECT 1
+m AS (SELECT ({' + '.join(f"{_cell_missing(c)}::INT" for c in _ALL_TXN_COLS)}) AS k FROM d)
+SELECT (SELECT count(*) FROM transactions)::BIGINT AS rows_in,
+  ((SELECT count(*) FROM transactions) - count(*))::BIGINT AS duplicates,
+  coalesce(sum(k), 0)::BIGINT AS missing_cells,
+  count(*) FILTER (WHERE k > 0)::BIGINT AS incomplete,
+  count(*) FILTER (WHERE k = 0)::BIGINT AS rows_out
+FROM m
+"""
+
+IMPUTE_FEATURES_SQL = f"""
+WITH p AS (SELECT DISTINCT ON (txn_id) txn_id, {', '.join(f"{_nan_null(c)} AS {c}" for c in FEATURES)} FROM transactions),
+m AS (SELECT {', '.join(f"avg({c}) AS m_{c}" for c in FEATURES)} FROM p)
+SELECT txn_id, {', '.join(f"coalesce({c}, m_{c}) AS {c}" for c in FEATURES)} FROM p, m
+"""
+
+STANDARDIZE_FEATURES_SQL = f"""
+WITH s AS ({SPLIT_SQL}),
+p AS (SELECT DISTINCT ON (txn_id) txn_id, {', '.join(f"{_nan_null(c)} AS {c}" for c in FEATURES)} FROM transactions),
+j AS (SELECT s.split, p.* FROM s JOIN p USING (txn_id)),
+st AS (SELECT {', '.join(f"avg({c}) AS m_{c}, stddev_pop({c}) AS s_{c}" for c in FEATURES)} FROM j WHERE split = 'train')
+SELECT txn_id, split, {', '.join(
+    f"CASE WHEN {c} IS NULL THEN NULL WHEN s_{c} = 0 THEN 0.0 ELSE ({c} - m_{c}) / s_{c} END AS {c}" for c in FEATURES)}
+FROM j, st
+"""
+
+SPLIT_BALANCE_CHECK_SQL = f"""
+WITH s AS ({SPLIT_SQL}),
+a AS (SELECT count(*) FILTER (WHERE split = 'train' AND class = 0) tr0, count(*) FILTER (WHERE split = 'train' AND class = 1) tr1,
+             count(*) FILTER (WHERE split = 'test' AND class = 0) te0, count(*) FILTER (WHERE split = 'test' AND class = 1) te1 FROM s),
+r AS (SELECT tr1 / nullif(tr1 + tr0, 0) AS train_rate, te1 / nullif(te1 + te0, 0) AS test_rate,
+             tr1 / nullif(tr0, 0) AS train_odds, te1 / nullif(te0, 0) AS test_odds,
+             tr0 > 0 AND tr1 > 0 AND te0 > 0 AND te1 > 0 AS both_classes FROM a)
+SELECT train_rate::DOUBLE AS train_rate, test_rate::DOUBLE AS test_rate, abs(train_rate - test_rate)::DOUBLE AS rate_diff,
+  coalesce(abs(train_rate - test_rate) < 0.01, false) AS rate_ok, both_classes,
+  both_classes AND coalesce(abs(train_odds - test_odds) < 0.1, false) AS odds_ok,
+  coalesce(abs(train_rate - test_rate) < 0.01, false) AND both_classes AND coalesce(abs(train_odds - test_odds) < 0.1, false) AS passed
+FROM r
 """
-del DEDUPE_AUDIT_SQL

@@ -72,7 +72,7 @@ def duck(sf_dir):
 
 
 def _norm(v):
-    if v is None or v is pd.NaT:
+    if v is None or v is pd.NaT or v is pd.NA:
         return None
     if isinstance(v, pd.Timestamp):
         return v.to_pydatetime().replace(tzinfo=None)
@@ -100,7 +100,7 @@ def _norm(v):
 def rows_of(df: pd.DataFrame, cols: list[str]) -> list[tuple]:
     out = []
     for rec in df[cols].itertuples(index=False, name=None):
-        out.append(tuple(_norm(x) if not (isinstance(x, float) and math.isnan(x)) else None for x in rec))
+        out.append(tuple(_norm(x) for x in rec))
     return out
 
 
