@@ -1,2 +1,406 @@
-"""placeholder"""
-WITH_SQL = []
+"""Report draft jobs: word counts, corpus statistics, text transforms and document quality gates.
+
+Per-draft measures are projections over the text column (regular expressions
+and array functions in the JVM). Corpus statistics explode tokens once and
+aggregate them with partial aggregation per topic, so a topic with many
+drafts is combined map-side before its single shuffle.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from ..functions import text as tx
+from ..session import work_dir
+from ..sources.sinks import write_parquet
+from ..sources.tables import read_table
+
+LENGTH_LO, LENGTH_HI = 950, 1050
+MIN_CITATIONS = 5
+EXPECTED_SECTIONS = ["Introduction", "Key Findings", "Recommendations", "Conclusion"]
+GATE_SECTIONS = ["Introduction", "Conclusion"]
+BRACKET_CITATION = r"\[[^\[\]]{3,}\](?!\()"
+SOURCE_TAG = r"\[Source:[^\]]*\]"
+
+# Topic to subject area: the first rule with a keyword contained in the lower-cased topic wins.
+TOPIC_RULES = [
+    (["ci/cd", "continuous", "deployment"], "DevOps and Software Engineering"),
+    (["mlops", "machine learning", "ml"], "Machine Learning Operations"),
+    (["api", "rest", "graphql"], "API Development"),
+    (["gradio"], "UI/UX and Application Development"),
+]
+DEFAULT_AREA = "Software Engineering and Data Science"
+
+# Claim patterns, case ignored: percentages, years, large counts, approximations, trends, attributions.
+CLAIM_PATTERNS = [
+    r"\d+%",
+    r"\d{4}",
+    r"\d+\s+(million|billion|thousand)",
+    r"(approximately|about|over|under|nearly)\s+\d+",
+    r"(increase|decrease|grow|decline)d?\s+(by|to)",
+    r"according to|research shows|studies indicate",
+]
+
+# Fact patterns for ranking sentences, matched as whole words, case ignored.
+FACT_PATTERNS = [
+    r"\b(agent|agents|agentic ai|llm|tool|framework|langgraph|langchain)\b",
+    r"\b(enables?|allows?|provides?|implements?|uses?)\b",
+    r"\b\d+\b",
+    r"\b(through|via|using|by)\b",
+]
+
+
+def drafts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return read_table(spark, sf_dir, "report_drafts")
+
+
+def word_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Words of every draft under the five tokenisation rules."""
+    d = drafts(spark, sf_dir)
+    return d.select("draft_id", *[tx.word_count("text", r).alias(r) for r in ("ws", "word", "alnum", "hyphenated", "ascii")])
+
+
+def markdown_word_count(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Words after removing Markdown marks; after removing heading lines and source tags; after removing code, images and links."""
+    t = tx.or_empty("text")
+    marks = F.regexp_replace(t, r"[#*_`\[\]]", "")
+    heads = F.regexp_replace(F.regexp_replace(t, r"(?m)^#.*$", ""), SOURCE_TAG, "")
+    code = F.regexp_replace(t, r"(?s)```.*?```", "")
+    code = F.regexp_replace(code, r"!\[[^\]]*\]\([^)]*\)", "")
+    code = F.regexp_replace(code, r"\[([^\]]*)\]\([^)]*\)", "$1")
+    return drafts(spark, sf_dir).select(
+        "draft_id", tx.word_count(marks).alias("strip_marks"), tx.word_count(heads).alias("strip_heads"), tx.word_count(code).alias("strip_code")
+    )
+
+
+def _top_word(d: DataFrame) -> DataFrame:
+    words = d.select("draft_id", F.posexplode(tx.tokens(F.lower(tx.or_empty("text")), "alnum")).alias("pos", "word"))
+    per = words.groupBy("draft_id", "word").agg(F.count(F.lit(1)).alias("n"), F.min("pos").alias("first"))
+    best = per.groupBy("draft_id").agg(F.max(F.struct(F.col("n"), (-F.col("first")).alias("f"), F.col("word"))).alias("_b"))
+    return best.select("draft_id", F.col("_b.word").alias("top_word"))
+
+
+def text_stats(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Characters with and without spaces, words, mean word length, sentence counts and commonest word."""
+    d = drafts(spark, sf_dir)
+    t = tx.or_empty("text")
+    n_chars = F.length(t).cast("bigint")
+    no_sp = F.length(F.replace(t, F.lit(" "), F.lit(""))).cast("bigint")
+    words = tx.word_count(t)
+    segs = F.size(F.filter(F.split(t, r"[.!?]+", -1), lambda p: p.rlike(r"[^ \t\n\r\f\x0B]"))).cast("bigint")
+    base = d.select(
+        "draft_id", n_chars.alias("chars"), no_sp.alias("chars_no_spaces"), words.alias("words"),
+        F.when(words == 0, F.lit(0.0)).otherwise(no_sp / words).alias("mean_word_length"),
+        tx.count_matches(t, r"[.!?]").alias("sentences_marks"), segs.alias("sentences_segments"),
+    )
+    return base.join(_top_word(d), "draft_id", "left")
+
+
+def _topic_words(d: DataFrame) -> DataFrame:
+    return d.select("topic", "draft_id", F.posexplode(tx.tokens(F.lower(tx.or_empty("text")), "alnum")).alias("pos", "word"))
+
+
+def frequencies(spark: SparkSession, sf_dir: str) -> DataFrame:
+    w = _topic_words(drafts(spark, sf_dir))
+    per = w.groupBy("topic", "word").agg(F.count(F.lit(1)).alias("n"), F.min(F.struct("draft_id", "pos")).alias("_first"))
+    order = Window.partitionBy("topic").orderBy(F.col("n").desc(), F.col("_first"))
+    return per.select("topic", "word", F.col("n").cast("bigint"), F.row_number().over(order).cast("bigint").alias("rank"))
+
+
+def word_frequencies(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Lower-cased word counts per topic, ranked by count then first appearance."""
+    return frequencies(spark, sf_dir)
+
+
+def top_words(spark: SparkSession, sf_dir: str, k: int = 5) -> DataFrame:
+    """The k most frequent words per topic with word-cloud weights 12..48."""
+    f = frequencies(spark, sf_dir).where(F.col("rank") <= k)
+    w = Window.partitionBy("topic")
+    lo, hi = F.min("n").over(w), F.max("n").over(w)
+    weight = F.when(hi == lo, F.lit(24.0)).otherwise(12.0 + 36.0 * (F.col("n") - lo) / (hi - lo))
+    return f.select("topic", "rank", "word", "n", weight.alias("weight"))
+
+
+def vocabulary_size(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Distinct lower-cased words per draft, and per topic over all its drafts (draft_id null)."""
+    d = drafts(spark, sf_dir)
+    per_draft = d.select("topic", "draft_id", F.size(F.array_distinct(tx.tokens(F.lower(tx.or_empty("text")), "alnum"))).cast("bigint").alias("n_distinct"))
+    per_topic = _topic_words(d).groupBy("topic").agg(F.count_distinct("word").alias("n_distinct"))
+    topics = d.select("topic").distinct().join(per_topic, "topic", "left")
+    return per_draft.unionByName(topics.select("topic", F.lit(None).cast("bigint").alias("draft_id"), F.coalesce("n_distinct", F.lit(0)).cast("bigint").alias("n_distinct")))
+
+
+def length_and_char_frequencies(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per topic: how many words have each length, and how often each non-space character occurs."""
+    d = drafts(spark, sf_dir)
+    lengths = d.select("topic", F.explode(tx.tokens("text", "ws")).alias("w")).groupBy("topic", F.length("w").cast("string").alias("item")).agg(
+        F.count(F.lit(1)).alias("n")
+    ).withColumn("kind", F.lit("length"))
+    chars = d.select("topic", F.explode(tx.chars(F.lower("text"))).alias("item")).where(~F.col("item").rlike(r"^\s$"))
+    chars = chars.groupBy("topic", "item").agg(F.count(F.lit(1)).alias("n")).withColumn("kind", F.lit("char"))
+    return lengths.unionByName(chars).select("topic", "kind", "item", F.col("n").cast("bigint"))
+
+
+EMAIL = r"\b[A-Za-z0-9._%+-]+@[A-Za-z0-9.-]+\.[A-Za-z]{2,}\b"
+
+
+def extract_emails(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every e-mail address of every report in order of appearance, repeats included."""
+    d = drafts(spark, sf_dir)
+    return d.select("draft_id", F.posexplode(F.regexp_extract_all(tx.or_empty("text"), F.lit(EMAIL), 0)).alias("position", "email")).select(
+        "draft_id", F.col("position").cast("int"), "email"
+    )
+
+
+EXTRACT_EMAILS_SQL = f"""
+SELECT draft_id, (generate_subscripts(m, 1) - 1)::INT AS position, unnest(m) AS email
+FROM (SELECT draft_id, regexp_extract_all(coalesce(text, ''), '{EMAIL}') m FROM report_drafts)
+"""
+
+
+def normalize_text(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Flat form (single spaces, capitalised sentence starts) and layout form of each report."""
+    return drafts(spark, sf_dir).select("draft_id", tx.flat_text("text").alias("flat"), tx.layout_text("text").alias("layout"))
+
+
+def remove_punctuation(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each report with only letters, digits and white space kept."""
+    return drafts(spark, sf_dir).select("draft_id", tx.remove_punctuation("text").alias("text"))
+
+
+def convert_case(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Upper, lower, title and alternating case of each report."""
+    return drafts(spark, sf_dir).select(
+        "draft_id", F.upper("text").alias("upper"), F.lower("text").alias("lower"), tx.title_case("text").alias("title"),
+        tx.alternate_case("text").alias("alternate"),
+    )
+
+
+def reverse_text(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Word order reversed, characters reversed, and each word's characters reversed."""
+    return drafts(spark, sf_dir).select(
+        "draft_id", tx.reverse_words("text").alias("words"), F.reverse("text").alias("chars"), tx.reverse_each_word("text").alias("each_word")
+    )
+
+
+def slugify_titles(spark: SparkSession, sf_dir: str, max_len: int = 50) -> DataFrame:
+    """A file-safe slug from each report's title line, or its topic when there is none."""
+    d = drafts(spark, sf_dir)
+    title = F.regexp_extract(tx.or_empty("text"), r"(?m)^# (.*)$", 1)
+    has = tx.or_empty("text").rlike(r"(?m)^# ")
+    source = F.when(has, title).otherwise(F.col("topic"))
+    slug = F.substring(F.regexp_replace(F.lower(source), r"[^\p{L}\p{N}]+", "_"), 1, max_len)
+    return d.select("draft_id", source.alias("source"), slug.alias("slug"))
+
+
+def length_status(words: F.Column, lo: int = LENGTH_LO, hi: int = LENGTH_HI) -> tuple[F.Column, F.Column]:
+    status = F.when(words < lo, "TOO_SHORT").when(words > hi, "TOO_LONG").otherwise("PASS")
+    gap = F.when(words < lo, F.lit(lo) - words).when(words > hi, words - F.lit(hi)).otherwise(F.lit(0)).cast("bigint")
+    return status, gap
+
+
+def length_gate(spark: SparkSession, sf_dir: str, lo: int = LENGTH_LO, hi: int = LENGTH_HI) -> DataFrame:
+    """PASS, TOO_SHORT or TOO_LONG against inclusive bounds, with the gap."""
+    d = drafts(spark, sf_dir).select("draft_id", tx.word_count("text").alias("words"))
+    status, gap = length_status(F.col("words"), lo, hi)
+    return d.select("draft_id", "words", status.alias("status"), gap.alias("gap"))
+
+
+LENGTH_GATE_SQL = f"""
+WITH d AS (SELECT draft_id, coalesce(len(regexp_extract_all(coalesce(text, ''), '[^ \\t\\n\\r\\f\\x0B]+')), 0)::BIGINT words FROM report_drafts)
+SELECT draft_id, words, CASE WHEN words < {LENGTH_LO} THEN 'TOO_SHORT' WHEN words > {LENGTH_HI} THEN 'TOO_LONG' ELSE 'PASS' END status,
+  (CASE WHEN words < {LENGTH_LO} THEN {LENGTH_LO} - words WHEN words > {LENGTH_HI} THEN words - {LENGTH_HI} ELSE 0 END)::BIGINT gap FROM d
+"""
+
+
+def validate_structure(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Introduction, conclusion, header and section counts of each report, with the issues found."""
+    t = tx.or_empty("text")
+    intro = t.rlike(r"(?i)#\s*introduction|\*\*introduction\*\*")
+    concl = t.rlike(r"(?i)#\s*conclusion|\*\*conclusion\*\*")
+    headers = tx.count_matches(t, r"(?m)^#\s+.+$") + tx.count_matches(t, r"(?m)^##\s+.+$") + tx.count_matches(t, r"\*\*.+\*\*")
+    sections = tx.count_matches(t, r"\n(?=#|\*\*)") + 1
+    issues = F.array_compact(F.array(
+        F.when(~intro, F.lit("missing_introduction")), F.when(~concl, F.lit("missing_conclusion")),
+        F.when(headers < 3, F.lit("few_headers")), F.when(sections < 3, F.lit("few_sections")),
+    ))
+    return drafts(spark, sf_dir).select(
+        "draft_id", intro.alias("has_intro"), concl.alias("has_conclusion"), headers.alias("headers"), sections.alias("sections"),
+        issues.alias("issues"), (F.size(issues) == 0).alias("valid"),
+    )
+
+
+def h2_headings(c: F.Column, pattern: str = r"(?m)^##[ \t]+(.*)$") -> F.Column:
+    return F.transform(F.regexp_extract_all(c, F.lit(pattern), 1), lambda h: tx.strip_ws(h))
+
+
+def missing_titles(headings: F.Column, expected: list[str]) -> F.Column:
+    exp = F.array(*[F.lit(e) for e in expected])
+    return F.filter(exp, lambda e: ~F.exists(headings, lambda h: F.instr(F.lower(h), F.lower(e)) > 0))
+
+
+def missing_sections(spark: SparkSession, sf_dir: str, expected: list[str] | None = None) -> DataFrame:
+    """Expected section titles that no second-level heading contains, case ignored."""
+    expected = expected or EXPECTED_SECTIONS
+    h = h2_headings(tx.or_empty("text"))
+    return drafts(spark, sf_dir).select("draft_id", F.size(h).cast("bigint").alias("n_h2"), missing_titles(h, expected).alias("missing"))
+
+
+def sections(d: DataFrame) -> DataFrame:
+    """One row per second-level section: ``draft_id, title, position, heading, type, body, words``."""
+    t = F.col("text")
+    title = F.when(t.rlike(r"(?m)^# "), tx.strip_ws(F.regexp_extract(t, r"(?m)^# (.*)$", 1)))
+    pieces = d.where(t.isNotNull()).select("draft_id", title.alias("title"), F.posexplode(F.split(t, r"(?m)^(?=##\s)", -1)).alias("_i", "_p"))
+    secs = pieces.where(F.col("_p").rlike(r"^##\s"))
+    heading = tx.strip_ws(F.regexp_extract("_p", r"^##[ \t]*([^\n]*)", 1))
+    body = tx.strip_ws(F.regexp_extract("_p", r"^[^\n]*\n?((?s).*)$", 1))
+    w = Window.partitionBy("draft_id").orderBy("_i")
+    out = secs.select("draft_id", "title", "_i", heading.alias("heading"), body.alias("body"))
+    return out.select(
+        "draft_id", "title", F.row_number().over(w).cast("int").alias("position"), "heading", _heading_kind(F.col("heading")).alias("type"), "body",
+        tx.word_count("body").alias("words"),
+    )
+
+
+def _heading_kind(heading: F.Column) -> F.Column:
+    low = F.lower(heading)
+    return F.when(low.contains("introduction"), "introduction").when(low.contains("conclusion"), "conclusion").otherwise("body")
+
+
+def split_sections(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each report's title and one row per second-level section, typed introduction, body or conclusion."""
+    return sections(drafts(spark, sf_dir)).select("draft_id", "title", "position", "heading", "type", "body", "words")
+
+
+def count_citations(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Bracket citations (3+ characters, not links) and [Source: ...] tags per report."""
+    return drafts(spark, sf_dir).select(
+        "draft_id", tx.count_matches("text", BRACKET_CITATION).alias("brackets"), tx.count_matches("text", SOURCE_TAG).alias("source_tags")
+    )
+
+
+def cap_citations(spark: SparkSession, sf_dir: str, n: int = 3) -> DataFrame:
+    """Keep the first n bracket citations of each report by position and delete the later ones."""
+    t = F.col("text")
+    between = F.split(t, BRACKET_CITATION, -1)
+    cites = F.regexp_extract_all(t, F.lit(BRACKET_CITATION), 0)
+    kept = F.transform(between, lambda p, i: F.concat(p, F.when(i < n, F.coalesce(F.try_element_at(cites, i + 1), F.lit(""))).otherwise(F.lit(""))))
+    return drafts(spark, sf_dir).select(
+        "draft_id", F.when(t.isNotNull(), F.array_join(kept, "")).alias("text"),
+        F.greatest(F.size(F.coalesce(cites, F.array())) - n, F.lit(0)).cast("bigint").alias("removed"),
+    )
+
+
+def truncate_words(spark: SparkSession, sf_dir: str, max_words: int = 1000) -> DataFrame:
+    """Hard cut to max_words with an ellipsis, and the longest whole-sentence prefix within max_words."""
+    t = F.col("text")
+    toks = tx.tokens(t, "ws")
+    hard = F.when(F.size(toks) <= max_words, t).otherwise(F.concat(F.array_join(F.slice(toks, 1, max_words), " "), F.lit("...")))
+    sents = F.split(tx.strip_ws(t), r"(?<=[.!?])[ \t\n\r\f\x0B]+", -1)
+    counts = F.transform(sents, lambda s: F.size(F.regexp_extract_all(s, F.lit(tx.TOKEN_RULES["ws"]), 0)).cast("bigint"))
+    pref = tx.prefix_sums(counts)
+    k = F.size(F.filter(pref, lambda x: x <= max_words))
+    sentences = F.array_join(F.slice(sents, 1, k), " ")
+    base = drafts(spark, sf_dir).select("draft_id", t, hard.alias("hard"), F.when(t.isNotNull(), F.when(k > 0, sentences).otherwise(F.lit(""))).alias("sentences"))
+    return base.select(
+        "draft_id", "hard", "sentences", F.when(t.isNotNull(), tx.word_count("hard")).alias("hard_words"),
+        F.when(t.isNotNull(), tx.word_count("sentences")).alias("sentence_words"),
+    )
+
+
+def claims(d: DataFrame) -> DataFrame:
+    t = F.col("text")
+    parts = F.split(t, r"(?m)^(?=##\s)", -1)
+    secs = d.where(t.isNotNull()).select("draft_id", F.posexplode(parts).alias("_s", "_p"))
+    is_sec = F.col("_p").rlike(r"^##\s")
+    name = F.when(is_sec, tx.strip_ws(F.regexp_extract("_p", r"^##[ \t]*([^\n]*)", 1))).otherwise(F.lit("Introduction"))
+    content = F.when(is_sec, F.regexp_extract("_p", r"^[^\n]*\n?((?s).*)$", 1)).otherwise(F.col("_p"))
+    sents = secs.select("draft_id", "_s", name.alias("section"), F.posexplode(F.split(content, r"[.!?]+", -1)).alias("_k", "_c"))
+    sents = sents.withColumn("claim", tx.strip_ws("_c"))
+    hit = F.lit(False)
+    for p in CLAIM_PATTERNS:
+        hit = hit | F.col("claim").rlike("(?i)" + p)
+    kept = sents.where((F.length("claim") >= 20) & hit)
+    w = Window.partitionBy("draft_id").orderBy("_s", "_k")
+    return kept.select("draft_id", (F.row_number().over(w) - 1).cast("int").alias("position"), "section", "claim")
+
+
+def extract_claims(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Sentences carrying numbers, trends or attributions, with their section."""
+    return claims(drafts(spark, sf_dir))
+
+
+def rank_claims(spark: SparkSession, sf_dir: str, n: int = 6) -> DataFrame:
+    """Long sentences scored by fact patterns matched; top n per report."""
+    d = drafts(spark, sf_dir).where(F.col("text").isNotNull())
+    s = d.select("draft_id", F.explode(F.split("text", r"\.", -1)).alias("_s")).select("draft_id", tx.strip_ws("_s").alias("sentence"))
+    s = s.where(F.length("sentence") > 50)
+    score = sum((F.col("sentence").rlike("(?i)" + p).cast("int") for p in FACT_PATTERNS), F.lit(0))
+    s = s.withColumn("score", score.cast("int")).where(F.col("score") > 0)
+    w = Window.partitionBy("draft_id").orderBy(F.col("score").desc(), F.col("sentence").desc())
+    return s.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= n).select("draft_id", "rank", "score", "sentence")
+
+
+def topic_area(topic: F.Column) -> F.Column:
+    t = F.lower(topic)
+    expr = None
+    for words, area in TOPIC_RULES:
+        cond = F.lit(False)
+        for w in words:
+            cond = cond | (F.instr(t, w) > 0)
+        expr = F.when(cond, F.lit(area)) if expr is None else expr.when(cond, F.lit(area))
+    return expr.otherwise(F.lit(DEFAULT_AREA))
+
+
+def keyword_topics(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each draft's topic assigned to a subject area by the first matching keyword rule."""
+    return drafts(spark, sf_dir).select("draft_id", "topic", topic_area(F.col("topic")).alias("area"))
+
+
+KEYWORD_TOPICS_SQL = f"""
+SELECT draft_id, topic, CASE {' '.join(
+    "WHEN " + ' OR '.join(f"strpos(lower(topic), '{w}') > 0" for w in words) + f" THEN '{area}'" for words, area in TOPIC_RULES)}
+  ELSE '{DEFAULT_AREA}' END AS area FROM report_drafts
+"""
+
+
+def report_quality_gate(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Length, required sections and citations of every draft, with advice; written as the gate table."""
+    out_dir = out_dir or work_dir(spark, "report_quality_gate")
+    t = tx.or_empty("text")
+    words = tx.word_count(t)
+    miss = missing_titles(h2_headings(t, r"(?m)^##([^#\r\n].*)$"), GATE_SECTIONS)
+    cites = tx.count_matches(t, SOURCE_TAG) + tx.count_matches(t, r"\[(?!Source:)[^\[\]]{3,}\](?!\()")
+    length_ok = (words >= LENGTH_LO) & (words <= LENGTH_HI)
+    valid = length_ok & (F.size(miss) == 0) & (cites >= MIN_CITATIONS)
+    advice = F.when(valid, F.lit(None)).when(words < LENGTH_LO, "expand").when(words > LENGTH_HI, "condense").otherwise("fix_structure")
+    out = drafts(spark, sf_dir).select(
+        "draft_id", words.alias("words"), length_ok.alias("length_ok"), miss.alias("missing"), cites.alias("citations"),
+        valid.alias("valid"), advice.cast("string").alias("advice"),
+    )
+    return write_parquet(out, f"{out_dir}/gate")
+
+
+def document_corpus_profile(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per topic and attempt: drafts, empty drafts, word-count quantiles and the length-gate pass rate."""
+    d = drafts(spark, sf_dir).select("topic", "attempt", tx.word_count("text").alias("w"))
+    status, _ = length_status(F.col("w"))
+    return d.groupBy("topic", "attempt").agg(
+        F.count(F.lit(1)).alias("n_drafts"), F.count_if(F.col("w") == 0).alias("n_empty"), F.min("w").alias("min_words"),
+        F.percentile("w", 0.5).alias("median_words"), F.max("w").alias("max_words"), F.avg("w").alias("mean_words"),
+        F.avg((status == "PASS").cast("double")).alias("pass_rate"),
+    ).select("topic", "attempt", F.col("n_drafts").cast("bigint"), F.col("n_empty").cast("bigint"), F.col("min_words").cast("bigint"),
+             "median_words", F.col("max_words").cast("bigint"), "mean_words", "pass_rate")
+
+
+_WORDS_SQL = "coalesce(len(regexp_extract_all(coalesce(text, ''), '[^ \\t\\n\\r\\f\\x0B]+')), 0)"
+
+DOCUMENT_CORPUS_PROFILE_SQL = f"""
+SELECT topic, attempt, count(*)::BIGINT n_drafts, count(*) FILTER (WHERE w = 0)::BIGINT n_empty, min(w)::BIGINT min_words,
+  quantile_cont(w, 0.5) median_words, max(w)::BIGINT max_words, avg(w) mean_words,
+  avg(CASE WHEN w BETWEEN {LENGTH_LO} AND {LENGTH_HI} THEN 1.0 ELSE 0.0 END) pass_rate
+FROM (SELECT topic, attempt, {_WORDS_SQL} w FROM report_drafts) GROUP BY topic, attempt
+"""
+
+WITH_SQL = ["extract_emails", "length_gate", "keyword_topics", "document_corpus_profile"]
