@@ -404,3 +404,23 @@ FROM (SELECT topic, attempt, {_WORDS_SQL} w FROM report_drafts) GROUP BY topic,
 """
 
 WITH_SQL = ["extract_emails", "length_gate", "keyword_topics", "document_corpus_profile"]
+
+
+def section_word_counts_of(maps: DataFrame) -> DataFrame:
+    """Words per section of a JSON object mapping section names to texts, with totals per draft.
+
+    ``maps``: ``draft_id, sections_json``. Non-text values count 0 words; text
+    that is not a JSON object gives one row with a null section and zeros.
+    """
+    v = F.try_parse_json("sections_json")
+    is_obj = F.coalesce(F.schema_of_variant(v).startswith("OBJECT"), F.lit(False))
+    parsed = maps.select("draft_id", F.when(is_obj, F.from_json(F.to_json(v), "map<string,variant>")).alias("_m"))
+    rows = parsed.where(F.col("_m").isNotNull()).select("draft_id", F.explode("_m").alias("section", "_v"))
+    text = F.when(F.schema_of_variant("_v") == "STRING", F.try_variant_get("_v", "$", "string"))
+    rows = rows.select("draft_id", "section", tx.word_count(F.coalesce(text, F.lit(""))).alias("words"))
+    w = Window.partitionBy("draft_id")
+    good = rows.select("draft_id", "section", "words", F.sum("words").over(w).cast("bigint").alias("total_words"),
+                       F.count_if(F.col("words") > 0).over(w).cast("bigint").alias("non_empty"))
+    bad = parsed.where(F.col("_m").isNull()).select("draft_id", F.lit(None).cast("string").alias("section"), F.lit(0).cast("bigint").alias("words"),
+                                                    F.lit(0).cast("bigint").alias("total_words"), F.lit(0).cast("bigint").alias("non_empty"))
+    return good.unionByName(bad)
