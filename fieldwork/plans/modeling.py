@@ -27,6 +27,7 @@ IMPORTANCE_THRESHOLD, IMPORTANCE_TOP, FORCED = 0.02, 10, ["amount"]
 CORRELATION_THRESHOLD = 0.2
 CUMULATIVE_SHARE = 0.8
 F1_GATE, AUC_GATE = 0.75, 0.80
+CV_PARALLELISM = 4
 
 
 def split_rows(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -114,7 +115,7 @@ def _leaderboard(scores: DataFrame, points: list[dict], cols: list[str]) -> Data
 def grid_search_forest(spark: SparkSession, sf_dir: str, metric: str = "f1", out_dir: str | None = None) -> DataFrame:
     """Three-fold cross-validated class-1 F1 of every grid point; the first best is refitted on all training rows."""
     out_dir = out_dir or work_dir(spark, "grid_search_forest")
-    train = payments.training_folds(spark, sf_dir, k=3)
+    train = payments.training_folds(spark, sf_dir, k=3).select("txn_id", "class", "fold")
     train = train.join(split_rows(spark, sf_dir).select("txn_id", *FEATURES), "txn_id").cache()
     points = [dict(n_trees=t, max_depth=d) for t, d in GRID]
     board = _leaderboard(_cv_scores(train, points, FEATURES, None, metric), points, ["n_trees", "max_depth"]).select(
@@ -172,12 +173,20 @@ def fraud_model_training(spark: SparkSession, sf_dir: str, out_dir: str | None =
 
 
 def _cv_scores(train: DataFrame, points: list[dict], features: list[str], weight: str | None, metric: str = "f1") -> DataFrame:
-    """Score of every (point, fold) when fitted on the other folds, from one aggregate over all predictions."""
+    """Score of every (point, fold) when fitted on the other folds, from one aggregate over all predictions.
+
+    The fits of one fold are submitted from parallel threads, as MLlib's own
+    ``parallelism`` does, so small fits overlap on the cluster.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
     folds = sorted(r[0] for r in train.select("fold").distinct().collect())
     preds = None
     for fold in folds:
-        for i, p in enumerate(points):
-            model = md.fit_forest(train.where(F.col("fold") != fold), features, weight=weight, **p)
+        fit_rows = train.where(F.col("fold") != fold)
+        with ThreadPoolExecutor(max_workers=min(len(points), CV_PARALLELISM)) as pool:
+            models = list(pool.map(lambda p: md.fit_forest(fit_rows, features, weight=weight, **p), points))
+        for i, model in enumerate(models):
             part = md.class1_probability(model, train.where(F.col("fold") == fold)).select(
                 F.lit(i).alias("point"), F.lit(fold).alias("fold"), "class", "prediction"
             )
