@@ -9,6 +9,7 @@ feature list, so scoring jobs load it instead of refitting.
 from __future__ import annotations
 
 import os
+import random
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -175,23 +176,78 @@ def fraud_model_training(spark: SparkSession, sf_dir: str, out_dir: str | None =
 def _cv_scores(train: DataFrame, points: list[dict], features: list[str], weight: str | None, metric: str = "f1") -> DataFrame:
     """Score of every (point, fold) when fitted on the other folds, from one aggregate over all predictions.
 
-    The fits of one fold are submitted from parallel threads, as MLlib's own
-    ``parallelism`` does, so small fits overlap on the cluster.
+    Features are assembled and cached once; the fits of one fold are
+    submitted from parallel threads, as MLlib's own ``parallelism`` does, so
+    small fits overlap on the cluster.
     """
     from concurrent.futures import ThreadPoolExecutor
 
-    folds = sorted(r[0] for r in train.select("fold").distinct().collect())
-    preds = None
-    for fold in folds:
-        fit_rows = train.where(F.col("fold") != fold)
-        with ThreadPoolExecutor(max_workers=min(len(points), CV_PARALLELISM)) as pool:
-            models = list(pool.map(lambda p: md.fit_forest(fit_rows, features, weight=weight, **p), points))
-        for i, model in enumerate(models):
-            part = md.class1_probability(model, train.where(F.col("fold") == fold)).select(
-                F.lit(i).alias("point"), F.lit(fold).alias("fold"), "class", "prediction"
-            )
-            preds = part if preds is None else preds.unionByName(part)
-    return ev.binary_metrics(preds, "class", "prediction", by=["point", "fold"]).select("point", "fold", F.col(metric).alias("score"))
+    spark = train.sparkSession
+    cols = ["fold", F.col("class").cast("double").alias("class"), *features] + ([weight] if weight else [])
+    vec = md.assemble(train.select(*cols), features).select("fold", "class", "_features", *([weight] if weight else [])).cache()
+    folds = sorted(r[0] for r in vec.select("fold").distinct().collect())
+
+    def run(task):
+        i, fold = task
+        model = md.fit_assembled(vec.where(F.col("fold") != fold), "class", weight, **points[i])
+        c = ev.confusion_counts(md.class1_probability(model, vec.where(F.col("fold") == fold)), "class", "prediction").first()
+        return (i, fold, c["n"], c["tp"], c["fp"], c["tn"], c["fn"])
+
+    tasks = [(i, fold) for fold in folds for i in range(len(points))]
+    with ThreadPoolExecutor(max_workers=CV_PARALLELISM) as pool:
+        counts = list(pool.map(run, tasks))
+    vec.unpersist()
+    cdf = spark.createDataFrame(counts, "point int, fold int, n long, tp long, fp long, tn long, fn long")
+    return ev.metrics_from_counts(cdf, ["point", "fold"]).select("point", "fold", F.col(metric).alias("score"))
+
+
+def random_points(n: int = 20, seed: int = 42) -> list[dict]:
+    """``n`` seeded draws from trees 50..300, depth 3..20 and leaf size 1..10."""
+    rng = random.Random(seed)
+    return [dict(n_trees=rng.randint(50, 300), max_depth=rng.randint(3, 20), min_leaf=rng.randint(1, 10)) for _ in range(n)]
+
+
+def random_search_forest(spark: SparkSession, sf_dir: str, n: int = 20, k: int = 5, seed: int = 42, out_dir: str | None = None) -> DataFrame:
+    """Twenty seeded forest points scored by five-fold cross-validated class-1 recall; the first best is marked."""
+    out_dir = out_dir or work_dir(spark, "random_search_forest")
+    train = payments.training_folds(spark, sf_dir, k=k).select("txn_id", "class", "fold")
+    train = train.join(split_rows(spark, sf_dir).select("txn_id", *FEATURES), "txn_id")
+    points = random_points(n, seed)
+    board = _leaderboard(_cv_scores(train, points, FEATURES, None, "recall"), points, ["n_trees", "max_depth", "min_leaf"])
+    return write_parquet(board, f"{out_dir}/trials")
+
+
+def nested_cv_forest(spark: SparkSession, sf_dir: str, outer: int = 3, inner: int = 3, seed: int = 42) -> DataFrame:
+    """Grid search with inner folds inside each outer fold; outer-fold metrics, their means and the winner."""
+    p = payments.labelled(spark, sf_dir)
+    rows = p.where(md.complete(p, FEATURES)).select("txn_id", "class", *FEATURES)
+    folded = sampling.assign_folds(rows, "txn_id", "class", outer, seed).withColumnRenamed("fold", "outer").cache()
+    points = [dict(n_trees=t, max_depth=d) for t, d in GRID]
+    out = []
+    for o in sorted(r[0] for r in folded.select("outer").distinct().collect()):
+        rest = folded.where(F.col("outer") != o).drop("outer")
+        inner_rows = sampling.assign_folds(rest, "txn_id", "class", inner, seed)
+        board = _leaderboard(_cv_scores(inner_rows, points, FEATURES, None, "f1"), points, ["n_trees", "max_depth"])
+        best = board.where("best").first()
+        model = md.fit_forest(rest, FEATURES, n_trees=best["n_trees"], max_depth=best["max_depth"])
+        held = md.class1_probability(model, folded.where(F.col("outer") == o))
+        m = ev.binary_metrics(held, "class", "prediction").select(
+            F.lit(o).cast("int").alias("fold"), F.lit(best["n_trees"]).alias("n_trees"), F.lit(best["max_depth"]).alias("max_depth"),
+            "accuracy", "precision", "recall", "f1", *[F.col(c).cast("double").alias(c) for c in ("tp", "fp", "tn", "fn")],
+        )
+        out.append(m)
+    folds = out[0]
+    for m in out[1:]:
+        folds = folds.unionByName(m)
+    folds = folds.cache()
+    metrics = ["accuracy", "precision", "recall", "f1", "tp", "fp", "tn", "fn"]
+    means = folds.agg(*[F.avg(c).alias(c) for c in metrics]).select(
+        F.lit(None).cast("int").alias("fold"), F.lit(None).cast("int").alias("n_trees"), F.lit(None).cast("int").alias("max_depth"), *metrics
+    )
+    win = folds.orderBy(F.col("accuracy").desc(), "fold").limit(1).select("fold", F.lit(True).alias("winner"))
+    both = folds.unionByName(means).join(win, "fold", "left")
+    return both.select("fold", F.col("n_trees").cast("int"), F.col("max_depth").cast("int"), *metrics,
+                       F.coalesce("winner", F.lit(False)).alias("winner"))
 
 
 def trained_model_path(spark: SparkSession, sf_dir: str) -> str:
