@@ -563,3 +563,30 @@ SELECT train_rate::DOUBLE AS train_rate, test_rate::DOUBLE AS test_rate, abs(tra
   coalesce(abs(train_rate - test_rate) < 0.01, false) AND both_classes AND coalesce(abs(train_odds - test_odds) < 0.1, false) AS passed
 FROM r
 """
+
+
+def unpack_scoring_payloads_of(spark: SparkSession, payloads: DataFrame, out_dir: str | None = None) -> DataFrame:
+    """Typed rows from serving payloads (``payload_id, payload``); rejected payloads are written with reasons."""
+    from ..sources.payloads import unpack_split_payloads
+
+    out_dir = out_dir or work_dir(spark, "unpack_scoring_payloads")
+    rows, rejected = unpack_split_payloads(payloads, "payload_id", "payload", FEATURES, "txn_id")
+    write_parquet(rejected, f"{out_dir}/rejected")
+    return rows
+
+
+def load_scoring_upload_from(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Uploaded CSV and JSON batches in ``folder`` conformed to the scoring schema; a per-file report is written.
+
+    Files with another extension, unreadable files and files missing a
+    required column yield no rows and are reported with the reason.
+    """
+    from ..sources.payloads import read_uploads
+
+    out_dir = out_dir or work_dir(spark, "load_scoring_upload")
+    parsed = write_parquet(read_uploads(spark, folder, "txn_id", FEATURES), f"{out_dir}/parsed")
+    report = parsed.groupBy("file_name").agg(
+        F.count_if(F.col("error").isNull()).alias("rows_read"), F.max("error").alias("error")
+    )
+    write_parquet(report, f"{out_dir}/report")
+    return parsed.where(F.col("error").isNull()).select("file_name", "txn_id", *FEATURES)
