@@ -98,27 +98,17 @@ def inverse_systems(moments: DataFrame, k: int, lam: float, tau: float) -> DataF
 
 
 def item_matrix(items: DataFrame, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Item ids, factor matrix and biases, after checking the table's size bound."""
-    n = items.count()
-    if n * k > MAX_BROADCAST_CELLS:
-        raise ValueError(f"item factor table of {n} rows is over the broadcast bound; score in item blocks instead")
+    """Item ids, factor matrix and biases of a block already checked to be within the broadcast bound."""
     pdf = items.select("movie_id", "v", "b").toPandas().sort_values("movie_id")
     ids = pdf["movie_id"].to_numpy(dtype="int64")
-    mat = np.stack(pdf["v"].to_numpy()) if n else np.zeros((0, k))
+    mat = np.stack(pdf["v"].to_numpy()) if len(pdf) else np.zeros((0, k))
     return ids, mat.astype("float64"), pdf["b"].to_numpy(dtype="float64")
 
 
-def top_n(users: DataFrame, items: DataFrame, k: int, n: int = 18, bias_scale: float = BIAS_SCALE) -> DataFrame:
-    """Top ``n`` unseen items per user by ``u . v + bias_scale * b``, ties to the smaller item id.
-
-    ``users``: ``user_id, factors, seen`` (array of rated item ids).
-    ``items``: ``movie_id, v, b``. The item table is size-checked and
-    broadcast once; each task scores its users against it in NumPy blocks and
-    keeps a local top-n, so users x items is never shuffled.
-    """
+def _block_top_n(users: DataFrame, items: DataFrame, k: int, n: int, bias_scale: float) -> DataFrame:
+    """Local top ``n`` of each user against one broadcast block of items."""
     spark = users.sparkSession
-    ids, mat, bias = item_matrix(items, k)
-    bc = spark.sparkContext.broadcast((ids, mat, bias))
+    bc = spark.sparkContext.broadcast(item_matrix(items, k))
     schema = "user_id long, rank int, movie_id long, score double"
 
     def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -135,8 +125,7 @@ def top_n(users: DataFrame, items: DataFrame, k: int, n: int = 18, bias_scale: f
                 idx = [pos[int(x)] for x in seen if int(x) in pos]
                 if idx:
                     sc[idx] = -np.inf
-                avail = int(np.isfinite(sc).sum())
-                take = min(n, avail)
+                take = min(n, int(np.isfinite(sc).sum()))
                 if take == 0:
                     continue
                 cut = np.partition(sc, len(sc) - take)[len(sc) - take]
@@ -152,6 +141,30 @@ def top_n(users: DataFrame, items: DataFrame, k: int, n: int = 18, bias_scale: f
     return users.mapInPandas(score, schema)
 
 
+def top_n(users: DataFrame, items: DataFrame, k: int, n: int = 18, bias_scale: float = BIAS_SCALE,
+          max_cells: int = MAX_BROADCAST_CELLS) -> DataFrame:
+    """Top ``n`` unseen items per user by ``u . v + bias_scale * b``, ties to the smaller item id.
+
+    ``users``: ``user_id, factors, seen`` (array of rated item ids);
+    ``items``: ``movie_id, v, b``. Items are cut into blocks of at most
+    ``max_cells`` factor values; each block is broadcast once and every task
+    scores its users against it in NumPy, keeping a local top-n. With more
+    than one block the per-block winners (at most ``n`` per user and block)
+    are merged by a per-user window, so users x items is never shuffled.
+    """
+    n_items = items.count()
+    blocks = max(1, -(-n_items * k // max_cells))
+    if blocks == 1:
+        return _block_top_n(users, items, k, n, bias_scale)
+    keyed = items.withColumn("_block", F.pmod(F.xxhash64("movie_id"), F.lit(blocks)))
+    parts = [_block_top_n(users, keyed.where(F.col("_block") == b).drop("_block"), k, n, bias_scale) for b in range(blocks)]
+    merged = parts[0]
+    for p in parts[1:]:
+        merged = merged.unionByName(p)
+    w = Window.partitionBy("user_id").orderBy(F.col("score").desc(), F.col("movie_id"))
+    return merged.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= n)
+
+
 def contributions(recs: DataFrame, inverses: DataFrame, history: DataFrame, items: DataFrame, k: int, top: int = 3) -> DataFrame:
     """Per recommended item the ``top`` past items contributing most, ``c = r_j (A^-1 v_i) . v_j``.
 
