@@ -27,13 +27,14 @@ def rule_score() -> F.Column:
 
 def scored_payments(spark: SparkSession, sf_dir: str, labelled_only: bool = True) -> DataFrame:
     """One row per txn_id with all four score inputs present: ``txn_id, class, amount, s, pred``."""
-    p = read_table(spark, sf_dir, "transactions").dropDuplicates(["txn_id"])
     cond = F.lit(True)
     for c in SCORE_COLS:
         cond = cond & nan_to_null(c).isNotNull()
     if labelled_only:
         cond = cond & F.col("class").isin(0, 1)
-    s = p.where(cond).select("txn_id", "class", "amount", rule_score().alias("s"))
+    # copies of a payment are identical, so filtering before the dedupe is exact and prunes the shuffle
+    p = read_table(spark, sf_dir, "transactions").where(cond).dropDuplicates(["txn_id"])
+    s = p.select("txn_id", "class", "amount", rule_score().alias("s"))
     return s.withColumn("pred", (F.col("s") >= FLAG_AT).cast("int"))
 
 

@@ -37,8 +37,13 @@ def payments(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def labelled(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """One row per ``txn_id`` whose class is 0 or 1."""
-    return payments(spark, sf_dir).where(is_labelled())
+    """One row per ``txn_id`` whose class is 0 or 1.
+
+    Redelivered copies are identical, so the class filter runs before the
+    deduplication: it is pushed to the Parquet scan and unlabelled rows never
+    reach the shuffle.
+    """
+    return read_table(spark, sf_dir, "transactions").where(is_labelled()).dropDuplicates(["txn_id"])
 
 
 def with_splits(spark: SparkSession, sf_dir: str, seed: int = 42, test: float = 0.2) -> DataFrame:
