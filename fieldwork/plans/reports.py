@@ -424,3 +424,46 @@ def section_word_counts_of(maps: DataFrame) -> DataFrame:
     bad = parsed.where(F.col("_m").isNull()).select("draft_id", F.lit(None).cast("string").alias("section"), F.lit(0).cast("bigint").alias("words"),
                                                     F.lit(0).cast("bigint").alias("total_words"), F.lit(0).cast("bigint").alias("non_empty"))
     return good.unionByName(bad)
+
+
+END_SHARE, BODY_SHARE, MIN_SECTION_WORDS, TRIM_TARGET = 0.15, 0.70, 80, 1010
+
+
+def trim_to_words(c: F.Column, budget: F.Column) -> F.Column:
+    """Cut text to ``budget`` words, backing off to a sentence stop in the last fifth, else ending with a stop.
+
+    Text within the budget is returned unchanged.
+    """
+    toks = tx.tokens(c, "ws")
+    joined = F.array_join(F.slice(toks, 1, budget.cast("int")), " ")
+    upto_stop = F.regexp_extract(joined, r"(?s)^(.*[.!?])", 1)
+    stop_at = F.length(upto_stop) - 1
+    backed = F.when((stop_at > 0) & (stop_at > F.length(joined) * 0.8), upto_stop).otherwise(
+        F.concat(F.regexp_replace(joined, r"[.,!?;:]+$", ""), F.lit("."))
+    )
+    return F.when(F.size(toks) <= budget, c).otherwise(backed)
+
+
+def trim_by_section(spark: SparkSession, sf_dir: str, target: int = TRIM_TARGET) -> DataFrame:
+    """Per section of each over-long draft: a word budget and the section cut to it.
+
+    The excess over ``target`` words is taken 15% from the introduction, 15%
+    from the conclusion and the rest from body sections in proportion to
+    their words; no budget goes below 80 words. Drafts within the target keep
+    every section whole.
+    """
+    d = drafts(spark, sf_dir)
+    secs = sections(d).join(d.select("draft_id", tx.word_count("text").alias("_total")), "draft_id")
+    w = Window.partitionBy("draft_id")
+    excess = F.greatest(F.col("_total") - F.lit(target), F.lit(0))
+    end_trim = F.floor(excess * END_SHARE)
+    body_total = F.sum(F.when(F.col("type") == "body", F.col("words")).otherwise(F.lit(0))).over(w)
+    rest = excess - 2 * end_trim
+    share = F.when(body_total > 0, F.col("words") / body_total).otherwise(F.lit(0.25))
+    cut = F.when(F.col("type") == "body", F.floor(rest * share)).otherwise(end_trim)
+    budget = F.when(excess > 0, F.greatest(F.lit(MIN_SECTION_WORDS), F.col("words") - cut)).otherwise(F.col("words")).cast("bigint")
+    staged = secs.withColumn("budget", budget)
+    trimmed = trim_to_words(F.col("body"), F.col("budget"))
+    return staged.select("draft_id", "position", "heading", "type", "words", "budget", trimmed.alias("text")).withColumn(
+        "text_words", tx.word_count("text")
+    )
