@@ -467,3 +467,69 @@ def trim_by_section(spark: SparkSession, sf_dir: str, target: int = TRIM_TARGET)
     return staged.select("draft_id", "position", "heading", "type", "words", "budget", trimmed.alias("text")).withColumn(
         "text_words", tx.word_count("text")
     )
+
+
+PROTECT_EDGE_WORDS = 200
+PROTECTED_SECTIONS = ["introduction", "conclusion"]
+LINE_BREAK = r"\r\n|[\n\r\x0B\x0C\x1C\x1D\x1E\x85\u2028\u2029]"
+
+
+def reduce_sentences(spark: SparkSession, sf_dir: str, max_words: int = 1000, seed: int = 42) -> DataFrame:
+    """Drop whole sentences in seeded hash order until each over-long draft is within ``max_words``.
+
+    Markdown structure (headings, quotes, list items, code blocks, blank
+    lines), sentences of the introduction and conclusion, the first and last
+    sentence and any sentence within the first or last 200 words are never
+    dropped. When dropping is not enough the text is cut to its first
+    ``max_words`` words. Every step runs per draft on the exploded lines and
+    sentences; drafts within the budget pass unchanged.
+    """
+    d = drafts(spark, sf_dir).select("draft_id", "text", tx.word_count("text").alias("_total"))
+    long = d.where(F.col("_total") > max_words)
+    lines = long.select("draft_id", "_total", F.posexplode(F.split("text", LINE_BREAK, -1)).alias("li", "raw"))
+    line = F.regexp_replace("raw", r"\s+$", "")
+    fence = tx.strip_ws(line).startswith("```")
+    head = r"^\s{0,3}#{1,6}\s*(.+?)\s*$"
+    is_head = ~fence & line.rlike(head)
+    key = F.regexp_replace(F.lower(F.regexp_extract(line, head, 1)), r"[^a-z\s]", "")
+    prot_here = F.when(is_head, F.exists(F.array(*[F.lit(s) for s in PROTECTED_SECTIONS]), lambda s: F.instr(key, s) > 0))
+    before = Window.partitionBy("draft_id").orderBy("li").rowsBetween(Window.unboundedPreceding, -1)
+    lines = lines.select("draft_id", "_total", "li", "raw", line.alias("line"), fence.alias("fence"), is_head.alias("head"), prot_here.alias("_p"))
+    lines = lines.withColumn("in_code", F.coalesce(F.sum(F.col("fence").cast("int")).over(before), F.lit(0)) % 2 == 1).withColumn(
+        "protected", F.coalesce(F.last("_p", ignorenulls=True).over(before), F.lit(False))
+    )
+    stripped = tx.strip_ws("line")
+    structural = (F.col("fence") | F.col("head") | F.col("in_code") | stripped.rlike(r"^[#>\-*+]") | F.col("line").rlike(r"^\s*\d+\.\s+")
+                  | (stripped == ""))
+    lines = lines.withColumn("structural", structural).cache()
+    sents = lines.where(~F.col("structural")).select(
+        "draft_id", "_total", "li", "protected", F.posexplode(F.split(tx.strip_ws("line"), r"(?<=[.!?])\s+", -1)).alias("si", "sent")
+    ).withColumn("w", tx.word_count("sent"))
+    order = Window.partitionBy("draft_id").orderBy("li", "si")
+    whole = Window.partitionBy("draft_id")
+    sents = sents.withColumn("start", F.coalesce(F.sum("w").over(order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))).withColumn(
+        "end", F.col("start") + F.col("w")
+    ).withColumn("_n", F.count(F.lit(1)).over(whole)).withColumn("_k", F.row_number().over(order)).withColumn("_sw", F.sum("w").over(whole))
+    removable = (~F.col("protected") & (F.col("_k") > 1) & (F.col("_k") < F.col("_n")) & (F.col("start") >= PROTECT_EDGE_WORDS)
+                 & (F.col("end") <= F.greatest(F.lit(0), F.col("_sw") - PROTECT_EDGE_WORDS)))
+    sents = sents.withColumn("removable", removable).withColumn(
+        "_h", F.md5(F.concat_ws(":", F.lit(str(seed)), F.col("draft_id").cast("string"), F.col("li").cast("string"), F.col("si").cast("string")))
+    )
+    by_hash = Window.partitionBy("draft_id", "removable").orderBy("_h", "li", "si").rowsBetween(Window.unboundedPreceding, -1)
+    sents = sents.withColumn("_cum", F.coalesce(F.sum("w").over(by_hash), F.lit(0)))
+    dropped = F.col("removable") & (F.col("_cum") < F.col("_total") - F.lit(max_words))
+    kept_lines = sents.where(~dropped).groupBy("draft_id", "li").agg(F.array_sort(F.collect_list(F.struct("si", "sent"))).alias("_s")).select(
+        "draft_id", "li", F.array_join(F.transform("_s", lambda x: x["sent"]), " ").alias("out")
+    )
+    all_sent_lines = sents.select("draft_id", "li").distinct()
+    emptied = all_sent_lines.join(kept_lines, ["draft_id", "li"], "left_anti").select("draft_id", "li", F.lit("").alias("out"))
+    struct_lines = lines.where(F.col("structural")).select("draft_id", "li", F.col("raw").alias("out"))
+    rebuilt = struct_lines.unionByName(kept_lines).unionByName(emptied).groupBy("draft_id").agg(
+        F.array_sort(F.collect_list(F.struct("li", "out"))).alias("_l")
+    ).select("draft_id", tx.strip_ws(F.array_join(F.transform("_l", lambda x: x["out"]), "\n")).alias("_r"))
+    over = rebuilt.withColumn("_toks", tx.tokens("_r", "ws")).select(
+        "draft_id", F.when(F.size("_toks") > max_words, F.array_join(F.slice("_toks", 1, max_words), " ")).otherwise(F.col("_r")).alias("text")
+    )
+    short = d.where(F.col("_total") <= max_words).select("draft_id", "text")
+    out = short.unionByName(long.select("draft_id").join(over, "draft_id", "left"))
+    return out.select("draft_id", "text", tx.word_count("text").alias("words"))
