@@ -13,7 +13,8 @@ k-th smallest value is found by narrowing:
    own rows only; small ones are ranked exactly by a window over the bracket.
 
 Each round touches only rows inside open brackets, so the work after the first
-scan shrinks by about the grid size per round.
+scan shrinks by about the grid size per round. When every group already holds
+at most ``MAX_BRACKET`` rows (one count tells), the groups are ranked directly.
 """
 
 from __future__ import annotations
@@ -29,7 +30,17 @@ def _brackets(rows: DataFrame, keys: list[str], grid: int, accuracy: int) -> Dat
     return rows.groupBy(*keys).agg(F.percentile_approx("_x", pct, accuracy).alias("_g"), F.count(F.lit(1)).alias("_n"))
 
 
-def kth_values(df: DataFrame, keys: list[str], targets: DataFrame, grid: int = 200, accuracy: int = 20000, max_bracket: int = 1_000_000) -> DataFrame:
+MAX_BRACKET = 1_000_000
+
+
+def ranked_values(df: DataFrame, keys: list[str], targets: DataFrame) -> DataFrame:
+    """Value at rank ``_k`` by a window over each whole group; for groups known to hold at most ``MAX_BRACKET`` rows."""
+    order = Window.partitionBy(*keys).orderBy("_x")
+    ranked = df.withColumn("_k", F.row_number().over(order) - 1)
+    return ranked.join(targets, [*keys, "_k"]).select(*keys, "_t", F.col("_x").alias("_v"))
+
+
+def kth_values(df: DataFrame, keys: list[str], targets: DataFrame, grid: int = 200, accuracy: int = 20000, max_bracket: int = MAX_BRACKET) -> DataFrame:
     """Value at 0-based rank ``_k`` of ``_x`` within each group of ``keys``.
 
     ``df`` holds ``keys`` and ``_x``; ``targets`` holds ``keys``, ``_t`` (a target
@@ -91,7 +102,11 @@ def exact_quantiles(df: DataFrame, value: str, probs: list[float], by: list[str]
     targets = tgt[0]
     for t in tgt[1:]:
         targets = targets.unionByName(t)
-    vals = kth_values(base, by, targets, **kw)
+    largest = n.agg(F.max("n")).first()[0] or 0
+    if largest <= kw.get("max_bracket", MAX_BRACKET):
+        vals = ranked_values(base, by, targets)
+    else:
+        vals = kth_values(base, by, targets, **kw)
     wide = vals.groupBy(*by).pivot("_t", list(range(2 * len(probs)))).agg(F.first("_v"))
     out = n.join(wide, by, "left")
     if not user_by:
