@@ -251,10 +251,15 @@ def nested_cv_forest(spark: SparkSession, sf_dir: str, outer: int = 3, inner: in
 
 
 def trained_model_path(spark: SparkSession, sf_dir: str) -> str:
-    """Folder of a model saved by ``fraud_model_training`` for this data (trained now if absent)."""
-    out_dir = work_dir(spark, "fraud_model_training", "for_scoring")
+    """Folder of a model saved by ``fraud_model_training`` for the tables in ``sf_dir`` (trained now if absent)."""
+    import hashlib
+
+    run = "model-" + hashlib.md5(sf_dir.rstrip("/").encode()).hexdigest()[:12]
+    out_dir = work_dir(spark, "fraud_model_training", run)
     path = os.path.join(out_dir, "model")
-    if not os.path.exists(os.path.join(path, "meta")):
+    try:
+        md.load_model(spark, path)
+    except Exception:  # no readable model yet: train one
         fraud_model_training(spark, sf_dir, out_dir)
     return path
 
