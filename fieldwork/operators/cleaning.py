@@ -122,3 +122,21 @@ def conform_schema(df: DataFrame, required: dict[str, str], keep: list[str] | No
         src = F.col(c) if c in have else F.lit(defaults[c])
         out.append(src.cast(dtype).alias(c))
     return df.select(*out)
+
+
+def drop_empty_columns(df: DataFrame) -> DataFrame:
+    """Drop columns with no present value (null, or NaN for floating columns), found in one aggregate."""
+    floats = {f.name for f in df.schema.fields if isinstance(f.dataType, (T.DoubleType, T.FloatType))}
+    present = df.agg(*[F.count(nan_to_null(c) if c in floats else F.col(c)).alias(c) for c in df.columns]).first()
+    return df.select(*[c for c in df.columns if present[c] > 0])
+
+
+def project(df: DataFrame, keep: list[str] | None = None, rename: dict[str, str] | None = None, drop: list[str] | None = None) -> DataFrame:
+    """Select ``keep`` (all when None), then rename and drop columns; unknown names fail naming them."""
+    wanted = [*(keep or []), *(rename or {}), *(drop or [])]
+    absent = [c for c in wanted if c not in df.columns]
+    if absent:
+        raise ValueError("unknown columns: " + ", ".join(absent))
+    out = df.select(*keep) if keep else df
+    out = out.withColumnsRenamed(rename) if rename else out
+    return out.drop(*drop) if drop else out

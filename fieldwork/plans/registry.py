@@ -18,6 +18,14 @@ from ..sources.tables import read_table
 # Promotion rules per model kind: (metric, comparison, threshold).
 FORECAST_RULES = [("test_r2", ">=", 0.8)]
 CLASSIFIER_RULES = [("f1", ">=", 0.75), ("roc_auc", ">=", 0.8)]
+# Named rule sets the project uses besides the per-kind default.
+PROMOTION_PRESETS = {
+    "forecast": FORECAST_RULES,
+    "classifier": CLASSIFIER_RULES,
+    "balanced": [("accuracy", ">=", 0.7), ("recall", ">=", 0.5), ("fpr", "<", 0.2)],
+    "staging": [("accuracy", ">=", 0.65)],
+    "production": [("accuracy", ">=", 0.8)],
+}
 PROMOTE_MARGIN = 0.02
 
 
@@ -57,16 +65,25 @@ def latest_metrics(log: DataFrame) -> DataFrame:
     return ev.groupBy("model", "version", "metric").agg(best.alias("_b")).select("model", "version", "metric", F.col("_b.v").alias("value"))
 
 
-def _rules(spark: SparkSession) -> DataFrame:
-    rows = [(True, m, op, t) for m, op, t in FORECAST_RULES] + [(False, m, op, t) for m, op, t in CLASSIFIER_RULES]
+def _rules(spark: SparkSession, preset: str | None = None) -> DataFrame:
+    """Rules keyed by model kind (forecast or not); a named preset applies to both kinds."""
+    if preset is None:
+        rows = [(True, m, op, t) for m, op, t in FORECAST_RULES] + [(False, m, op, t) for m, op, t in CLASSIFIER_RULES]
+    else:
+        rows = [(kind, m, op, t) for kind in (True, False) for m, op, t in PROMOTION_PRESETS[preset]]
     return spark.createDataFrame(rows, "forecast boolean, metric string, op string, threshold double")
 
 
-def promotion_gate(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Per registered version: rules applied, failed metric names (sorted) and the verdict."""
+def promotion_gate(spark: SparkSession, sf_dir: str, preset: str | None = None) -> DataFrame:
+    """Per registered version: rules applied, failed metric names (sorted) and the verdict.
+
+    By default forecast models (``t2m_`` names) need the R-squared rule and
+    classifiers the F1 and AUC rules; ``preset`` names one rule set of
+    ``PROMOTION_PRESETS`` for every version instead.
+    """
     versions = read_table(spark, sf_dir, "model_versions")
     metrics = latest_metrics(read_table(spark, sf_dir, "metric_log"))
-    rules = _rules(spark)
+    rules = _rules(spark, preset)
     checks = versions.select("model", "version", "status", is_forecast(F.col("model")).alias("forecast")).join(
         F.broadcast(rules), "forecast"
     )

@@ -214,21 +214,55 @@ SELECT draft_id, words, CASE WHEN words < {LENGTH_LO} THEN 'TOO_SHORT' WHEN word
 """
 
 
-def validate_structure(spark: SparkSession, sf_dir: str) -> DataFrame:
+OPENING_WORDS = ["introduction", "overview", "abstract"]
+
+
+def structure_checks(text: F.Column, preset: str = "sections") -> list[F.Column]:
+    """Columns ``has_intro, has_conclusion, headers, sections, issues, valid`` under one of three presets.
+
+    ``sections``: an introduction and a conclusion heading (``#`` or bold, any
+    case), at least three headers and three sections. ``outline``: a title,
+    exact ``## Introduction`` and ``## Conclusion`` lines and exactly six H2
+    sections. ``opening``: at least three headers of levels 1 to 3 and an
+    opening keyword in the first 500 characters (no conclusion test).
+    """
+    t = tx.or_empty(text)
+    if preset == "sections":
+        intro = t.rlike(r"(?i)#\s*introduction|\*\*introduction\*\*")
+        concl = t.rlike(r"(?i)#\s*conclusion|\*\*conclusion\*\*")
+        headers = tx.count_matches(t, r"(?m)^#\s+.+$") + tx.count_matches(t, r"(?m)^##\s+.+$") + tx.count_matches(t, r"\*\*.+\*\*")
+        sections = tx.count_matches(t, r"\n(?=#|\*\*)") + 1
+        issues = [(~intro, "missing_introduction"), (~concl, "missing_conclusion"), (headers < 3, "few_headers"), (sections < 3, "few_sections")]
+    elif preset == "outline":
+        title = t.rlike(r"(?m)^#\s+(.+)$")
+        intro = t.rlike(r"(?m)^##\s+Introduction\s*$")
+        concl = t.rlike(r"(?m)^##\s+Conclusion\s*$")
+        headers = tx.count_matches(t, r"(?m)^##\s+(.+)$")
+        sections = headers
+        issues = [(~title, "missing_title"), (~intro, "missing_introduction"), (~concl, "missing_conclusion"), (sections != 6, "wrong_section_count")]
+    elif preset == "opening":
+        head = F.lower(F.substring(t, 1, 500))
+        intro = F.exists(F.array(*[F.lit(w) for w in OPENING_WORDS]), lambda w: F.instr(head, w) > 0)
+        concl = F.lit(None).cast("boolean")
+        headers = tx.count_matches(t, r"(?m)^#{1,3}\s+(.+)$")
+        sections = headers
+        issues = [(headers < 3, "few_headers"), (~intro, "missing_opening")]
+    else:
+        raise ValueError(f"unknown structure preset {preset}")
+    found = F.array_compact(F.array(*[F.when(cond, F.lit(name)) for cond, name in issues]))
+    return [intro.alias("has_intro"), concl.alias("has_conclusion"), headers.alias("headers"), sections.cast("bigint").alias("sections"),
+            found.alias("issues"), (F.size(found) == 0).alias("valid")]
+
+
+def validate_structure(spark: SparkSession, sf_dir: str, preset: str = "sections") -> DataFrame:
     """Introduction, conclusion, header and section counts of each report, with the issues found."""
-    t = tx.or_empty("text")
-    intro = t.rlike(r"(?i)#\s*introduction|\*\*introduction\*\*")
-    concl = t.rlike(r"(?i)#\s*conclusion|\*\*conclusion\*\*")
-    headers = tx.count_matches(t, r"(?m)^#\s+.+$") + tx.count_matches(t, r"(?m)^##\s+.+$") + tx.count_matches(t, r"\*\*.+\*\*")
-    sections = tx.count_matches(t, r"\n(?=#|\*\*)") + 1
-    issues = F.array_compact(F.array(
-        F.when(~intro, F.lit("missing_introduction")), F.when(~concl, F.lit("missing_conclusion")),
-        F.when(headers < 3, F.lit("few_headers")), F.when(sections < 3, F.lit("few_sections")),
-    ))
-    return drafts(spark, sf_dir).select(
-        "draft_id", intro.alias("has_intro"), concl.alias("has_conclusion"), headers.alias("headers"), sections.alias("sections"),
-        issues.alias("issues"), (F.size(issues) == 0).alias("valid"),
-    )
+    return drafts(spark, sf_dir).select("draft_id", *structure_checks(F.col("text"), preset))
+
+
+def length_bounds(target: int, tolerance: float) -> tuple[int, int]:
+    """Inclusive word bounds from a target and a tolerance given as a count (>= 1) or a fraction (< 1)."""
+    spread = tolerance * target if 0 < tolerance < 1 else tolerance
+    return int(round(target - spread)), int(round(target + spread))
 
 
 def h2_headings(c: F.Column, pattern: str = r"(?m)^##[ \t]+(.*)$") -> F.Column:

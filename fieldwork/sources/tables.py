@@ -171,3 +171,8 @@ def read_table(spark: SparkSession, folder: str, name: str, required: list[str]
     if name in SCHEMAS:
         check_schema(df.schema, SCHEMAS[name], name, required)
     return df
+
+
+def from_records(spark: SparkSession, rows: list[tuple], name: str) -> DataFrame:
+    """A literal table with the declared schema of raw table ``name``."""
+    return spark.createDataFrame(rows, SCHEMAS[name])

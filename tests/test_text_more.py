@@ -143,3 +143,23 @@ def test_word_frequencies(spark, drafts):
         order = sorted(words, key=lambda w: (-words[w][0], words[w][1]))
         for rank, w in enumerate(order, 1):
             assert got[(topic, w)] == (words[w][0], rank)
+
+
+def test_structure_presets(spark, drafts):
+    folder, src = drafts
+    outline = by_id(reports.validate_structure(spark, folder, "outline"))
+    opening = by_id(reports.validate_structure(spark, folder, "opening"))
+    for i, d in src.items():
+        t = d.text or ""
+        h2 = len(re.findall(r"^##\s+(.+)$", t, re.M))
+        ok = bool(re.search(r"^#\s+(.+)$", t, re.M)) and bool(re.search(r"^##\s+Introduction\s*$", t, re.M)) \
+            and bool(re.search(r"^##\s+Conclusion\s*$", t, re.M)) and h2 == 6
+        assert (outline[i].sections, outline[i].valid) == (h2, ok)
+        heads = len(re.findall(r"^#{1,3}\s+(.+)$", t, re.M))
+        has = any(w in t.lower()[:500] for w in ("introduction", "overview", "abstract"))
+        assert (opening[i].headers, opening[i].valid) == (heads, heads >= 3 and has)
+
+
+def test_length_bounds():
+    assert reports.length_bounds(1000, 50) == (950, 1050)
+    assert reports.length_bounds(1000, 0.05) == (950, 1050)
