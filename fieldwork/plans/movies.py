@@ -347,11 +347,13 @@ def explain_recommendations(spark: SparkSession, sf_dir: str, k: int = 3, weight
     )
 
 
-def train_item_factors(spark: SparkSession, sf_dir: str, rank: int = RANK, damping: float = 5.0, reg: float = 0.1, seed: int = 42) -> DataFrame:
-    """Film biases (damped mean residuals about the global mean) and rank-15 ALS factors of what remains."""
-    r = read_table(spark, sf_dir, "ratings").select("user_id", "movie_id", "rating")
-    mu = r.agg(F.avg("rating").alias("mu"))
-    rb = r.crossJoin(F.broadcast(mu))
+def train_factors(ratings: DataFrame, rank: int = RANK, damping: float = 5.0, reg: float = 0.1, seed: int = 42) -> DataFrame:
+    """Film biases (damped mean residuals about the global mean) and rank-``rank`` ALS factors of what remains.
+
+    ``ratings``: ``user_id, movie_id, rating``. Returns ``movie_id, factors, bias, mu``.
+    """
+    mu = ratings.agg(F.avg("rating").alias("mu"))
+    rb = ratings.crossJoin(F.broadcast(mu))
     bias = rb.groupBy("movie_id").agg((F.sum(F.col("rating") - F.col("mu")) / (F.count(F.lit(1)) + damping)).alias("bias"))
     resid = rb.join(bias, "movie_id").select(
         F.col("user_id").cast("int").alias("u"), F.col("movie_id").cast("int").alias("i"),
@@ -361,27 +363,14 @@ def train_item_factors(spark: SparkSession, sf_dir: str, rank: int = RANK, dampi
               coldStartStrategy="drop", nonnegative=False)
     model = als.fit(resid)
     f = model.itemFactors.select(F.col("id").cast("long").alias("movie_id"), F.transform("features", lambda x: x.cast("double")).alias("factors"))
-    return bias.join(f, "movie_id").select("movie_id", "factors", F.col("bias").cast("double").alias("bias"))
+    return bias.join(f, "movie_id").crossJoin(F.broadcast(mu)).select("movie_id", "factors", F.col("bias").cast("double").alias("bias"), "mu")
 
 
-USER_ACTIVITY_STATS_SQL = f"""
-WITH rs AS ({_RATINGS_SNAPSHOT_SQL}), ls AS ({_LIST_SNAPSHOTS_SQL}),
-u AS (SELECT user_id FROM ratings UNION SELECT user_id FROM user_actions),
-r AS (SELECT user_id, count(*) n, avg(rating) m FROM rs GROUP BY user_id),
-l AS (SELECT user_id, count(*) FILTER (WHERE list = 'likes') nl, count(*) FILTER (WHERE list = 'watchlist') nw FROM ls GROUP BY user_id)
-SELECT user_id, coalesce(n, 0)::BIGINT n_rated, coalesce(nl, 0)::BIGINT n_liked, coalesce(nw, 0)::BIGINT n_watchlist,
-  coalesce(m, 0.0) mean_rating
-FROM u LEFT JOIN r USING (user_id) LEFT JOIN l USING (user_id)
-"""
+def train_item_factors(spark: SparkSession, sf_dir: str, rank: int = RANK) -> DataFrame:
+    """Rank-15 film factors and biases learned from all ratings, to replace the supplied factor table."""
+    r = read_table(spark, sf_dir, "ratings").select("user_id", "movie_id", "rating")
+    return train_factors(r, rank).select("movie_id", "factors", "bias")
 
-ACTIVITY_FEED_SQL = f"""
-WITH rs AS ({_RATINGS_SNAPSHOT_SQL}), ls AS ({_LIST_SNAPSHOTS_SQL}),
-a AS (SELECT user_id, 'rating' AS type, movie_id, rating AS value, updated_at AS "at" FROM rs
-      UNION ALL SELECT user_id, CASE WHEN list = 'likes' THEN 'like' ELSE 'watchlist' END, movie_id, NULL, added_at FROM ls),
-t AS (SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY "at" DESC, type, movie_id)::INT AS position FROM a)
-SELECT user_id, position, type, t.movie_id, coalesce(m.title, 'Movie ' || t.movie_id) AS title, value, "at"
-FROM t LEFT JOIN movies m USING (movie_id) WHERE position <= 10
-"""
 
 WITH_SQL = [
     "apply_rating_actions", "apply_list_actions", "user_activity_stats", "activity_feed",

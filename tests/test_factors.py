@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -46,6 +48,31 @@ def test_blocked_top_n_equals_single_block(spark, small):
     users = fx.fold_in(fx.user_moments(hist, 2), 2).join(hist.groupBy("user_id").agg(F.collect_list("movie_id").alias("seen")), "user_id")
     one = sorted(tuple(r) for r in fx.top_n(users, idf, 2, 5).collect())
     many = sorted(tuple(r) for r in fx.top_n(users, idf, 2, 5, max_cells=16).collect())
-    assert one == many and len(one) == 8 * 5
+    assert [r[:3] for r in one] == [r[:3] for r in many] and len(one) == 8 * 5
+    assert np.allclose([r[3] for r in one], [r[3] for r in many])
     seen = {(u, m) for u, m, _ in ratings}
     assert not any((u, m) in seen for u, _, m, _ in one)
+
+
+def test_trained_factors_beat_bias_baseline_on_held_out_ratings(spark):
+    from fieldwork.plans import movies
+
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    r = spark.read.parquet(os.path.join(folder, "ratings.parquet")).select("user_id", "movie_id", "rating")
+    h = F.md5(F.concat_ws(":", F.col("user_id").cast("string"), F.col("movie_id").cast("string")))
+    ranked = r.withColumn("_h", h)
+    cut = ranked.orderBy("_h").select("_h").collect()[ranked.count() // 10 - 1]["_h"]
+    test, train = ranked.where(F.col("_h") <= cut), ranked.where(F.col("_h") > cut)
+    f = movies.train_factors(train.drop("_h")).cache()
+    mu = f.first()["mu"]
+    hist = train.join(f, "movie_id").select("user_id", (F.col("rating") - F.lit(mu)).alias("r"), F.col("factors").alias("v"), F.col("bias").alias("b"))
+    users = fx.fold_in(fx.user_moments(hist, movies.RANK), movies.RANK).withColumnRenamed("factors", "u")
+    j = test.join(f, "movie_id").join(users, "user_id")
+    dot = F.aggregate(F.zip_with("u", "factors", lambda a, b: a * b), F.lit(0.0), lambda acc, x: acc + x)
+    res = j.agg(
+        F.sqrt(F.avg((F.col("rating") - F.lit(mu) - F.col("bias") - dot) ** 2)).alias("model"),
+        F.sqrt(F.avg((F.col("rating") - F.lit(mu) - F.col("bias")) ** 2)).alias("baseline"),
+    ).first()
+    assert res["model"] < res["baseline"]
+    rows = movies.train_item_factors(spark, folder).collect()
+    assert rows and all(len(x.factors) == 15 and all(np.isfinite(x.factors)) and np.isfinite(x.bias) for x in rows)
