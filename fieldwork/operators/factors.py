@@ -17,7 +17,6 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 LAM, TAU, GAMMA = 0.1, 1.9, 0.04
 UNWEIGHTED_TAU = 0.1
@@ -183,5 +182,3 @@ def contributions(recs: DataFrame, inverses: DataFrame, history: DataFrame, item
     order = Window.partitionBy("user_id", "movie_id").orderBy(F.col("contribution").desc(), F.col("past_movie_id"))
     return c.withColumn("position", F.row_number().over(order).cast("int")).where(F.col("position") <= top)
 
-
-ARRAY_D = T.ArrayType(T.DoubleType())

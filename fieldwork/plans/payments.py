@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from ..functions.cleaning import missing, nan_to_null
 from ..functions.clock import clock_to_seconds, daytime_flag
 from ..operators import cleaning, profiling, quality, sampling
-from ..operators.quantiles import exact_quantiles
 from ..session import work_dir
 from ..sources.sinks import write_parquet
 from ..sources.tables import FEATURES, SCHEMAS, V_COLS, read_table
