@@ -567,3 +567,64 @@ def reduce_sentences(spark: SparkSession, sf_dir: str, max_words: int = 1000, se
     short = d.where(F.col("_total") <= max_words).select("draft_id", "text")
     out = short.unionByName(long.select("draft_id").join(over, "draft_id", "left"))
     return out.select("draft_id", "text", tx.word_count("text").alias("words"))
+
+
+# A small default dictionary of common English misspellings (lower-case word: correction); pass your own for real use.
+COMMON_MISSPELLINGS = {
+    "acheive": "achieve", "alot": "a lot", "beleive": "believe", "cant": "can't", "definately": "definitely",
+    "dont": "don't", "enviroment": "environment", "goverment": "government", "occured": "occurred",
+    "recieve": "receive", "seperate": "separate", "teh": "the", "thier": "their", "untill": "until", "wich": "which",
+}
+
+
+def correct_text_of(texts: DataFrame, dictionary: DataFrame, key: str = "draft_id", text: str = "text") -> DataFrame:
+    """Replace dictionary words, keeping edge punctuation and capitalisation; then fix spacing, sentence case and the final stop.
+
+    ``dictionary``: ``word`` (lower case) and ``correction``. Words are
+    white-space tokens; each token's core (from its first to its last letter)
+    is looked up with an equi-join on the lower-cased core, so the corpus is
+    never gathered in one place and the dictionary is broadcast only when
+    small. A core that starts upper-case gets an upper-case (whole word upper
+    when the core was) or capitalised correction.
+    """
+    words = texts.select(key, F.posexplode(tx.tokens(text, "ws")).alias("pos", "word"))
+    has_letter = F.col("word").rlike(r"\p{L}")
+    prefix = F.when(has_letter, F.regexp_extract("word", r"^([^\p{L}]*)", 1)).otherwise(F.lit(""))
+    suffix = F.when(has_letter, F.regexp_extract("word", r"([^\p{L}]*)$", 1)).otherwise(F.lit(""))
+    core = F.when(has_letter, F.regexp_extract("word", r"^[^\p{L}]*((?s).*\p{L})[^\p{L}]*$", 1)).otherwise(F.col("word"))
+    words = words.select(key, "pos", "word", prefix.alias("_pre"), suffix.alias("_suf"), core.alias("_core"))
+    small = dictionary.limit(1_000_001).count() <= 1_000_000
+    dic = F.broadcast(dictionary) if small else dictionary
+    j = words.join(dic, F.lower(words["_core"]) == dic["word"], "left")
+    c = F.col("_core")
+    first_upper = F.substring(c, 1, 1) != F.lower(F.substring(c, 1, 1))
+    all_upper = (F.length(c) > 1) & (c == F.upper(c)) & (c != F.lower(c))
+    fixed = (F.when(~first_upper, F.col("correction")).when(all_upper, F.upper("correction"))
+             .otherwise(F.concat(F.upper(F.substring("correction", 1, 1)), F.lower(F.substring("correction", 2, 1 << 30)))))
+    out_word = F.when(F.col("correction").isNull(), words["word"]).otherwise(F.concat("_pre", fixed, "_suf"))
+    joined = j.select(key, "pos", out_word.alias("w")).groupBy(key).agg(F.array_sort(F.collect_list(F.struct("pos", "w"))).alias("_w"))
+    t = F.array_join(F.transform("_w", lambda x: x["w"]), " ")
+    t = F.regexp_replace(t, r"\s+([.,!?;:])", "$1")
+    t = F.regexp_replace(t, r"([.,!?;:])([A-Za-z])", "$1 $2")
+    sents = F.split(t, r"[.!?]+", -1)
+    delims = F.regexp_extract_all(t, F.lit(r"[.!?]+"), 0)
+    pieces = F.transform(
+        sents,
+        lambda s, i: F.when(
+            tx.strip_ws(s) != "",
+            F.concat(
+                F.upper(F.substring(tx.strip_ws(s), 1, 1)), F.substring(tx.strip_ws(s), 2, 1 << 30),
+                F.coalesce(F.try_element_at(delims, i + 1), F.lit(".")),
+            ),
+        ).otherwise(F.lit("")),
+    )
+    final = F.regexp_replace(F.array_join(pieces, ""), r"([.!?])([A-Z])", "$1 $2")
+    corrected = joined.select(key, final.alias("text"))
+    return texts.select(key).join(corrected, key, "left").select(key, F.coalesce("text", F.lit("")).alias("text"))
+
+
+def correct_text(spark: SparkSession, sf_dir: str, dictionary: dict[str, str] | None = None) -> DataFrame:
+    """Each report with dictionary misspellings corrected and spacing, sentence case and final stop fixed."""
+    entries = dictionary or COMMON_MISSPELLINGS
+    dic = spark.createDataFrame([(k.lower(), v) for k, v in entries.items()], "word string, correction string")
+    return correct_text_of(drafts(spark, sf_dir), dic)
