@@ -628,3 +628,39 @@ def correct_text(spark: SparkSession, sf_dir: str, dictionary: dict[str, str] |
     entries = dictionary or COMMON_MISSPELLINGS
     dic = spark.createDataFrame([(k.lower(), v) for k, v in entries.items()], "word string, correction string")
     return correct_text_of(drafts(spark, sf_dir), dic)
+
+
+def truncate_lines(spark: SparkSession, sf_dir: str, target: int = 1000, hi: int = LENGTH_HI) -> DataFrame:
+    """Cut each draft over ``hi`` words to ``target`` words line by line; heading lines (``#`` or ``**``) are free.
+
+    Lines are kept while their words fit the budget; the first line that
+    does not fit is cut to the words left and ends the text, unless the budget
+    was already exactly used, in which case later headings and blank lines
+    are still kept. Drafts within ``hi`` words pass unchanged.
+    """
+    d = drafts(spark, sf_dir).select("draft_id", "text", tx.word_count("text").alias("_total"))
+    long = d.where(F.col("_total") > hi)
+    lines = long.select("draft_id", F.posexplode(F.split("text", "\n", -1)).alias("li", "line"))
+    head = tx.strip_ws("line").startswith("#") | tx.strip_ws("line").startswith("**")
+    w = F.when(head, F.lit(0)).otherwise(tx.word_count("line"))
+    lines = lines.select("draft_id", "li", "line", head.alias("head"), w.alias("w"))
+    before = Window.partitionBy("draft_id").orderBy("li").rowsBetween(Window.unboundedPreceding, -1)
+    lines = lines.withColumn("s", F.coalesce(F.sum("w").over(before), F.lit(0)))
+    over = ~F.col("head") & (F.col("s") + F.col("w") > target)
+    whole = Window.partitionBy("draft_id")
+    lines = lines.withColumn("_k", F.min(F.when(over, F.col("li"))).over(whole)).withColumn(
+        "_sk", F.min(F.when(over, F.struct("li", "s"))).over(whole)["s"]
+    )
+    partial = F.array_join(F.slice(tx.tokens("line", "ws"), 1, (F.lit(target) - F.col("_sk")).cast("int")), " ")
+    out = (
+        F.when(F.col("_k").isNull() | (F.col("li") < F.col("_k")), F.col("line"))
+        .when(F.col("li") == F.col("_k"), F.when(F.col("_sk") < target, partial))
+        .when((F.col("_sk") >= target) & (F.col("head") | (F.col("w") == 0)), F.col("line"))
+    )
+    kept = lines.select("draft_id", "li", out.alias("out")).where(F.col("out").isNotNull())
+    rebuilt = kept.groupBy("draft_id").agg(F.array_sort(F.collect_list(F.struct("li", "out"))).alias("_l")).select(
+        "draft_id", F.array_join(F.transform("_l", lambda x: x["out"]), "\n").alias("text")
+    )
+    short = d.where(F.col("_total") <= hi).select("draft_id", "text")
+    cut = long.select("draft_id").join(rebuilt, "draft_id", "left")
+    return short.unionByName(cut).select("draft_id", "text", tx.word_count("text").alias("words"))
