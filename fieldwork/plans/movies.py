@@ -391,8 +391,32 @@ SELECT user_id, position, type, t.movie_id, coalesce(m.title, 'Movie ' || t.movi
 FROM t LEFT JOIN movies m USING (movie_id) WHERE position <= 10
 """
 
+def enrich_from_cache(films: DataFrame, cache: DataFrame) -> DataFrame:
+    """Attach cached poster and description to films; flag films lacking either, with the title to search for.
+
+    ``films``: ``movie_id, title``; ``cache``: ``movie_id, poster, description``.
+    The search title is the title up to its first ``(``, trimmed.
+    """
+    j = films.join(cache.select("movie_id", "poster", "description"), "movie_id", "left")
+    search = F.trim(F.substring_index(F.col("title"), "(", 1))
+    lacking = F.col("poster").isNull() | (F.trim("poster") == "") | F.col("description").isNull() | (F.trim("description") == "")
+    return j.select("movie_id", "title", "poster", "description", lacking.alias("missing"), F.when(lacking, search).alias("search_title"))
+
+
+def films_missing_metadata(spark: SparkSession, sf_dir: str, cache: DataFrame | None = None) -> DataFrame:
+    """Every catalogue film with its cached poster and description; films lacking either get a search title."""
+    if cache is None:
+        cache = spark.createDataFrame([], "movie_id long, poster string, description string")
+    return enrich_from_cache(read_table(spark, sf_dir, "movies").select("movie_id", "title"), cache)
+
+
+FILMS_MISSING_METADATA_SQL = """
+SELECT movie_id, title, NULL::VARCHAR AS poster, NULL::VARCHAR AS description, true AS missing,
+  trim(split_part(title, '(', 1)) AS search_title FROM movies
+"""
+
 WITH_SQL = [
-    "apply_rating_actions", "apply_list_actions", "user_activity_stats", "activity_feed",
+    "films_missing_metadata", "apply_rating_actions", "apply_list_actions", "user_activity_stats", "activity_feed",
     "movie_rating_stats", "distinct_genres", "search_titles", "browse_by_genre", "user_rating_history", "resolve_titles",
     "export_titled_ratings", "audience_overlap",
 ]

@@ -44,3 +44,15 @@ def test_named_presets(spark, preset):
                         if (v := latest.get((model, version, m))) is None or math.isnan(v) or not ops[op](v, t))
         r = got[(model, version)]
         assert list(r.failed) == failed and r.passed == (not failed and status != "FAILED_REGISTRATION")
+
+
+def test_enrich_from_cache(spark):
+    from fieldwork.plans import movies
+
+    # made-up films and cache entries
+    films = spark.createDataFrame([(1, "Alpha (1999)"), (2, "Beta Gamma (2001) (re-cut)"), (3, "Delta")], "movie_id long, title string")
+    cache = spark.createDataFrame([(1, "p1.jpg", "about alpha"), (2, "p2.jpg", " ")], "movie_id long, poster string, description string")
+    got = {r.movie_id: r for r in movies.enrich_from_cache(films, cache).collect()}
+    assert (got[1].missing, got[1].search_title) == (False, None)
+    assert (got[2].missing, got[2].search_title) == (True, "Beta Gamma")
+    assert (got[3].missing, got[3].search_title, got[3].poster) == (True, "Delta", None)
