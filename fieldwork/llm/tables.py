@@ -3,7 +3,11 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -56,3 +60,33 @@ def running_sum(df: DataFrame, group: list[str], ticket: str, value: Column, row
     for g in group:
         match = match & F.col(g).eqNullSafe(F.col(f"_{g}"))
     return summed.join(totals, match).withColumn(out, F.col("_before") + F.col("_inside")).select(*df.columns, out)
+
+
+def slices(batch: pa.RecordBatch, text: int, chars: int) -> Iterator[pa.RecordBatch]:
+    """Cut ``batch`` into runs of rows with about ``chars`` characters in column ``text``."""
+    before = np.cumsum(pc.fill_null(pc.utf8_length(batch.column(text)), 0).to_numpy(zero_copy_only=False)) // chars
+    edges = [0, *(np.flatnonzero(np.diff(before)) + 1), batch.num_rows]
+    for first, last in zip(edges, edges[1:]):
+        if last > first:
+            yield batch.slice(first, last - first)
+
+
+def held_out(doc_id: Column) -> Column:
+    """Whether a document is kept from training: a fifth of all ids by checksum; a null id is not."""
+    return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % 5 == 0, F.lit(False))
+
+
+def training_sample(docs: DataFrame, labels: DataFrame, label: str, most: int) -> DataFrame:
+    """``text`` and ``label`` (0 or 1) of at most ``most`` labelled documents that are not held out.
+
+    The documents are drawn by a hash of their id. Ids with several labels count by
+    their mean. Of texts that begin with the same 60 characters one is used, so that
+    copies do not outweigh the rest.
+    """
+    mean = labels.where(~held_out(F.col("doc_id"))).groupBy("doc_id").agg(F.avg(label).alias("_mean"))
+    drawn = mean.where("_mean IS NOT NULL").orderBy(F.xxhash64(F.lit(5), "doc_id")).limit(most)
+    chosen = drawn.select(F.col("doc_id").alias("_id"), (F.col("_mean") >= 0.5).cast("int").alias("label"))
+    found = docs.select("doc_id", "text").join(F.broadcast(chosen), F.col("doc_id") == F.col("_id"))
+    opening = F.coalesce(F.left("text", F.lit(60)), F.lit(""))
+    first = F.min(F.struct("doc_id", "text", "label")).alias("first")
+    return found.groupBy(opening).agg(first).select("first.text", "first.label")

@@ -18,14 +18,14 @@ from fieldwork.llm.tables import stored
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
-RULES = [
-    ("com", "/", "allow"),
-    ("example.com", "/en/", "block"),
-    ("www.example.com", "/en/", "allow"),
-    ("net", "/es/", "block"),
-    ("net", "/fr/", "block"),
-]
-"""(host, path, verdict) of the default list."""
+RULES = """SELECT * FROM VALUES
+    ('com', '/', 'allow'),
+    ('example.com', '/en/', 'block'),
+    ('www.example.com', '/en/', 'allow'),
+    ('net', '/es/', 'block'),
+    ('net', '/fr/', 'block')
+AS rules(host, path, verdict)"""
+"""The default list."""
 
 REFERENCE_SQL = r"""
 WITH rules(host, path, verdict) AS (VALUES
@@ -167,6 +167,5 @@ def judge_urls(pages: DataFrame, rules: DataFrame, url: str = "url", default: st
 
 def judge_pages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every page's url judged by the default allow and block list."""
-    rules = spark.createDataFrame(RULES, "host string, path string, verdict string")
     pages = spark.read.parquet(f"{sf_dir}/pages.parquet").select("page_id", "url")
-    return judge_urls(pages, rules).select("page_id", "host", "path", "rule", "verdict")
+    return judge_urls(pages, spark.sql(RULES)).select("page_id", "host", "path", "rule", "verdict")
