@@ -39,8 +39,9 @@ class WordEncoder:
     """Token ids of whole texts from a vocabulary that never joins words across blanks.
 
     Each distinct word of a slice is encoded once and its ids are copied to all places
-    where it occurs. Plain words, letters with at most one mark behind them, are joined
-    by spaces and encoded many at a time; tokens that end a word show where each stops.
+    where it occurs. Plain words are letters with at most one mark behind them. Their
+    letters are joined by spaces and encoded many at a time; tokens that end a word
+    show where each stops.
     """
 
     def __init__(self, path: str):
@@ -48,43 +49,49 @@ class WordEncoder:
         self.stops = np.zeros(self.tokenizer.get_vocab_size(), bool)
         for token, number in self.tokenizer.get_vocab().items():
             self.stops[number] = token.endswith("</w>")
+        self.marks = dict(zip(".,;:!?", self.ids_of(list(".,;:!?"))[0].tolist()))
 
     def ids_of(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in order, and their number in each."""
         found = [x.ids for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
         return np.fromiter(chain.from_iterable(found), np.uint32), np.fromiter(map(len, found), np.int64, len(found))
 
-    def encode_words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """As :meth:`ids_of`, for words without blanks."""
-        letters = pc.match_substring_regex(words, r"^\p{L}+$").to_numpy(zero_copy_only=False)
-        marked = pc.match_substring_regex(words, r"^\p{L}+[.,;:!?]$").to_numpy(zero_copy_only=False)
-        plain = np.flatnonzero(letters | marked)
-        listed = words.take(pa.array(plain)).to_pylist()
+    def encode_words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """A pool of ids, and where in it the ids of each word begin and how many they are."""
+        plain = pc.match_substring_regex(words, r"^\p{L}+[.,;:!?]?$").to_numpy(zero_copy_only=False)
+        chosen = words.filter(pa.array(plain))
+        letters = pc.utf8_rtrim(chosen, ".,;:!?")
+        marked = pc.not_equal(letters, chosen).to_numpy(zero_copy_only=False)
+        stems = pc.ascii_lower(letters).dictionary_encode()
+        listed = stems.dictionary.to_pylist()
         ids, _ = self.ids_of([" ".join(listed[k : k + JOINED]) for k in range(0, len(listed), JOINED)])
         stops = np.flatnonzero(self.stops[ids]) + 1
-        last = np.cumsum(1 + marked[plain]) - 1
-        if len(stops) != (last[-1] + 1 if len(last) else 0):  # a letter that falls apart in lower case
-            return self.ids_of(words.to_pylist())
-        rest = np.flatnonzero(~(letters | marked))
-        other, sizes = self.ids_of(words.take(pa.array(rest)).to_pylist())
+        if len(stops) != len(listed):  # a letter that falls apart in lower case
+            ids, count = self.ids_of(words.to_pylist())
+            return ids, np.cumsum(count) - count, count
+        each = np.diff(stops, prepend=0)
+        code = stems.indices.to_numpy(zero_copy_only=False)
+        closing = pc.utf8_slice_codeunits(chosen.filter(pa.array(marked)), -1).to_pylist()
+        size = each[code] + marked
+        own = spread(np.append(ids, np.uint32(0)), (stops - each)[code], size)
+        own[np.cumsum(size)[marked] - 1] = [self.marks[m] for m in closing]
+        other, other_size = self.ids_of(words.filter(pa.array(~plain)).to_pylist())
         count = np.empty(len(words), np.int64)
-        count[plain] = np.diff(stops[last], prepend=0)
-        count[rest] = sizes
-        order = np.concatenate([plain, rest])
-        begins = np.empty(len(words), np.int64)
-        begins[order] = np.cumsum(count[order]) - count[order]
-        return spread(np.concatenate([ids, other]), begins, count), count
-
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """All ids in order, and where each text's ids begin and end in them."""
+        count[plain], count[~plain] = size, other_size
+        begin = np.empty(len(words), np.int64)
+        begin[plain], begin[~plain] = np.cumsum(size) - size, len(own) + np.cumsum(other_size) - other_size
+        return np.concatenate([own, other]), begin, count
+
+    def encode(self, texts: pa.Array) -> Iterator[np.ndarray]:
+        """The ids of each text; a null text has none."""
         words = pc.ascii_split_whitespace(pc.fill_null(texts, "").cast(pa.large_string()))
-        bounds = words.offsets.to_numpy().astype(np.int64)
+        bounds = words.offsets.to_numpy()
         flat = words.values.slice(bounds[0], bounds[-1] - bounds[0]).dictionary_encode()
         code = flat.indices.to_numpy(zero_copy_only=False)
-        pool, sizes = self.encode_words(flat.dictionary)
-        count = sizes[code]
-        ends = np.concatenate([[0], np.cumsum(count)])
-        return spread(pool, (np.cumsum(sizes) - sizes)[code], count), ends[bounds - bounds[0]]
+        pool, begin, count = self.encode_words(flat.dictionary)
+        for first, last in zip(bounds - bounds[0], bounds[1:] - bounds[0]):
+            own = code[first:last]
+            yield spread(pool, begin[own], count[own])
 
 
 def spread(pool: np.ndarray, begins: np.ndarray, count: np.ndarray) -> np.ndarray:
@@ -104,10 +111,9 @@ def cut_documents(docs: DataFrame, vocabulary: str, capacity: int = CAPACITY, en
         encoder = WordEncoder(vocabulary)
         for batch in batches:
             for part in slices(batch, 1, SLICE_CHARS):
-                ids, ends = encoder.encode(part.column(1))
                 found = []
-                for row, doc_id in enumerate(part.column(0).to_pylist()):
-                    own = np.append(ids[ends[row] : ends[row + 1]], np.uint32(end_id)).astype("<u4")
+                for doc_id, ids in zip(part.column(0).to_pylist(), encoder.encode(part.column(1))):
+                    own = np.append(ids, np.uint32(end_id)).astype("<u4")
                     for start in range(0, len(own), capacity):
                         piece = own[start : start + capacity]
                         found.append((doc_id, start, len(piece), zlib.crc32(piece), len(own)))
@@ -115,6 +121,7 @@ def cut_documents(docs: DataFrame, vocabulary: str, capacity: int = CAPACITY, en
                     [pa.array(column, pa.int64()) for column in zip(*found)],
                     ["doc_id", "start", "length", "ids_crc32", "doc_tokens"],
                 )
+            pa.default_memory_pool().release_unused()
 
     schema = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long"
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(pieces, schema)
