@@ -216,6 +216,9 @@ def near_copy_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def drop_near_copies(docs: DataFrame) -> DataFrame:
-    """``docs`` with the document of the smallest id of each near-copy group, columns unchanged."""
-    groups = near_copies(docs).where("component_id < doc_id").select(F.col("doc_id").alias("_id")).distinct()
-    return docs.join(groups, F.col("doc_id") == F.col("_id"), "left_anti")
+    """``docs`` with the document of the smallest id of each near-copy group, columns unchanged.
+
+    An id that stands for several texts stays if one of them names its own group.
+    """
+    groups = near_copies(docs).groupBy(F.col("doc_id").alias("_id")).agg(F.max("component_id").alias("_first"))
+    return docs.join(groups.where("_first < _id"), F.col("doc_id") == F.col("_id"), "left_anti")
