@@ -13,11 +13,11 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from fieldwork.llm.repeats import Segments, answers, pack, strip_repeats
+from fieldwork.llm.repeats import answers, combine, doubled, read_runs, strip_repeats
 from fieldwork.llm.tables import documents
 from fieldwork.llm.words import BYTE, text_bytes
 
-GRAM = 12
+GRAM = 20
 """Bytes in an anchor."""
 
 
@@ -26,17 +26,12 @@ def byte_items(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return BYTE[data], bounds
 
 
-def ask_names(own: Segments, still: np.ndarray, hashes: np.ndarray, doc: np.ndarray, buckets: int) -> list[pa.Array]:
-    """Send the full-length names of all open positions to be sorted."""
-    chosen = own.spread(still)
-    name, holder = own.name[chosen], doc[own.owner[chosen]]
-    return pack((name % np.uint64(buckets)).astype(np.int64), [name, holder])
-
-
-def sort_names(table: pa.Table, parts: int) -> pa.Table:
-    """Rank positions by name and document; all but the first document's are repeats."""
-    name = np.frombuffer(b"".join(table.column("keys").to_pylist()), np.uint64)
-    doc = np.frombuffer(b"".join(table.column("docs").to_pylist()), np.int64)
+def sort_names(table: pa.Table, parts: int, length: int) -> pa.Table:
+    """Name all positions by doubling and rank them by name and document; all but the first document's are repeats."""
+    data, doc, size = read_runs(table, np.uint8)
+    count = size - length + 1
+    start = np.arange(count.sum()) + np.repeat(np.cumsum(size) - size - np.cumsum(count) + count, count)
+    name, doc = doubled(BYTE[data], length, combine)[start], np.repeat(doc, count)
     order = np.lexsort((doc, name))
     name, doc = name[order], doc[order]
     new = np.concatenate([[True], name[1:] != name[:-1]])
@@ -64,7 +59,9 @@ def strip_repeated_bytes(docs: DataFrame, length: int = 50) -> DataFrame:
     ``kept_sha256`` of what is left. Rows that share an id do not shorten each other.
     """
     schema = "n_bytes long, n_removed long, n_spans long, kept_sha256 string"
-    return strip_repeats(docs, byte_items, length, min(GRAM, length), ask_names, sort_names, finish_bytes, schema)
+    raw = lambda texts, hashes: text_bytes(texts)[0]
+    resolve = lambda table, parts: sort_names(table, parts, length)
+    return strip_repeats(docs, byte_items, length, min(GRAM, length), raw, resolve, finish_bytes, schema)
 
 
 def unrepeated_bytes(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from fieldwork.llm.repeats import Segments, answers, combine, doubled, pack, strip_repeats
+from fieldwork.llm.repeats import answers, combine, doubled, read_runs, strip_repeats
 from fieldwork.llm.tables import documents
 from fieldwork.llm.words import text_bytes, word_hashes
 
@@ -80,27 +80,11 @@ def word_items(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return word_hashes(texts, fold=False)
 
 
-def ask_passages(own: Segments, still: np.ndarray, hashes: np.ndarray, doc: np.ndarray, buckets: int) -> list[pa.Array]:
-    """Send the words of each open segment, its length before them, to its anchor's shard."""
-    begin = own.start[own.first[still]]
-    size = np.diff(own.first, append=len(own.start))[still] + WINDOW - 1
-    each = size + 1
-    at = np.arange(each.sum()) - np.repeat(np.cumsum(each) - each, each)
-    words = hashes[np.repeat(begin, each) + np.maximum(at - 1, 0)]
-    words[at == 0] = size.astype(np.uint64)
-    shard = (own.anchor[still] % np.uint64(buckets)).astype(np.int64)
-    return pack(np.repeat(shard, each), [words, np.repeat(doc[own.owner[own.first[still]]], each)])
-
-
 def match_passages(table: pa.Table, parts: int) -> pa.Table:
     """The windows of a shard's passages that smaller documents hold."""
-    words = np.frombuffer(b"".join(table.column("keys").to_pylist()), np.uint64)
-    docs = np.frombuffer(b"".join(table.column("docs").to_pylist()), np.int64)
-    passages, at = [], 0
-    while at < len(words):
-        end = at + 1 + int(words[at])
-        passages.append((int(docs[at]), at + 1, end))
-        at = end
+    words, docs, size = read_runs(table, np.uint64)
+    ends = np.cumsum(size)
+    passages = zip(docs.tolist(), (ends - size).tolist(), ends.tolist())
     automaton, keys, holders = SuffixAutomaton(), [np.empty(0, np.uint64)], [np.empty(0, np.int64)]
     for doc, group in groupby(sorted(passages), key=lambda p: p[0]):
         own = [words[a:b] for _, a, b in group]
@@ -138,7 +122,7 @@ def strip_repeated_words(docs: DataFrame) -> DataFrame:
     one space. Rows that share an id do not shorten each other.
     """
     schema = "n_words long, n_removed long, kept_sha256 string"
-    return strip_repeats(docs, word_items, WINDOW, GRAM, ask_passages, match_passages, finish_words, schema)
+    return strip_repeats(docs, word_items, WINDOW, GRAM, lambda texts, hashes: hashes, match_passages, finish_words, schema)
 
 
 def unrepeated_words(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ only segment hashes travel:
 
 1. Segments meet by anchor. A segment whose anchor occurs once in the corpus is done. One
    that an earlier document holds in full is covered in full.
-2. The first holder of each remaining segment sends its windows to a resolver, which finds
+2. The first holder of each remaining segment sends its items to a resolver, which finds
    those that stand in a smaller document's segments of the same anchors.
 3. Both answers return to the documents, where the covered items are removed.
 
@@ -118,6 +118,27 @@ def pack(group: np.ndarray, columns: list[np.ndarray]) -> list[pa.Array]:
     return [pa.array(group[edges[:-1]].astype(np.int64)), *packed]
 
 
+def pack_runs(group: np.ndarray, begin: np.ndarray, size: np.ndarray, data: np.ndarray, docs: np.ndarray) -> list[pa.Array]:
+    """One row per group: its number, its runs of ``data`` in a row, and each run's document and size."""
+    order = np.argsort(group, kind="stable")
+    group, begin, size, docs = (x[order] for x in (group, begin, size, docs))
+    ends = np.cumsum(size)
+    runs = data[np.repeat(begin - ends + size, size) + np.arange(ends[-1])]
+    edges = np.append(np.flatnonzero(np.diff(group, prepend=-1)), len(group))
+    cuts, heads = np.append(0, ends)[edges], np.stack([docs, size], axis=1)
+    return [
+        pa.array(group[edges[:-1]].astype(np.int64)),
+        pa.array([runs[a:b].tobytes() for a, b in zip(cuts, cuts[1:])], pa.binary()),
+        pa.array([heads[a:b].tobytes() for a, b in zip(edges, edges[1:])], pa.binary()),
+    ]
+
+
+def read_runs(table: pa.Table, kind: type) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The data, documents and sizes that :func:`pack_runs` packed."""
+    heads = np.frombuffer(b"".join(table.column("docs").to_pylist()), np.int64).reshape(-1, 2)
+    return np.frombuffer(b"".join(table.column("keys").to_pylist()), kind), heads[:, 0], heads[:, 1]
+
+
 def answers(keys: np.ndarray, first: np.ndarray, still: np.ndarray, docs: np.ndarray, parts: int) -> pa.Table:
     """Address each answer to the part of the document that asked; a part gets each key once."""
     part = part_of(docs, parts)
@@ -145,18 +166,17 @@ def meet(table: pa.Table, parts: int) -> pa.Table:
 
 
 Items = Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]
-Ask = Callable[[Segments, np.ndarray, np.ndarray, np.ndarray, int], list[pa.Array]]
+Data = Callable[[pa.Array, np.ndarray], np.ndarray]
 Finish = Callable[[pa.Array, np.ndarray, np.ndarray], list[pa.Array]]
 
 
 def strip_repeats(
-    docs: DataFrame, items: Items, window: int, gram: int, ask: Ask, resolve: Callable[[pa.Table, int], pa.Table], finish: Finish, schema: str
+    docs: DataFrame, items: Items, window: int, gram: int, data: Data, resolve: Callable[[pa.Table, int], pa.Table], finish: Finish, schema: str
 ) -> DataFrame:
     """Remove the items of every window that also starts in a document with a smaller id.
 
-    ``items`` gives the items' hashes of a column of texts. ``ask`` packs the open windows
-    into rows of ``bucket``, ``keys`` and ``docs``, and ``resolve`` answers a bucket of
-    them. ``finish`` gets texts, a removal flag per item and the texts' bounds, and
+    ``items`` gives the items' hashes of a column of texts, and ``data`` what is sent of
+    each item, given the texts and hashes. ``resolve`` answers a bucket of open segments. ``finish`` gets texts, a removal flag per item and the texts' bounds, and
     returns the columns of ``schema`` that follow ``doc_id``. Rows with a null id come last.
     """
     spark = docs.sparkSession
@@ -187,7 +207,11 @@ def strip_repeats(
                 doc = piece.column(0).to_numpy()
                 _, still = answer.find(own.content, doc[own.owner[own.first]])
                 if still.any():
-                    found.append(pa.Table.from_arrays(ask(own, still, hashes, doc, parts), ["bucket", "keys", "docs"]))
+                    size = np.diff(own.first, append=len(own.start))[still] + window - 1
+                    bucket = (own.anchor[still] % np.uint64(parts)).astype(np.int64)
+                    first = own.first[still]
+                    sent = pack_runs(bucket, own.start[first], size, data(piece.column(1), hashes), doc[own.owner[first]])
+                    found.append(pa.Table.from_arrays(sent, ["bucket", "keys", "docs"]))
         return pa.concat_tables(found) if found else pa.table({"bucket": pa.array([], pa.int64()), "keys": pa.array([], pa.binary()), "docs": pa.array([], pa.binary())})
 
     def remove(texts: pa.Table, known: pa.Table) -> pa.Table:
@@ -211,7 +235,7 @@ def strip_repeats(
     grouped = plain.groupBy("part")
     dropped = lambda f: lambda texts, known: f(texts.select(["doc_id", "text"]), known)
     opened = grouped.cogroup(settled.groupBy("part")).applyInArrow(dropped(inquire), "bucket long, keys binary, docs binary")
-    resolved = stored(opened.groupBy("bucket").applyInArrow(lambda t: resolve(t, parts), ANSWER), "repeats")
+    resolved = opened.groupBy("bucket").applyInArrow(lambda t: resolve(t, parts), ANSWER)  # not stored: both uses of the texts then share one shuffle
     columns = spark.createDataFrame([], f"doc_id long, {schema}").schema
     names = columns.names
     kinds = {"long": pa.int64(), "string": pa.string()}
