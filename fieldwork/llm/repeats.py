@@ -114,7 +114,8 @@ def pack(group: np.ndarray, columns: list[np.ndarray]) -> list[pa.Array]:
     order = np.argsort(group, kind="stable")
     group = group[order]
     edges = np.append(np.flatnonzero(np.diff(group, prepend=-1)), len(group))
-    packed = [pa.array([x[order][a:b].tobytes() for a, b in zip(edges, edges[1:])], pa.binary()) for x in columns]
+    columns = [x[order] for x in columns]
+    packed = [pa.array([x[a:b].tobytes() for a, b in zip(edges, edges[1:])], pa.binary()) for x in columns]
     return [pa.array(group[edges[:-1]].astype(np.int64)), *packed]
 
 
