@@ -29,7 +29,7 @@ UNIT = 16
 """Lengths are rounded up to this many tokens in the histogram; it bounds the program's size."""
 END_ID = 2
 VOCABULARY = "word_bpe_49k.json"
-SLICE_CHARS = 8_000_000
+SLICE_CHARS = 5_000_000
 """About how much text is tokenised together, to bound a worker's memory."""
 JOINED = 500
 """Distinct words that are encoded as one text."""
