@@ -1,20 +1,9 @@
 """Exact interpolated quantiles without gathering a group into one task.
 
-Spark's exact ``percentile`` keeps every distinct value of a group in one
-aggregation buffer, and a window over a group sorts the whole group in one
-task. Both break when one class or one card holds a third of the rows. Here the
-k-th smallest value is found by narrowing:
-
-1. ``percentile_approx`` over a grid of percentages gives, for each wanted rank,
-   a bracket of values that surely contains it (the sketch's rank error is far
-   below the grid spacing);
-2. one conditional aggregate counts the rows below and inside each bracket;
-3. brackets still larger than ``max_bracket`` rows are narrowed again over their
-   own rows only; small ones are ranked exactly by a window over the bracket.
-
-Each round touches only rows inside open brackets, so the work after the first
-scan shrinks by about the grid size per round. When every group already holds
-at most ``MAX_BRACKET`` rows (one count tells), the groups are ranked directly.
+Equal values are counted first, so ties cost nothing. The counts are range-sorted once
+by group and value. Totals per group and partition show in which partition each wanted
+rank lies, and only there are the counts summed row by row. Every group, whatever its
+size, takes this one path.
 """
 
 from __future__ import annotations
@@ -24,66 +13,30 @@ import math
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-
-def _brackets(rows: DataFrame, keys: list[str], grid: int, accuracy: int) -> DataFrame:
-    pct = [i / grid for i in range(grid + 1)]
-    return rows.groupBy(*keys).agg(F.percentile_approx("_x", pct, accuracy).alias("_g"), F.count(F.lit(1)).alias("_n"))
-
-
-MAX_BRACKET = 1_000_000
+from fieldwork.session import work_dir
 
 
-def ranked_values(df: DataFrame, keys: list[str], targets: DataFrame) -> DataFrame:
-    """Value at rank ``_k`` by a window over each whole group; for groups known to hold at most ``MAX_BRACKET`` rows."""
-    order = Window.partitionBy(*keys).orderBy("_x")
-    ranked = df.withColumn("_k", F.row_number().over(order) - 1)
-    return ranked.join(targets, [*keys, "_k"]).select(*keys, "_t", F.col("_x").alias("_v"))
-
-
-def kth_values(df: DataFrame, keys: list[str], targets: DataFrame, grid: int = 200, accuracy: int = 20000, max_bracket: int = MAX_BRACKET) -> DataFrame:
+def kth_values(df: DataFrame, keys: list[str], targets: DataFrame) -> DataFrame:
     """Value at 0-based rank ``_k`` of ``_x`` within each group of ``keys``.
 
     ``df`` holds ``keys`` and ``_x``; ``targets`` holds ``keys``, ``_t`` (a target
     id) and ``_k``. Returns ``keys, _t, _v``.
     """
-    rows = df
-    tkeys = keys + ["_t"]
-    # state: one row per target with the rank still to find among the rows of its bracket
-    state = targets.select(*keys, "_t", F.col("_k").alias("_r"))
-    cand = None
-    first = True
-    while True:
-        src = rows if first else cand
-        gkeys = keys if first else tkeys
-        br = _brackets(src, gkeys, grid, accuracy)
-        st = state.join(br, gkeys)
-        j = F.col("_r") * F.lit(grid) / F.col("_n")
-        lo_i = F.floor(j) - 2
-        hi_i = F.ceil(j) + 2
-        st = st.select(
-            *tkeys, "_r",
-            F.when(lo_i <= 0, F.lit(float("-inf"))).otherwise(F.element_at("_g", (lo_i + 1).cast("int"))).alias("_lo"),
-            F.when(hi_i >= grid, F.lit(float("inf"))).otherwise(F.element_at("_g", (hi_i + 1).cast("int"))).alias("_hi"),
-        )
-        tagged = (src.join(st.select(*tkeys, "_lo", "_hi"), keys) if first else src.join(st.select(*tkeys, "_lo", "_hi"), tkeys))
-        counts = tagged.groupBy(*tkeys).agg(
-            F.count_if(F.col("_x") < F.col("_lo")).alias("_below"),
-            F.count_if((F.col("_x") >= F.col("_lo")) & (F.col("_x") <= F.col("_hi"))).alias("_in"),
-        )
-        state = st.join(counts, tkeys).select(*tkeys, (F.col("_r") - F.col("_below")).alias("_r"), "_in").cache()
-        cand = tagged.where((F.col("_x") >= F.col("_lo")) & (F.col("_x") <= F.col("_hi"))).select(*tkeys, "_x")
-        largest = state.agg(F.max("_in")).first()[0] or 0
-        first = False
-        if largest <= max_bracket:
-            break
-        state = state.select(*tkeys, "_r")
-    order = Window.partitionBy(*tkeys).orderBy("_x")
-    ranked = cand.withColumn("_pos", F.row_number().over(order) - 1)
-    picked = ranked.join(state.select(*tkeys, "_r"), tkeys).where(F.col("_pos") == F.col("_r"))
-    return picked.select(*tkeys, F.col("_x").alias("_v"))
-
-
-def exact_quantiles(df: DataFrame, value: str, probs: list[float], by: list[str] | None = None, **kw) -> DataFrame:
+    counts = df.groupBy(*keys, "_x").agg(F.count(F.lit(1)).alias("_c"))
+    path = work_dir(df.sparkSession, "quantiles")
+    counts.repartitionByRange(*keys, "_x").withColumn("_part", F.spark_partition_id()).write.parquet(path)
+    counts = df.sparkSession.read.parquet(path)
+    parts = counts.groupBy(*keys, "_part").agg(F.sum("_c").alias("_in"))
+    earlier = Window.partitionBy(*keys).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    parts = parts.withColumn("_before", F.coalesce(F.sum("_in").over(earlier), F.lit(0)))
+    placed = targets.join(parts, keys).where((F.col("_k") >= F.col("_before")) & (F.col("_k") < F.col("_before") + F.col("_in")))
+    placed = placed.select(*keys, "_part", "_t", (F.col("_k") - F.col("_before")).alias("_r"))
+    upto = F.sum("_c").over(Window.partitionBy(*keys, "_part").orderBy("_x"))
+    found = counts.withColumn("_upto", upto).join(placed, [*keys, "_part"])
+    return found.where((F.col("_r") < F.col("_upto")) & (F.col("_r") >= F.col("_upto") - F.col("_c"))).select(*keys, "_t", F.col("_x").alias("_v"))
+
+
+def exact_quantiles(df: DataFrame, value: str, probs: list[float], by: list[str] | None = None) -> DataFrame:
     """Quantiles by linear interpolation at position ``(n - 1) p`` per group.
 
     Returns ``by..., n, q0, q1, ...`` (one ``q`` per probability); NaN and null
@@ -102,11 +55,7 @@ def exact_quantiles(df: DataFrame, value: str, probs: list[float], by: list[str]
     targets = tgt[0]
     for t in tgt[1:]:
         targets = targets.unionByName(t)
-    largest = n.agg(F.max("n")).first()[0] or 0
-    if largest <= kw.get("max_bracket", MAX_BRACKET):
-        vals = ranked_values(base, by, targets)
-    else:
-        vals = kth_values(base, by, targets, **kw)
+    vals = kth_values(base, by, targets)
     wide = vals.groupBy(*by).pivot("_t", list(range(2 * len(probs)))).agg(F.first("_v"))
     out = n.join(wide, by, "left")
     if not user_by:

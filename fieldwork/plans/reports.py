@@ -577,6 +577,10 @@ COMMON_MISSPELLINGS = {
 }
 
 
+LINK = r"://|^www\.|@|^[\w.-]+\.(com|org|net|edu|gov|io)\b"
+"""What marks a lower-case word as a link or an address."""
+
+
 def correct_text_of(texts: DataFrame, dictionary: DataFrame, key: str = "draft_id", text: str = "text") -> DataFrame:
     """Replace dictionary words, keeping edge punctuation and capitalisation; then fix spacing, sentence case and the final stop.
 
@@ -602,24 +606,20 @@ def correct_text_of(texts: DataFrame, dictionary: DataFrame, key: str = "draft_i
     fixed = (F.when(~first_upper, F.col("correction")).when(all_upper, F.upper("correction"))
              .otherwise(F.concat(F.upper(F.substring("correction", 1, 1)), F.lower(F.substring("correction", 2, 1 << 30)))))
     out_word = F.when(F.col("correction").isNull(), words["word"]).otherwise(F.concat("_pre", fixed, "_suf"))
-    joined = j.select(key, "pos", out_word.alias("w")).groupBy(key).agg(F.array_sort(F.collect_list(F.struct("pos", "w"))).alias("_w"))
-    t = F.array_join(F.transform("_w", lambda x: x["w"]), " ")
-    t = F.regexp_replace(t, r"\s+([.,!?;:])", "$1")
-    t = F.regexp_replace(t, r"([.,!?;:])([A-Za-z])", "$1 $2")
-    sents = F.split(t, r"[.!?]+", -1)
-    delims = F.regexp_extract_all(t, F.lit(r"[.!?]+"), 0)
-    pieces = F.transform(
-        sents,
-        lambda s, i: F.when(
-            tx.strip_ws(s) != "",
-            F.concat(
-                F.upper(F.substring(tx.strip_ws(s), 1, 1)), F.substring(tx.strip_ws(s), 2, 1 << 30),
-                F.coalesce(F.try_element_at(delims, i + 1), F.lit(".")),
-            ),
-        ).otherwise(F.lit("")),
+    # links and addresses keep their dots and colons; in other words a mark between letters ends a word
+    link = F.lower(words["word"]).rlike(LINK)
+    spaced = F.when(link, words["word"]).otherwise(F.regexp_replace(out_word, r"(\p{L}[.,!?;:])(?=\p{L}{2})", "$1 "))
+    joined = j.select(key, "pos", spaced.alias("w"), link.alias("link")).groupBy(key).agg(
+        F.array_sort(F.collect_list(F.struct("pos", "w", "link"))).alias("_w")
+    )
+    opens = lambda i: (i == 0) | F.coalesce(F.get(F.col("_w"), i - 1)["w"].rlike(r"[.!?]$"), F.lit(False))
+    cased = F.transform(
+        "_w",
+        lambda x, i: F.when(opens(i) & ~x["link"], F.concat(F.upper(F.substring(x["w"], 1, 1)), F.substring(x["w"], 2, 1 << 30))).otherwise(x["w"]),
     )
-    final = F.regexp_replace(F.array_join(pieces, ""), r"([.!?])([A-Z])", "$1 $2")
-    corrected = joined.select(key, final.alias("text"))
+    line = F.regexp_replace(F.array_join(cased, " "), r"\s+([.,!?;:]+)(?=\s|$)", "$1")
+    closed = F.when((line == "") | line.rlike(r"[.!?]$"), line).otherwise(F.concat(line, F.lit(".")))
+    corrected = joined.select(key, closed.alias("text"))
     return texts.select(key).join(corrected, key, "left").select(key, F.coalesce("text", F.lit("")).alias("text"))
 
 

@@ -119,7 +119,7 @@ def context_alignment(spark: SparkSession, sf_dir: str) -> DataFrame:
                     score.alias("score"), grade.alias("grade"))
 
 
-TERM_PATTERN = r"\b[A-Z][a-z]+(?:\s+[A-Z][a-z]+)*\b|\b\d+(?:\.\d+)?%?"
+TERM_PATTERN = r"\b[A-Z][a-z]+(?:\s+[A-Z][a-z]+)*\b|\b\d+(?:\.\d+)?%?\b"
 
 
 def verify_claims(spark: SparkSession, sf_dir: str) -> DataFrame:
