@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldwork.llm.links import components
+from fieldwork.llm.repeats import pack
 from fieldwork.llm.tables import documents, slices, stored
 from fieldwork.llm.words import scatter, sequence_hashes, word_hashes
 
@@ -141,24 +142,23 @@ def near_copies(docs: DataFrame, width: int = 5, least: int = 80) -> DataFrame:
         for batch in batches:
             for part in slices(batch, 1, SLICE_CHARS):
                 keys, bounds = shingle_sets(part.column(1), width)
-                digest = set_digests(keys, bounds)
+                columns = [part.column(0), pa.array(np.diff(bounds)), pa.array(set_digests(keys, bounds))]
+                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "size", "digest"])
+
+    def key_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch, 1, SLICE_CHARS):
+                keys, bounds = shingle_sets(part.column(1), width)
                 key, owner = part_keys(keys, bounds, least / 100)
-                bucket = (key % np.uint64(buckets)).astype(np.int64)
-                order = np.lexsort((digest[owner], key, bucket))
-                key, node, bucket = key[order], digest[owner][order], bucket[order]
-                edges = np.append(np.flatnonzero(np.diff(bucket, prepend=-1)), len(bucket))
-                blank = pa.nulls(part.num_rows, pa.binary())
-                yield pa.RecordBatch.from_arrays(
-                    [part.column(0).cast(pa.int64()), pa.array(np.diff(bounds)), pa.array(digest), pa.nulls(part.num_rows, pa.int64()), blank, blank], names
-                )
                 if len(key):
-                    none = pa.nulls(len(edges) - 1, pa.int64())
-                    packed = [pa.array([x[a:b].tobytes() for a, b in zip(edges, edges[1:])], pa.binary()) for x in (key, node)]
-                    yield pa.RecordBatch.from_arrays([none, none, none, pa.array(bucket[edges[:-1]]), *packed], names)
+                    bucket = (key % np.uint64(buckets)).astype(np.int64)
+                    # half a key is enough within a bucket: a false agreement only adds a comparison
+                    columns = [(key >> np.uint64(32)).astype(np.uint32), set_digests(keys, bounds)[owner]]
+                    yield pa.RecordBatch.from_arrays(pack(bucket, columns), ["bucket", "keys", "nodes"])
 
     def agree(table: pa.Table) -> pa.Table:
         """Star-shaped links among the sets that share a part."""
-        key = np.concatenate([np.frombuffer(x, np.uint64) for x in table.column("keys").to_pylist()])
+        key = np.concatenate([np.frombuffer(x, np.uint32) for x in table.column("keys").to_pylist()])
         node = np.concatenate([np.frombuffer(x, np.int64) for x in table.column("nodes").to_pylist()])
         order = np.lexsort((node, key))
         key, node = key[order], node[order]
@@ -184,13 +184,10 @@ def near_copies(docs: DataFrame, width: int = 5, least: int = 80) -> DataFrame:
 
     spark = docs.sparkSession
     buckets = max(int(spark.conf.get("spark.sql.shuffle.partitions")), docs.count() // 2000)
-    names = ["doc_id", "size", "digest", "bucket", "keys", "nodes"]
     plain = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    summary = stored(
-        plain.mapInArrow(summarise, "doc_id long, size long, digest long, bucket long, keys binary, nodes binary"), "near_copies"
-    )
-    rows = summary.where("bucket IS NULL").select("doc_id", "size", "digest")
-    shared = summary.where("bucket IS NOT NULL").select("bucket", "keys", "nodes").groupBy("bucket").applyInArrow(agree, "a long, b long")
+    rows = stored(plain.mapInArrow(summarise, "doc_id long, size long, digest long"), "near_copies")
+    keyed = plain.mapInArrow(key_parts, "bucket long, keys binary, nodes binary")
+    shared = keyed.groupBy("bucket").applyInArrow(agree, "a long, b long")
     chains = stored(components(shared), "near_copies")
     sizes = rows.where("size > 0").groupBy("digest").agg(F.min("doc_id").alias("doc_id"), F.first("size").alias("size"))
     chained = chains.join(sizes, F.col("node") == F.col("digest")).select("node", F.col("root").alias("chain"), "doc_id", "size")
