@@ -5,15 +5,20 @@ range, so documents that agree nowhere are never compared. Documents chained by
 agreements are compared in blocks. In a block, similar documents form small groups
 whose tokens are united. The share of a document's tokens in that union bounds its
 similarity to each member, and only groups that could qualify are opened.
+
+A chain too large for one block is first compared within its blocks, which a few of its
+documents visit all. That joins most of a large group of copies in one pass; only
+documents still apart from the largest group are then compared with the other blocks.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldwork.llm.links import components
@@ -26,8 +31,14 @@ GROUP = 16
 """Documents in a group of the matrix."""
 BLOCK_TOKENS = 1_000_000
 """About how many tokens a block holds."""
+ANCHORS = 8
+"""About how many documents of a large chain visit all its blocks."""
 CLASS = 1.25
 """Sizes of sets are classed in steps of this factor."""
+SPLITS, FEW_PARTS = 8, 16
+"""Ways to split a set of at most so many parts when one of its parts is empty."""
+MISS = 1e-10
+"""Greatest chance that a pair just similar enough shares only parts with too few tokens to be keyed."""
 
 
 def shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -63,6 +74,38 @@ def size_class(size: np.ndarray) -> np.ndarray:
     return np.floor(np.log(size) / np.log(CLASS) + 1e-9).astype(np.int64)
 
 
+def split_keys(token: np.ndarray, owner: np.ndarray, parts: np.ndarray, level: np.ndarray, fill: np.ndarray, way: int) -> tuple[np.ndarray, np.ndarray]:
+    """A key for each part of the hash range with at least ``fill`` tokens, and its set; each ``way`` deals the tokens anew."""
+    place = scatter(token ^ np.uint64(way)) if way else token
+    part = ((place >> np.uint64(32)) * parts[owner].astype(np.uint64)) >> np.uint64(32)
+    if way:
+        order = np.lexsort((part, owner))
+        token, owner, part = token[order], owner[order], part[order]
+    first = np.flatnonzero(np.diff(part.astype(np.int64), prepend=-1) | np.diff(owner, prepend=-1))
+    if not len(first):
+        return np.empty(0, np.uint64), np.empty(0, np.int64)
+    total = np.add.reduceat(scatter(token + np.uint64(1)), first)
+    name = part[first] + (level[owner[first]].astype(np.uint64) << np.uint64(40)) + (np.uint64(way) << np.uint64(56))
+    enough = np.diff(first, append=len(token)) >= fill[owner[first]]
+    return scatter(total ^ scatter(name + np.uint64(1)))[enough], owner[first][enough]
+
+
+def least_fill(most: float, parts: int, least: float) -> int:
+    """How many tokens a part must hold to be keyed, for sets of at most ``most`` tokens.
+
+    Parts with one or two tokens agree by any common passage. Large sets have so many
+    parts that a similar pair shares fuller ones too, but for a chance below ``MISS``.
+    """
+    same = math.exp(-2 * most * (1 - least) / (1 + least) / parts)
+    mean = least * most / CLASS / parts
+    fill, term, fuller = 1, math.exp(-mean) * mean, 1 - math.exp(-mean) * (1 + mean)
+    while parts * math.log1p(-same * max(fuller, 0)) <= math.log(MISS):
+        fill += 1
+        term *= mean / fill
+        fuller -= term
+    return fill
+
+
 def part_keys(keys: np.ndarray, bounds: np.ndarray, least: float) -> tuple[np.ndarray, np.ndarray]:
     """Keys of the parts of each set's hash range, and the index of their set.
 
@@ -70,27 +113,36 @@ def part_keys(keys: np.ndarray, bounds: np.ndarray, least: float) -> tuple[np.nd
     2 m (1 - least) / (1 + least) tokens. With one part more than that, one part is the
     same in both. A set is keyed for the class of its own size and of the largest
     partner it can have, so each pair meets in the class of its larger set.
+
+    The part that two sets share may be empty, which tells nothing. Where the differences
+    could reach all other parts of a small set, it is split in several more ways. In a
+    large set they would have to fall into as many different parts, which is as unlikely
+    as two hashes being equal. Large sets are keyed by their fuller parts alone.
     """
     size = np.diff(bounds)
     some = np.flatnonzero(size)
     own, partner = size_class(size[some]), size_class(np.floor(size[some] / least + 1e-9))
-    found, sets = [], []
+    apart = (1 - least) / (1 + least)
+    found, sets = [np.empty(0, np.uint64)], [np.empty(0, np.int64)]
     for step in range(int((partner - own).max(initial=0)) + 1):
         chosen = some[own + step <= partner]
         level = (own + step)[own + step <= partner]
         most = np.floor(CLASS ** (level + 1) + 1e-6)
-        parts = np.floor(2 * most * (1 - least) / (1 + least) + 1e-9).astype(np.int64) + 1
-        each = size[chosen]
-        at = np.repeat(bounds[chosen] - np.cumsum(each) + each, each) + np.arange(each.sum())
-        token, owner = keys[at], np.repeat(np.arange(len(chosen)), each)
-        part = ((token >> np.uint64(32)) * parts[owner].astype(np.uint64)) >> np.uint64(32)
-        first = np.flatnonzero(np.diff(part.astype(np.int64), prepend=-1) | np.diff(owner, prepend=-1))
-        if len(first):
-            total = np.add.reduceat(scatter(token + np.uint64(1)), first)
-            place = part[first] + (level[owner[first]].astype(np.uint64) << np.uint64(40))
-            found.append(scatter(total ^ scatter(place + np.uint64(1))))
-            sets.append(chosen[owner[first]])
-    return np.concatenate([*found, np.empty(0, np.uint64)]), np.concatenate([*sets, np.empty(0, np.int64)])
+        parts = np.floor(2 * most * apart + 1e-9).astype(np.int64) + 1
+        levels, at_level = np.unique(level, return_index=True)
+        fills = np.array([least_fill(most[k], parts[k], least) for k in at_level], np.int64)
+        fill = fills[np.searchsorted(levels, level)]
+        for way in range(SPLITS):
+            each = size[chosen]
+            at = np.repeat(bounds[chosen] - np.cumsum(each) + each, each) + np.arange(each.sum())
+            key, owner = split_keys(keys[at], np.repeat(np.arange(len(chosen)), each), parts, level, fill, way)
+            found.append(key)
+            sets.append(chosen[owner])
+            if way == 0:
+                differ = np.floor((each + np.minimum(most, np.floor(each / least + 1e-9))) * apart + 1e-9)
+                open_ = (parts <= FEW_PARTS) & (differ > 0) & (np.bincount(owner, minlength=len(chosen)) <= differ)
+                chosen, level, parts, fill = chosen[open_], level[open_], parts[open_], fill[open_]
+    return np.concatenate(found), np.concatenate(sets)
 
 
 def link_block(sets: list[np.ndarray], left: np.ndarray, right: np.ndarray, least: int) -> np.ndarray:
@@ -127,15 +179,40 @@ def link_block(sets: list[np.ndarray], left: np.ndarray, right: np.ndarray, leas
     return out
 
 
-def near_copies(docs: DataFrame, width: int = 5, least: int = 80) -> DataFrame:
+def spot(low: Column, high: Column, left: Column, right: Column) -> Column:
+    """A block pair that a document visits, and on which sides it stands there."""
+    return F.struct(low.alias("low"), high.alias("high"), left.alias("left"), right.alias("right"))
+
+
+def first_spots() -> Column:
+    """Each document visits its own block of the chain; anchors visit all of them."""
+    own = F.pmod(F.xxhash64("node"), F.col("blocks"))
+    yes = F.lit(True)
+    anchor = (F.col("blocks") > 1) & (F.pmod(F.xxhash64(F.lit(1), "node"), F.col("members")) < ANCHORS)
+    everywhere = F.transform(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1), lambda b: spot(b, b, b == own, yes))
+    return F.when(anchor, everywhere).otherwise(F.array(spot(own, own, yes, yes)))
+
+
+def second_spots() -> Column:
+    """Documents outside the largest group (``apart``) meet all blocks of that group and all of their own."""
+    yes, no, zero = F.lit(True), F.lit(False), F.lit(0).cast("long")
+    own = F.pmod(F.xxhash64("node"), F.when(F.col("apart"), F.col("more")).otherwise(F.col("blocks")))
+    main, rest = F.sequence(zero, F.col("blocks") - 1), F.sequence(zero, F.col("more") - 1)
+    there = F.transform(main, lambda b: spot(b, F.col("blocks") + own, yes, no))
+    among = F.transform(rest, lambda b: spot(F.col("blocks") + F.least(b, own), F.col("blocks") + F.greatest(b, own), own <= b, own >= b))
+    return F.when(F.col("apart"), F.concat(there, among)).otherwise(F.transform(rest, lambda b: spot(own, F.col("blocks") + b, no, yes)))
+
+
+def near_copies(docs: DataFrame, width: int = 5, least: int = 80, block: int = BLOCK_TOKENS) -> DataFrame:
     """Groups of documents chained by a Jaccard similarity of at least ``least`` percent.
 
     ``docs`` has ``doc_id`` and ``text``. Returns per row ``doc_id``, ``n_shingles`` and
     ``component_id``, the smallest id that can be reached by links, its own included.
     Texts without words are linked with nothing; equal sets are always linked. Rows with
     a null id are linked like others but never name a group, unless it has no other id.
-    Nothing is sampled: every pair that is similar enough shares a part, and every
-    chain of shared parts is compared completely.
+    Nothing is sampled: every pair that is similar enough shares a part, and in a chain of
+    shared parts only documents already known to be in one group are not compared.
+    ``block`` is about how many tokens are compared at a time; it does not change results.
     """
 
     def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -173,15 +250,20 @@ def near_copies(docs: DataFrame, width: int = 5, least: int = 80) -> DataFrame:
                 keys, bounds = shingle_sets(part.column(0), width)
                 packed = pa.array([keys[a:b].tobytes() for a, b in zip(bounds, bounds[1:])], pa.binary())
                 own = pa.array(set_digests(keys, bounds) == part.column(1).to_numpy())  # an id may have several texts
-                found = pa.RecordBatch.from_arrays([*part.columns[1:], packed], ["node", "chain", "blocks", "tokens"])
+                found = pa.RecordBatch.from_arrays([*part.columns[1:], packed], ["node", "chain", "size", "blocks", "members", "tokens"])
                 yield found.filter(own)
 
     def compare(table: pa.Table) -> pa.Table:
-        node, low, high, own = (table.column(c).to_numpy() for c in ("node", "low", "high", "own"))
+        node, left, right = (table.column(c).to_numpy() for c in ("node", "left", "right"))
         sets = [np.frombuffer(x, np.uint64) for x in table.column("tokens").to_pylist()]
-        root = link_block(sets, own == low, own == high, least)
+        root = link_block(sets, left, right, least)
         return pa.table({"a": pa.array(node), "b": pa.array(node[root])})
 
+    def compared(visits: DataFrame) -> DataFrame:
+        """Links found when the sets of ``visits`` meet at their ``spots``."""
+        dealt = visits.select("node", "chain", F.explode("spots").alias("spot"), "tokens").select("node", "chain", "spot.*", "tokens")
+        return dealt.groupBy("chain", "low", "high").applyInArrow(compare, "a long, b long")
+
     spark = docs.sparkSession
     buckets = max(int(spark.conf.get("spark.sql.shuffle.partitions")), docs.count() // 2000)
     plain = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
@@ -191,15 +273,24 @@ def near_copies(docs: DataFrame, width: int = 5, least: int = 80) -> DataFrame:
     chains = stored(components(shared), "near_copies")
     sizes = rows.where("size > 0").groupBy("digest").agg(F.min("doc_id").alias("doc_id"), F.first("size").alias("size"))
     chained = chains.join(sizes, F.col("node") == F.col("digest")).select("node", F.col("root").alias("chain"), "doc_id", "size")
-    weight = chained.groupBy(F.col("chain").alias("_chain")).agg(F.ceil(F.sum("size") / BLOCK_TOKENS).alias("blocks"))
-    wanted = chained.join(weight, F.col("chain") == F.col("_chain")).select(F.col("doc_id").alias("_id"), "node", "chain", "blocks")
-    texts = plain.join(wanted, F.col("doc_id").eqNullSafe(F.col("_id"))).select("text", "node", "chain", "blocks")
-    full = texts.mapInArrow(tokens, "node long, chain long, blocks long, tokens binary")
-    own = F.pmod(F.xxhash64("node"), F.col("blocks")).alias("own")
-    other = F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("other")
-    dealt = full.select("*", own).select("*", other).withColumns({"low": F.least("own", "other"), "high": F.greatest("own", "other")})
-    links = dealt.select("node", "chain", "own", "low", "high", "tokens").groupBy("chain", "low", "high").applyInArrow(compare, "a long, b long")
-    linked = stored(components(links), "near_copies")
+    weight = chained.groupBy(F.col("chain").alias("_chain")).agg(F.ceil(F.sum("size") / block).alias("blocks"), F.count("*").alias("members"))
+    wanted = chained.join(weight, F.col("chain") == F.col("_chain")).select(F.col("doc_id").alias("_id"), "node", "chain", "size", "blocks", "members")
+    texts = plain.join(wanted, F.col("doc_id").eqNullSafe(F.col("_id"))).select("text", "node", "chain", "size", "blocks", "members")
+    full = stored(texts.mapInArrow(tokens, "node long, chain long, size long, blocks long, members long, tokens binary"), "near_copies")
+    linked = stored(components(compared(full.select("node", "chain", first_spots().alias("spots"), "tokens"))), "near_copies")
+
+    large = full.where("blocks > 1").select("node", "chain", "size", "blocks").distinct()
+    large = large.join(linked.withColumnRenamed("node", "_node"), F.col("node") == F.col("_node"), "left")
+    large = large.withColumn("group", F.coalesce("root", "node"))
+    heavy = large.groupBy("chain", "group").agg(F.sum("size").alias("weight")).groupBy(F.col("chain").alias("_chain"))
+    heavy = heavy.agg(F.max(F.struct("weight", "group")).alias("main"), F.sum("weight").alias("total")).where("total > main.weight")
+    split = large.join(heavy, F.col("chain") == F.col("_chain")).withColumns({
+        "apart": F.col("group") != F.col("main.group"), "more": F.ceil((F.col("total") - F.col("main.weight")) / block),
+    })
+    visits = split.select(F.col("node").alias("_node"), second_spots().alias("spots"))
+    visits = full.where("blocks > 1").join(visits, F.col("node") == F.col("_node"))
+    known = linked.select(F.col("node").alias("a"), F.col("root").alias("b"))
+    linked = stored(components(known.unionByName(compared(visits))), "near_copies")
     grouped = rows.join(linked, F.col("digest") == F.col("node"), "left").withColumn("group", F.coalesce("root", "digest"))
     grouped = grouped.select("doc_id", "size", "group")
     named = grouped.where("size > 0").groupBy(F.col("group").alias("_group")).agg(F.min("doc_id").alias("first"))
@@ -218,4 +309,5 @@ def drop_near_copies(docs: DataFrame) -> DataFrame:
     An id that stands for several texts stays if one of them names its own group.
     """
     groups = near_copies(docs).groupBy(F.col("doc_id").alias("_id")).agg(F.max("component_id").alias("_first"))
-    return docs.join(groups.where("_first < _id"), F.col("doc_id") == F.col("_id"), "left_anti")
+    dropped = stored(groups.where("_first < _id").select("_id"), "near_copies")
+    return docs.join(dropped, F.col("doc_id") == F.col("_id"), "left_anti")

@@ -95,8 +95,23 @@ def test_near_copies(spark):
             if a < b and 100 * len(sets[a] & sets[b]) >= 90 * len(sets[a] | sets[b]) and group[a] != group[b]:
                 low, high = sorted((group[a], group[b]))
                 group = {d: low if g == high else g for d, g in group.items()}
-    found = near_copies.near_copies(spark.createDataFrame(rows, "doc_id long, text string"), 3, 90).collect()
-    assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == {d: (len(sets[d]), group[d]) for d in sets}
+    for block in (near_copies.BLOCK_TOKENS, 700):  # one block, and chains cut into many
+        found = near_copies.near_copies(spark.createDataFrame(rows, "doc_id long, text string"), 3, 90, block).collect()
+        assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == {d: (len(sets[d]), group[d]) for d in sets}
+
+
+def test_small_near_copies_share_a_part():
+    rng = np.random.default_rng(6)
+    size = np.concatenate([np.repeat(np.arange(4, 40), 200), np.repeat([300, 500, 900, 4000], 50)])
+    sets = []
+    for n in size:  # pairs that differ in as many tokens as 80 percent allow
+        full = rng.integers(0, 2**64, n, dtype=np.uint64)
+        sets += [np.sort(full), np.sort(full[: -(-4 * n // 5)])]
+    keys, owner = near_copies.part_keys(np.concatenate(sets), np.append(0, np.cumsum([len(x) for x in sets])), 0.8)
+    found = [set() for _ in sets]
+    for key, k in zip(keys.tolist(), owner.tolist()):
+        found[k].add(key)
+    assert all(a & b for a, b in zip(found[::2], found[1::2]))
 
 
 def test_packing_is_a_round_trip(spark, docs):
