@@ -26,10 +26,10 @@ from fieldwork.llm.repeats import pack
 from fieldwork.llm.tables import documents, slices, stored
 from fieldwork.llm.words import scatter, sequence_hashes, word_hashes
 
-SLICE_CHARS = 4_000_000
+SLICE_CHARS = 2_000_000
 GROUP = 16
 """Documents in a group of the matrix."""
-BLOCK_TOKENS = 1_000_000
+BLOCK_TOKENS = 500_000
 """About how many tokens a block holds."""
 ANCHORS = 8
 """About how many documents of a large chain visit all its blocks."""
