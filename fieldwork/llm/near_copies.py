@@ -26,7 +26,7 @@ from fieldwork.llm.repeats import pack
 from fieldwork.llm.tables import documents, slices, stored
 from fieldwork.llm.words import scatter, sequence_hashes, word_hashes
 
-SLICE_CHARS = 2_000_000
+SLICE_CHARS = 500_000
 GROUP = 16
 """Documents in a group of the matrix."""
 BLOCK_TOKENS = 500_000
@@ -156,15 +156,19 @@ def link_block(sets: list[np.ndarray], left: np.ndarray, right: np.ndarray, leas
     tokens, owner = np.unique(np.concatenate([sets[k] for k in order]), return_inverse=True)[1], np.repeat(np.arange(len(sets)), size[order])
     bounds = np.append(0, np.cumsum(size[order]))
     groups = -(-len(sets) // GROUP)
-    matrix = np.zeros((tokens.max() + 1, groups), bool)
-    matrix[tokens, owner // GROUP] = True
+    # the matrix keeps only its filled cells, row by row: small sets make many groups, most of them without a given token
+    cells = np.unique(tokens * groups + owner // GROUP)
+    rows = np.searchsorted(cells, np.arange(tokens.max() + 2) * groups)
+    filled = (cells % groups).astype(np.int32)
     ordered, on_left, on_right = size[order], left[order], right[order]
     root = np.arange(len(sets))
-    mark = np.zeros(len(matrix), np.int64)
+    mark = np.zeros(len(rows) - 1, np.int64)
     for q in np.flatnonzero(on_left):
         own = tokens[bounds[q] : bounds[q + 1]]
         mark[own] = 1
-        for g in np.flatnonzero(100 * matrix[own].sum(axis=0) >= least * len(own)):
+        each = rows[own + 1] - rows[own]
+        at = np.repeat(rows[own] - np.cumsum(each) + each, each) + np.arange(each.sum())
+        for g in np.flatnonzero(100 * np.bincount(filled[at], minlength=groups) >= least * len(own)):
             first, last = g * GROUP, min((g + 1) * GROUP, len(sets))
             shared = np.add.reduceat(mark[tokens[bounds[first] : bounds[last]]], bounds[first:last] - bounds[first])
             linked = 100 * shared >= least * (len(own) + ordered[first:last] - shared)

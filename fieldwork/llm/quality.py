@@ -23,7 +23,7 @@ PASSAGE = 64
 """Words in a passage."""
 SAMPLE = 6000
 """Labelled documents used for training at most."""
-SLICE_CHARS = 4_000_000
+SLICE_CHARS = 1_000_000
 THRESHOLD = 0.3
 
 MARKS = b".,;:!?'\"()[]{}<>|#$%&*+-/=@\\^_~`"
