@@ -108,6 +108,8 @@ def cut_documents(docs: DataFrame, vocabulary: str, capacity: int = CAPACITY, en
     """
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # Spark already runs a task on each core; the tokenizer's own threads would each keep memory of their own
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         encoder = WordEncoder(vocabulary)
         for batch in batches:
             for part in slices(batch, 1, SLICE_CHARS):
