@@ -114,6 +114,23 @@ def test_small_near_copies_share_a_part():
     assert all(a & b for a, b in zip(found[::2], found[1::2]))
 
 
+def test_token_group_matrix_joins_what_pairs_join():
+    """Small sets over few tokens, each compared with every other, on one side or both."""
+    random = np.random.default_rng(4)
+    sets = [np.unique(random.integers(0, 12, random.integers(1, 9))).astype(np.uint64) for _ in range(120)]
+    left = random.random(len(sets)) < 0.6
+    right = ~left | (random.random(len(sets)) < 0.3)
+    expected = np.arange(len(sets))
+    for a in np.flatnonzero(left):
+        for b in np.flatnonzero(right):
+            shared = len(np.intersect1d(sets[a], sets[b]))
+            if 100 * shared >= 80 * (len(sets[a]) + len(sets[b]) - shared):
+                expected[expected == expected[b]] = expected[a]
+    found = near_copies.link_block(sets, left, right, 80)
+    assert ((found[:, None] == found) == (expected[:, None] == expected)).all()
+    assert 1 < len(set(found)) < len(sets)
+
+
 def test_packing_is_a_round_trip(spark, docs):
     path = os.path.join(os.environ["TOKENIZER_DIR"], packing.VOCABULARY)
     texts = [t for _, t, _ in ROWS] + ["don't 'T <|endoftext|>x É é́ ΑΣ. a.. İstanbul, ß"]
