@@ -23,6 +23,8 @@ UNWEIGHTED_TAU = 0.1
 BIAS_SCALE = 0.05
 # Largest item factor table sent whole to every task (rows x rank doubles).
 MAX_BROADCAST_CELLS = 50_000_000
+# Scores (users x items) a task holds at a time.
+MAX_SCORES = 10_000_000
 
 
 def _outer(v: F.Column) -> F.Column:
@@ -112,18 +114,19 @@ def _block_top_n(users: DataFrame, items: DataFrame, k: int, n: int, bias_scale:
 
     def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         ids_, mat_, bias_ = bc.value
-        pos = {int(x): i for i, x in enumerate(ids_)}
-        for pdf in batches:
-            if pdf.empty or len(ids_) == 0:
+        step = max(1, MAX_SCORES // max(1, len(ids_)))
+        for pdf in (batch.iloc[at: at + step] for batch in batches for at in range(0, len(batch), step)):
+            if len(ids_) == 0:
                 continue
             u = np.stack(pdf["factors"].to_numpy())
             s = u @ mat_.T + bias_scale * bias_[None, :]
+            seen = np.concatenate(pdf["seen"].to_list()).astype("int64")
+            row = np.repeat(np.arange(len(pdf)), pdf["seen"].map(len))
+            col = np.minimum(np.searchsorted(ids_, seen), len(ids_) - 1)
+            known = ids_[col] == seen
+            s[row[known], col[known]] = -np.inf
             out_u, out_r, out_m, out_s = [], [], [], []
-            for row, (uid, seen) in enumerate(zip(pdf["user_id"].to_numpy(), pdf["seen"])):
-                sc = s[row].copy()
-                idx = [pos[int(x)] for x in seen if int(x) in pos]
-                if idx:
-                    sc[idx] = -np.inf
+            for uid, sc in zip(pdf["user_id"].to_numpy(), s):
                 take = min(n, int(np.isfinite(sc).sum()))
                 if take == 0:
                     continue
