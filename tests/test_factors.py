@@ -42,7 +42,7 @@ def test_single_rating_example(spark):
     assert np.allclose(row.factors, [0.25, 0.0]) and abs(row.user_bias - 0.475 / 0.14) < 1e-9
 
 
-def test_blocked_top_n_equals_single_block(spark, small):
+def test_blocked_top_n_equals_single_block(spark, small, monkeypatch):
     items, ratings, idf, rdf = small
     hist = rdf.join(idf, "movie_id").select("user_id", "movie_id", "r", "v", "b")
     users = fx.fold_in(fx.user_moments(hist, 2), 2).join(hist.groupBy("user_id").agg(F.collect_list("movie_id").alias("seen")), "user_id")
@@ -50,6 +50,9 @@ def test_blocked_top_n_equals_single_block(spark, small):
     many = sorted(tuple(r) for r in fx.top_n(users, idf, 2, 5, max_cells=16).collect())
     assert [r[:3] for r in one] == [r[:3] for r in many] and len(one) == 8 * 5
     assert np.allclose([r[3] for r in one], [r[3] for r in many])
+    monkeypatch.setattr(fx, "MAX_SCORES", 1)  # one user at a time
+    single = sorted(tuple(r) for r in fx.top_n(users, idf, 2, 5).collect())
+    assert [r[:3] for r in one] == [r[:3] for r in single] and np.allclose([r[3] for r in one], [r[3] for r in single])
     seen = {(u, m) for u, m, _ in ratings}
     assert not any((u, m) in seen for u, _, m, _ in one)
 
