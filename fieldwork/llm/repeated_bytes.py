@@ -37,7 +37,7 @@ def sort_names(table: pa.Table, parts: int, length: int) -> pa.Table:
     new = np.concatenate([[True], name[1:] != name[:-1]])
     first = doc[new][np.cumsum(new) - 1]
     later = doc > first
-    return answers(name[later], first[later], np.zeros(later.sum(), bool), doc[later], parts)
+    return answers(name[later], first[later], np.zeros(later.sum(), np.uint8), doc[later], parts)
 
 
 def finish_bytes(texts: pa.Array, removed: np.ndarray, bounds: np.ndarray) -> list[pa.Array]:

@@ -100,7 +100,7 @@ def match_passages(table: pa.Table, parts: int) -> pa.Table:
     new = np.ones(len(keys), bool)
     new[1:] = keys[1:] != keys[:-1]
     first = holders[new][np.cumsum(new) - 1] if len(keys) else holders
-    return answers(keys, first - 1, np.zeros(len(keys), bool), holders, parts)
+    return answers(keys, first - 1, np.zeros(len(keys), np.uint8), holders, parts)
 
 
 def finish_words(texts: pa.Array, removed: np.ndarray, bounds: np.ndarray) -> list[pa.Array]:

@@ -8,7 +8,9 @@ only segment hashes travel:
 1. Segments meet by anchor. A segment whose anchor occurs once in the corpus is done. One
    that an earlier document holds in full is covered in full.
 2. The first holder of each remaining segment sends its items to a resolver, which finds
-   those that stand in a smaller document's segments of the same anchors.
+   those that stand in a smaller document's segments of the same anchors. A passage that
+   very many documents hold in different surroundings gives one anchor as many different
+   segments; those are sent window by window instead, spread by the windows' own hashes.
 3. Both answers return to the documents, where the covered items are removed.
 
 Documents get their answers by a part number made of their id, so nothing is broadcast
@@ -31,6 +33,9 @@ from fieldwork.llm.words import scatter
 SLICE_CHARS = 1_500_000
 PART_DOCS = 1000
 """About how many documents are finished together."""
+CROWD = 10_000
+"""Most different segments of one anchor that are resolved together."""
+OPEN, CROWDED = 1, 2
 ANSWER = "part long, keys binary, first binary, open binary"
 
 
@@ -89,7 +94,7 @@ class Answers:
 
     def __init__(self, table: pa.Table):
         read = lambda c, kind: np.frombuffer(b"".join(table.column(c).to_pylist()), kind)
-        keys, first, still = read("keys", np.uint64), read("first", np.int64), read("open", bool)
+        keys, first, still = read("keys", np.uint64), read("first", np.int64), read("open", np.uint8)
         order = np.lexsort((first, keys))
         new = np.ones(len(keys), bool)
         new[1:] = keys[order][1:] != keys[order][:-1]
@@ -97,18 +102,30 @@ class Answers:
         self.keys, self.first, self.open = keys[order], first[order], still[order]
 
     def find(self, keys: np.ndarray, docs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """For each key of a document: does a smaller one hold it, and is it open for this one."""
+        """For each key of a document: does a smaller one hold it, and is it open (or crowded) for this one."""
         if not len(self.keys):
-            return np.zeros(len(keys), bool), np.zeros(len(keys), bool)
+            return np.zeros(len(keys), bool), np.zeros(len(keys), np.uint8)
         at = np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)
         known = self.keys[at] == keys
-        return known & (docs > self.first[at]), known & self.open[at] & (docs == self.first[at])
+        return known & (docs > self.first[at]), self.open[at] * (known & (docs == self.first[at]))
 
 
 def part_of(docs: np.ndarray, parts: int) -> np.ndarray:
     return (docs ^ (docs >> 7)) % parts
 
 
+def two_holders(keys: np.ndarray, docs: np.ndarray) -> np.ndarray:
+    """Where each key stands with its smallest document and with the next one: enough to tell who holds it later."""
+    order = np.lexsort((docs, keys))
+    new = np.ones(len(order), bool)
+    new[1:] = keys[order][1:] != keys[order][:-1]
+    other = new.copy()
+    other[1:] |= docs[order][1:] != docs[order][:-1]
+    order, new = order[other], new[other]
+    new[1:] |= new[:-1].copy()
+    return order[new]
+
+
 def pack(group: np.ndarray, columns: list[np.ndarray]) -> list[pa.Array]:
     """One row per group: its number, and each column's values as bytes."""
     order = np.argsort(group, kind="stable")
@@ -150,7 +167,7 @@ def answers(keys: np.ndarray, first: np.ndarray, still: np.ndarray, docs: np.nda
     return pa.Table.from_arrays(pack(part[order], [keys[order], first[order], still[order]]), ["part", "keys", "first", "open"])
 
 
-def meet(table: pa.Table, parts: int) -> pa.Table:
+def meet(table: pa.Table, parts: int, crowd: int) -> pa.Table:
     """Settle the segments of some anchors."""
     read = lambda c, kind: np.frombuffer(b"".join(table.column(c).to_pylist()), kind)
     anchor, content, doc = read("anchors", np.uint32), read("contents", np.uint64), read("docs", np.int64)
@@ -161,9 +178,9 @@ def meet(table: pa.Table, parts: int) -> pa.Table:
     group = np.cumsum(new) - 1
     first = doc[new][group]
     contents = np.bincount((np.cumsum(other) - 1)[new])
-    mixed = (contents > 1)[np.cumsum(other) - 1]
-    keep = mixed | (doc > first)
-    return answers(content[keep], first[keep], mixed[keep], doc[keep], parts)
+    still = np.where(contents > crowd, CROWDED, np.where(contents > 1, OPEN, 0)).astype(np.uint8)[np.cumsum(other) - 1]
+    keep = (still > 0) | (doc > first)
+    return answers(content[keep], first[keep], still[keep], doc[keep], parts)
 
 
 Items = Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]
@@ -172,13 +189,15 @@ Finish = Callable[[pa.Array, np.ndarray, np.ndarray], list[pa.Array]]
 
 
 def strip_repeats(
-    docs: DataFrame, items: Items, window: int, gram: int, data: Data, resolve: Callable[[pa.Table, int], pa.Table], finish: Finish, schema: str
+    docs: DataFrame, items: Items, window: int, gram: int, data: Data, resolve: Callable[[pa.Table, int], pa.Table], finish: Finish, schema: str,
+    crowd: int = CROWD,
 ) -> DataFrame:
     """Remove the items of every window that also starts in a document with a smaller id.
 
     ``items`` gives the items' hashes of a column of texts, and ``data`` what is sent of
     each item, given the texts and hashes. ``resolve`` answers a bucket of open segments. ``finish`` gets texts, a removal flag per item and the texts' bounds, and
     returns the columns of ``schema`` that follow ``doc_id``. Rows with a null id come last.
+    ``crowd`` bounds what is resolved together; it does not change results.
     """
     spark = docs.sparkSession
     parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")), docs.count() // PART_DOCS)
@@ -208,9 +227,11 @@ def strip_repeats(
                 doc = piece.column(0).to_numpy()
                 _, still = answer.find(own.content, doc[own.owner[own.first]])
                 if still.any():
-                    size = np.diff(own.first, append=len(own.start))[still] + window - 1
-                    bucket = (own.anchor[still] % np.uint64(parts)).astype(np.int64)
-                    first = own.first[still]
+                    whole, single = still == OPEN, np.flatnonzero(own.spread(still == CROWDED))
+                    single = single[two_holders(own.name[single], doc[own.owner[single]])]
+                    first = np.concatenate([own.first[whole], single])
+                    size = np.concatenate([np.diff(own.first, append=len(own.start))[whole] + window - 1, np.full(len(single), window)])
+                    bucket = (np.concatenate([own.anchor[whole], scatter(own.name[single])]) % np.uint64(parts)).astype(np.int64)
                     sent = pack_runs(bucket, own.start[first], size, data(piece.column(1), hashes), doc[own.owner[first]])
                     found.append(pa.Table.from_arrays(sent, ["bucket", "keys", "docs"]))
         return pa.concat_tables(found) if found else pa.table({"bucket": pa.array([], pa.int64()), "keys": pa.array([], pa.binary()), "docs": pa.array([], pa.binary())})
@@ -223,7 +244,7 @@ def strip_repeats(
                 own = Segments.of(hashes, bounds, window, gram)
                 doc = piece.column(0).to_numpy()
                 whole, still = answer.find(own.content, doc[own.owner[own.first]])
-                covered, check = own.spread(whole), own.spread(still)
+                covered, check = own.spread(whole), own.spread(still > 0)
                 covered[check] |= answer.find(own.name[check], doc[own.owner[check]])[0]
                 edge = np.zeros(len(hashes) + 1, np.int32)
                 edge[own.start[covered]] += 1
@@ -232,7 +253,7 @@ def strip_repeats(
         return pa.concat_tables(found) if found else pa.table({n: [] for n in names}).cast(empty)
 
     offered = plain.select("doc_id", "text").mapInArrow(offer, "bucket long, anchors binary, contents binary, docs binary")
-    settled = stored(offered.groupBy("bucket").applyInArrow(lambda t: meet(t, parts), ANSWER), "repeats")
+    settled = stored(offered.groupBy("bucket").applyInArrow(lambda t: meet(t, parts, crowd), ANSWER), "repeats")
     grouped = plain.groupBy("part")
     dropped = lambda f: lambda texts, known: f(texts.select(["doc_id", "text"]), known)
     opened = grouped.cogroup(settled.groupBy("part")).applyInArrow(dropped(inquire), "bucket long, keys binary, docs binary")

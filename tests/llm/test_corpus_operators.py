@@ -15,6 +15,8 @@ from tokenizers import Tokenizer
 from fieldwork.llm import (
     exact_copies, mixing, near_copies, neighbours, packing, quality, repeated_bytes, repeated_words, toxicity, url_rules,
 )
+from fieldwork.llm.repeats import strip_repeats
+from fieldwork.llm.words import text_bytes
 
 RUN = " ".join(f"w{k}" for k in range(40))
 # made-up documents: null, empty, blank, repeated rows, copies, shared passages, a long text, a null id
@@ -79,6 +81,32 @@ def test_repeated_text(spark, docs):
     assert repeated_words.strip_repeated_words(docs).count() == len(ROWS)
 
 
+WORDS = (repeated_words.word_items, 13, 5, lambda texts, hashes: hashes, repeated_words.match_passages, repeated_words.finish_words, "n long, gone long, kept string")
+BYTES = (
+    repeated_bytes.byte_items, 50, 20, lambda texts, hashes: text_bytes(texts)[0], lambda table, parts: repeated_bytes.sort_names(table, parts, 50),
+    repeated_bytes.finish_bytes, "n long, gone long, spans long, kept string",
+)
+
+
+@pytest.mark.parametrize("job, split", [(WORDS, bytes.split), (BYTES, bytes)], ids=["words", "bytes"])
+def test_passage_in_many_surroundings_spreads(spark, tmp_path, job, split):
+    """No task resolves the surroundings of most documents that share one passage."""
+    rng = np.random.default_rng(8)
+    other = lambda: " ".join(f"v{x}" for x in rng.integers(0, 10**6, 14))
+    rows = [(k, f"{other()} {RUN[:70]} {other()}") for k in range(1500)]  # made-up documents around one notice
+    items, window, gram, data, resolve, finish, schema = job
+
+    def weighed(table, parts):
+        (tmp_path / str(table.column("bucket")[0])).write_text(str(sum(map(len, table.column("keys").to_pylist()))))
+        return resolve(table, parts)
+
+    table = spark.createDataFrame(rows, "doc_id long, text string").repartition(4)
+    found = strip_repeats(table, items, window, gram, data, weighed, finish, schema, crowd=50).collect()
+    assert {r.doc_id: (r.n, r.gone) for r in found} == {d: (len(x), len(g)) for d, x, g in repeats(rows, window, split)}
+    sizes = [int(x.read_text()) for x in tmp_path.iterdir()]
+    assert len(sizes) == 8 and max(sizes) < 1.5 * np.mean(sizes), sizes
+
+
 def test_near_copies(spark):
     rng = np.random.default_rng(5)
     base = [f"w{k}" for k in rng.integers(0, 500, 150)]
