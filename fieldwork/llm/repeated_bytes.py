@@ -26,18 +26,19 @@ def byte_items(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return BYTE[data], bounds
 
 
-def sort_names(table: pa.Table, parts: int, length: int) -> pa.Table:
+def sort_names(table: pa.Table, length: int) -> pa.Table:
     """Name all positions by doubling and rank them by name and document; all but the first document's are repeats."""
-    data, doc, size = read_runs(table, np.uint8)
+    data, doc, size, part = read_runs(table, np.uint8)
     count = size - length + 1
     start = np.arange(count.sum()) + np.repeat(np.cumsum(size) - size - np.cumsum(count) + count, count)
     name, doc = doubled(BYTE[data], length, combine)[start], np.repeat(doc, count)
+    part = np.repeat(part, count)
     order = np.lexsort((doc, name))
-    name, doc = name[order], doc[order]
+    name, doc, part = name[order], doc[order], part[order]
     new = np.concatenate([[True], name[1:] != name[:-1]])
     first = doc[new][np.cumsum(new) - 1]
     later = doc > first
-    return answers(name[later], first[later], np.zeros(later.sum(), np.uint8), doc[later], parts)
+    return answers(name[later], first[later], np.zeros(later.sum(), np.uint8), part[later])
 
 
 def finish_bytes(texts: pa.Array, removed: np.ndarray, bounds: np.ndarray) -> list[pa.Array]:
@@ -60,7 +61,7 @@ def strip_repeated_bytes(docs: DataFrame, length: int = 50) -> DataFrame:
     """
     schema = "n_bytes long, n_removed long, n_spans long, kept_sha256 string"
     raw = lambda texts, hashes: text_bytes(texts)[0]
-    resolve = lambda table, parts: sort_names(table, parts, length)
+    resolve = lambda table: sort_names(table, length)
     return strip_repeats(docs, byte_items, length, min(GRAM, length), raw, resolve, finish_bytes, schema)
 
 

@@ -80,27 +80,28 @@ def word_items(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return word_hashes(texts, fold=False)
 
 
-def match_passages(table: pa.Table, parts: int) -> pa.Table:
+def match_passages(table: pa.Table) -> pa.Table:
     """The windows of a shard's passages that smaller documents hold."""
-    words, docs, size = read_runs(table, np.uint64)
+    words, docs, size, parts = read_runs(table, np.uint64)
     ends = np.cumsum(size)
-    passages = zip(docs.tolist(), (ends - size).tolist(), ends.tolist())
-    automaton, keys, holders = SuffixAutomaton(), [np.empty(0, np.uint64)], [np.empty(0, np.int64)]
+    passages = zip(docs.tolist(), (ends - size).tolist(), ends.tolist(), parts.tolist())
+    automaton, keys, holders, askers = SuffixAutomaton(), [np.empty(0, np.uint64)], [np.empty(0, np.int64)], [np.empty(0, np.int64)]
     for doc, group in groupby(sorted(passages), key=lambda p: p[0]):
-        own = [words[a:b] for _, a, b in group]
-        for passage in own:
+        own = [(words[a:b], part) for _, a, b, part in group]
+        for passage, part in own:
             long = np.array(automaton.matches(passage.tolist())[WINDOW - 1 :]) >= WINDOW
             keys.append(doubled(passage, WINDOW, combine)[long])
             holders.append(np.full(long.sum(), doc))
-        for passage in own:
+            askers.append(np.full(long.sum(), part))
+        for passage, _ in own:
             automaton.add(passage.tolist())
-    keys, holders = np.concatenate(keys), np.concatenate(holders)
+    keys, holders, askers = np.concatenate(keys), np.concatenate(holders), np.concatenate(askers)
     order = np.lexsort((holders, keys))
-    keys, holders = keys[order], holders[order]
+    keys, holders, askers = keys[order], holders[order], askers[order]
     new = np.ones(len(keys), bool)
     new[1:] = keys[1:] != keys[:-1]
     first = holders[new][np.cumsum(new) - 1] if len(keys) else holders
-    return answers(keys, first - 1, np.zeros(len(keys), np.uint8), holders, parts)
+    return answers(keys, first - 1, np.zeros(len(keys), np.uint8), askers)
 
 
 def finish_words(texts: pa.Array, removed: np.ndarray, bounds: np.ndarray) -> list[pa.Array]:

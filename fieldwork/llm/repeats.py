@@ -13,8 +13,9 @@ only segment hashes travel:
    segments; those are sent window by window instead, spread by the windows' own hashes.
 3. Both answers return to the documents, where the covered items are removed.
 
-Documents get their answers by a part number made of their id, so nothing is broadcast
-or collected, whatever the corpus holds.
+Documents get their answers by a part number made of their id and a salt from their text,
+so nothing is broadcast or collected, whatever the corpus holds, and rows without an id or
+with the same one do not all meet in one part.
 """
 
 from __future__ import annotations
@@ -36,6 +37,7 @@ PART_DOCS = 1000
 CROWD = 10_000
 """Most different segments of one anchor that are resolved together."""
 OPEN, CROWDED = 1, 2
+SALTS = 256
 ANSWER = "part long, keys binary, first binary, open binary"
 
 
@@ -110,8 +112,8 @@ class Answers:
         return known & (docs > self.first[at]), self.open[at] * (known & (docs == self.first[at]))
 
 
-def part_of(docs: np.ndarray, parts: int) -> np.ndarray:
-    return (docs ^ (docs >> 7)) % parts
+def part_of(docs: np.ndarray, salts: np.ndarray, parts: int) -> np.ndarray:
+    return ((docs ^ (docs >> 7)) % parts + salts) % parts
 
 
 def two_holders(keys: np.ndarray, docs: np.ndarray) -> np.ndarray:
@@ -136,14 +138,14 @@ def pack(group: np.ndarray, columns: list[np.ndarray]) -> list[pa.Array]:
     return [pa.array(group[edges[:-1]].astype(np.int64)), *packed]
 
 
-def pack_runs(group: np.ndarray, begin: np.ndarray, size: np.ndarray, data: np.ndarray, docs: np.ndarray) -> list[pa.Array]:
-    """One row per group: its number, its runs of ``data`` in a row, and each run's document and size."""
+def pack_runs(group: np.ndarray, begin: np.ndarray, size: np.ndarray, data: np.ndarray, docs: np.ndarray, part: int) -> list[pa.Array]:
+    """One row per group: its number, its runs of ``data`` in a row, and each run's document, size and ``part``."""
     order = np.argsort(group, kind="stable")
     group, begin, size, docs = (x[order] for x in (group, begin, size, docs))
     ends = np.cumsum(size)
     runs = data[np.repeat(begin - ends + size, size) + np.arange(ends[-1])]
     edges = np.append(np.flatnonzero(np.diff(group, prepend=-1)), len(group))
-    cuts, heads = np.append(0, ends)[edges], np.stack([docs, size], axis=1)
+    cuts, heads = np.append(0, ends)[edges], np.stack([docs, size | part << 32], axis=1)
     return [
         pa.array(group[edges[:-1]].astype(np.int64)),
         pa.array([runs[a:b].tobytes() for a, b in zip(cuts, cuts[1:])], pa.binary()),
@@ -151,15 +153,14 @@ def pack_runs(group: np.ndarray, begin: np.ndarray, size: np.ndarray, data: np.n
     ]
 
 
-def read_runs(table: pa.Table, kind: type) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The data, documents and sizes that :func:`pack_runs` packed."""
+def read_runs(table: pa.Table, kind: type) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The data, documents, sizes and parts that :func:`pack_runs` packed."""
     heads = np.frombuffer(b"".join(table.column("docs").to_pylist()), np.int64).reshape(-1, 2)
-    return np.frombuffer(b"".join(table.column("keys").to_pylist()), kind), heads[:, 0], heads[:, 1]
+    return np.frombuffer(b"".join(table.column("keys").to_pylist()), kind), heads[:, 0], heads[:, 1] & 0xFFFFFFFF, heads[:, 1] >> 32
 
 
-def answers(keys: np.ndarray, first: np.ndarray, still: np.ndarray, docs: np.ndarray, parts: int) -> pa.Table:
-    """Address each answer to the part of the document that asked; a part gets each key once."""
-    part = part_of(docs, parts)
+def answers(keys: np.ndarray, first: np.ndarray, still: np.ndarray, part: np.ndarray) -> pa.Table:
+    """Address each answer to the part that asked, which gets each key once."""
     order = np.lexsort((keys, part))
     new = np.ones(len(order), bool)
     new[1:] = (keys[order][1:] != keys[order][:-1]) | (part[order][1:] != part[order][:-1])
@@ -170,9 +171,9 @@ def answers(keys: np.ndarray, first: np.ndarray, still: np.ndarray, docs: np.nda
 def meet(table: pa.Table, parts: int, crowd: int) -> pa.Table:
     """Settle the segments of some anchors."""
     read = lambda c, kind: np.frombuffer(b"".join(table.column(c).to_pylist()), kind)
-    anchor, content, doc = read("anchors", np.uint32), read("contents", np.uint64), read("docs", np.int64)
+    anchor, content, doc, salt = read("anchors", np.uint32), read("contents", np.uint64), read("docs", np.int64), read("salts", np.uint8)
     order = np.lexsort((doc, content, anchor))
-    anchor, content, doc = anchor[order], content[order], doc[order]
+    anchor, content, doc, salt = anchor[order], content[order], doc[order], salt[order]
     other = np.concatenate([[True], anchor[1:] != anchor[:-1]])
     new = other | np.concatenate([[True], content[1:] != content[:-1]])
     group = np.cumsum(new) - 1
@@ -180,7 +181,7 @@ def meet(table: pa.Table, parts: int, crowd: int) -> pa.Table:
     contents = np.bincount((np.cumsum(other) - 1)[new])
     still = np.where(contents > crowd, CROWDED, np.where(contents > 1, OPEN, 0)).astype(np.uint8)[np.cumsum(other) - 1]
     keep = (still > 0) | (doc > first)
-    return answers(content[keep], first[keep], still[keep], doc[keep], parts)
+    return answers(content[keep], first[keep], still[keep], part_of(doc[keep], salt[keep], parts))
 
 
 Items = Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]
@@ -189,7 +190,7 @@ Finish = Callable[[pa.Array, np.ndarray, np.ndarray], list[pa.Array]]
 
 
 def strip_repeats(
-    docs: DataFrame, items: Items, window: int, gram: int, data: Data, resolve: Callable[[pa.Table, int], pa.Table], finish: Finish, schema: str,
+    docs: DataFrame, items: Items, window: int, gram: int, data: Data, resolve: Callable[[pa.Table], pa.Table], finish: Finish, schema: str,
     crowd: int = CROWD,
 ) -> DataFrame:
     """Remove the items of every window that also starts in a document with a smaller id.
@@ -203,23 +204,26 @@ def strip_repeats(
     parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")), docs.count() // PART_DOCS)
     last = np.iinfo(np.int64).max
     known = F.coalesce(F.col("doc_id").cast("long"), F.lit(last))
-    part = F.pmod(known.bitwiseXOR(F.shiftright(known, 7)), F.lit(parts))
-    plain = docs.select(known.alias("doc_id"), F.col("text").cast("string").alias("text"), part.alias("part"))
+    salt = F.pmod(F.xxhash64(F.col("text").cast("string")), F.lit(SALTS))
+    part = F.pmod(F.pmod(known.bitwiseXOR(F.shiftright(known, 7)), F.lit(parts)) + salt, F.lit(parts))
+    plain = docs.select(known.alias("doc_id"), F.col("text").cast("string").alias("text"), salt.alias("salt"), part.alias("part"))
 
     def offer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = []
             for piece in slices(batch, 1, SLICE_CHARS):
                 own = Segments.of(*items(piece.column(1)), window, gram)
-                found.append((own.anchor, own.content, piece.column(0).to_numpy()[own.owner[own.first]]))
-            anchor, content, doc = (np.concatenate(x) for x in zip(*found))
+                owner = own.owner[own.first]
+                found.append((own.anchor, own.content, piece.column(0).to_numpy()[owner], piece.column(2).to_numpy().astype(np.uint8)[owner]))
+            anchor, content, doc, salt = (np.concatenate(x) for x in zip(*found))
             if len(anchor):
                 bucket = (anchor % np.uint64(parts)).astype(np.int64)
-                columns = [(anchor >> np.uint64(32)).astype(np.uint32), content, doc]
-                yield pa.RecordBatch.from_arrays(pack(bucket, columns), ["bucket", "anchors", "contents", "docs"])
+                columns = [(anchor >> np.uint64(32)).astype(np.uint32), content, doc, salt]
+                yield pa.RecordBatch.from_arrays(pack(bucket, columns), ["bucket", "anchors", "contents", "docs", "salts"])
 
     def inquire(texts: pa.Table, known: pa.Table) -> pa.Table:
         found, answer = [], Answers(known)
+        part = texts.column("part")[0].as_py() if len(texts) else 0
         for batch in texts.combine_chunks().to_batches():
             for piece in slices(batch, 1, SLICE_CHARS):
                 hashes, bounds = items(piece.column(1))
@@ -232,7 +236,7 @@ def strip_repeats(
                     first = np.concatenate([own.first[whole], single])
                     size = np.concatenate([np.diff(own.first, append=len(own.start))[whole] + window - 1, np.full(len(single), window)])
                     bucket = (np.concatenate([own.anchor[whole], scatter(own.name[single])]) % np.uint64(parts)).astype(np.int64)
-                    sent = pack_runs(bucket, own.start[first], size, data(piece.column(1), hashes), doc[own.owner[first]])
+                    sent = pack_runs(bucket, own.start[first], size, data(piece.column(1), hashes), doc[own.owner[first]], part)
                     found.append(pa.Table.from_arrays(sent, ["bucket", "keys", "docs"]))
         return pa.concat_tables(found) if found else pa.table({"bucket": pa.array([], pa.int64()), "keys": pa.array([], pa.binary()), "docs": pa.array([], pa.binary())})
 
@@ -252,15 +256,14 @@ def strip_repeats(
                 found.append(pa.Table.from_arrays([piece.column(0), *finish(piece.column(1), np.cumsum(edge[:-1]) > 0, bounds)], names))
         return pa.concat_tables(found) if found else pa.table({n: [] for n in names}).cast(empty)
 
-    offered = plain.select("doc_id", "text").mapInArrow(offer, "bucket long, anchors binary, contents binary, docs binary")
+    offered = plain.select("doc_id", "text", "salt").mapInArrow(offer, "bucket long, anchors binary, contents binary, docs binary, salts binary")
     settled = stored(offered.groupBy("bucket").applyInArrow(lambda t: meet(t, parts, crowd), ANSWER), "repeats")
-    grouped = plain.groupBy("part")
-    dropped = lambda f: lambda texts, known: f(texts.select(["doc_id", "text"]), known)
-    opened = grouped.cogroup(settled.groupBy("part")).applyInArrow(dropped(inquire), "bucket long, keys binary, docs binary")
-    resolved = opened.groupBy("bucket").applyInArrow(lambda t: resolve(t, parts), ANSWER)  # not stored: both uses of the texts then share one shuffle
+    grouped = plain.drop("salt").groupBy("part")
+    opened = grouped.cogroup(settled.groupBy("part")).applyInArrow(inquire, "bucket long, keys binary, docs binary")
+    resolved = opened.groupBy("bucket").applyInArrow(resolve, ANSWER)  # not stored: both uses of the texts then share one shuffle
     columns = spark.createDataFrame([], f"doc_id long, {schema}").schema
     names = columns.names
     kinds = {"long": pa.int64(), "string": pa.string()}
     empty = pa.schema([(f.name, kinds["long" if f.dataType.simpleString() == "bigint" else "string"]) for f in columns])
-    done = grouped.cogroup(settled.unionByName(resolved).groupBy("part")).applyInArrow(dropped(remove), columns)
+    done = grouped.cogroup(settled.unionByName(resolved).groupBy("part")).applyInArrow(remove, columns)
     return done.withColumn("doc_id", F.when(F.col("doc_id") != last, F.col("doc_id")))

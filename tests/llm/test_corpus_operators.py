@@ -83,7 +83,7 @@ def test_repeated_text(spark, docs):
 
 WORDS = (repeated_words.word_items, 13, 5, lambda texts, hashes: hashes, repeated_words.match_passages, repeated_words.finish_words, "n long, gone long, kept string")
 BYTES = (
-    repeated_bytes.byte_items, 50, 20, lambda texts, hashes: text_bytes(texts)[0], lambda table, parts: repeated_bytes.sort_names(table, parts, 50),
+    repeated_bytes.byte_items, 50, 20, lambda texts, hashes: text_bytes(texts)[0], lambda table: repeated_bytes.sort_names(table, 50),
     repeated_bytes.finish_bytes, "n long, gone long, spans long, kept string",
 )
 
@@ -96,9 +96,9 @@ def test_passage_in_many_surroundings_spreads(spark, tmp_path, job, split):
     rows = [(k, f"{other()} {RUN[:70]} {other()}") for k in range(1500)]  # made-up documents around one notice
     items, window, gram, data, resolve, finish, schema = job
 
-    def weighed(table, parts):
+    def weighed(table):
         (tmp_path / str(table.column("bucket")[0])).write_text(str(sum(map(len, table.column("keys").to_pylist()))))
-        return resolve(table, parts)
+        return resolve(table)
 
     table = spark.createDataFrame(rows, "doc_id long, text string").repartition(4)
     found = strip_repeats(table, items, window, gram, data, weighed, finish, schema, crowd=50).collect()
@@ -107,6 +107,17 @@ def test_passage_in_many_surroundings_spreads(spark, tmp_path, job, split):
     assert len(sizes) == 8 and max(sizes) < 1.5 * np.mean(sizes), sizes
 
 
+@pytest.mark.parametrize("doc_id", [None, 5])
+def test_rows_of_one_id_spread(spark, doc_id):
+    """Rows without an id, or with the same, are not all finished together, and lose what smaller ids hold."""
+    rows = [(1, RUN)] + [(doc_id, f"{k} {RUN if k % 2 else RUN[:20]} {k}") for k in range(1200)]
+    count = lambda texts, removed, bounds: [pa.array([len(texts)] * len(texts)), pa.array([int(removed[a:b].sum()) for a, b in zip(bounds, bounds[1:])])]
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    found = strip_repeats(table, *WORDS[:5], count, "together long, gone long").toPandas()
+    assert found.together.max() < 400
+    assert sorted(found.gone) == [0] * 601 + [40] * 600
+
+
 def test_near_copies(spark):
     rng = np.random.default_rng(5)
     base = [f"w{k}" for k in rng.integers(0, 500, 150)]
