@@ -223,8 +223,8 @@ def near_copies(docs: DataFrame, width: int = 5, least: int = 80, block: int = B
         for batch in batches:
             for part in slices(batch, 1, SLICE_CHARS):
                 keys, bounds = shingle_sets(part.column(1), width)
-                columns = [part.column(0), pa.array(np.diff(bounds)), pa.array(set_digests(keys, bounds))]
-                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "size", "digest"])
+                columns = [part.column(0), pa.array(np.diff(bounds)), pa.array(set_digests(keys, bounds)), part.column(2)]
+                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "size", "digest", "tag"])
 
     def key_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -253,9 +253,7 @@ def near_copies(docs: DataFrame, width: int = 5, least: int = 80, block: int = B
             for part in slices(batch, 0, SLICE_CHARS):
                 keys, bounds = shingle_sets(part.column(0), width)
                 packed = pa.array([keys[a:b].tobytes() for a, b in zip(bounds, bounds[1:])], pa.binary())
-                own = pa.array(set_digests(keys, bounds) == part.column(1).to_numpy())  # an id may have several texts
-                found = pa.RecordBatch.from_arrays([*part.columns[1:], packed], ["node", "chain", "size", "blocks", "members", "tokens"])
-                yield found.filter(own)
+                yield pa.RecordBatch.from_arrays([*part.columns[1:], packed], ["node", "chain", "size", "blocks", "members", "tokens"])
 
     def compare(table: pa.Table) -> pa.Table:
         node, left, right = (table.column(c).to_numpy() for c in ("node", "left", "right"))
@@ -271,15 +269,16 @@ def near_copies(docs: DataFrame, width: int = 5, least: int = 80, block: int = B
     spark = docs.sparkSession
     buckets = max(int(spark.conf.get("spark.sql.shuffle.partitions")), docs.count() // 2000)
     plain = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    rows = stored(plain.mapInArrow(summarise, "doc_id long, size long, digest long"), "near_copies")
+    plain = plain.withColumn("tag", F.xxhash64("doc_id", "text"))  # an id, or none, may have many texts
+    rows = stored(plain.mapInArrow(summarise, "doc_id long, size long, digest long, tag long"), "near_copies")
     keyed = plain.mapInArrow(key_parts, "bucket long, keys binary, nodes binary")
     shared = keyed.groupBy("bucket").applyInArrow(agree, "a long, b long")
     chains = stored(components(shared), "near_copies")
-    sizes = rows.where("size > 0").groupBy("digest").agg(F.min("doc_id").alias("doc_id"), F.first("size").alias("size"))
-    chained = chains.join(sizes, F.col("node") == F.col("digest")).select("node", F.col("root").alias("chain"), "doc_id", "size")
+    sizes = rows.where("size > 0").groupBy("digest").agg(F.min("tag").alias("tag"), F.first("size").alias("size"))
+    chained = chains.join(sizes, F.col("node") == F.col("digest")).select("node", F.col("root").alias("chain"), "tag", "size")
     weight = chained.groupBy(F.col("chain").alias("_chain")).agg(F.ceil(F.sum("size") / block).alias("blocks"), F.count("*").alias("members"))
-    wanted = chained.join(weight, F.col("chain") == F.col("_chain")).select(F.col("doc_id").alias("_id"), "node", "chain", "size", "blocks", "members")
-    texts = plain.join(wanted, F.col("doc_id").eqNullSafe(F.col("_id"))).select("text", "node", "chain", "size", "blocks", "members")
+    wanted = chained.join(weight, F.col("chain") == F.col("_chain")).select(F.col("tag").alias("_tag"), "node", "chain", "size", "blocks", "members")
+    texts = plain.join(wanted, F.col("tag") == F.col("_tag")).dropDuplicates(["tag"]).select("text", "node", "chain", "size", "blocks", "members")
     full = stored(texts.mapInArrow(tokens, "node long, chain long, size long, blocks long, members long, tokens binary"), "near_copies")
     linked = stored(components(compared(full.select("node", "chain", first_spots().alias("spots"), "tokens"))), "near_copies")
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import os
 import re
+import uuid
 
 import duckdb
 import numpy as np
@@ -139,6 +140,20 @@ def test_near_copies(spark):
         assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == {d: (len(sets[d]), group[d]) for d in sets}
 
 
+def test_texts_without_id_are_read_once_each(spark, tmp_path, monkeypatch):
+    plain = near_copies.shingle_sets
+
+    def counted(texts, width):
+        (tmp_path / uuid.uuid4().hex).write_text(str(len(texts)))
+        return plain(texts, width)
+
+    monkeypatch.setattr(near_copies, "shingle_sets", counted)
+    rows = [(None, f"{RUN} v{k}") for k in range(80)] + [(3, RUN)]
+    found = near_copies.near_copies(spark.createDataFrame(rows, "doc_id long, text string"), 3, 90).collect()
+    assert [r.component_id for r in found] == [3] * 81
+    assert 81 < sum(int(x.read_text()) for x in tmp_path.iterdir()) <= 3 * 81
+
+
 def test_small_near_copies_share_a_part():
     rng = np.random.default_rng(6)
     size = np.concatenate([np.repeat(np.arange(4, 40), 200), np.repeat([300, 500, 900, 4000], 50)])
