@@ -227,14 +227,18 @@ def near_copies(docs: DataFrame, width: int = 5, least: int = 80, block: int = B
                 yield pa.RecordBatch.from_arrays(columns, ["doc_id", "size", "digest", "tag"])
 
     def key_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen: set[int] = set()  # a task keys each set once, however many copies it reads
         for batch in batches:
             for part in slices(batch, 1, SLICE_CHARS):
                 keys, bounds = shingle_sets(part.column(1), width)
+                digest, size = set_digests(keys, bounds), np.diff(bounds)
+                new = np.array([not (d in seen or seen.add(d)) for d in digest.tolist()], bool)
+                keys, digest, bounds = keys[np.repeat(new, size)], digest[new], np.append(0, np.cumsum(size[new]))
                 key, owner = part_keys(keys, bounds, least / 100)
                 if len(key):
                     bucket = (key % np.uint64(buckets)).astype(np.int64)
                     # half a key is enough within a bucket: a false agreement only adds a comparison
-                    columns = [(key >> np.uint64(32)).astype(np.uint32), set_digests(keys, bounds)[owner]]
+                    columns = [(key >> np.uint64(32)).astype(np.uint32), digest[owner]]
                     yield pa.RecordBatch.from_arrays(pack(bucket, columns), ["bucket", "keys", "nodes"])
 
     def agree(table: pa.Table) -> pa.Table:

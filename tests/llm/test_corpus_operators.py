@@ -154,6 +154,21 @@ def test_texts_without_id_are_read_once_each(spark, tmp_path, monkeypatch):
     assert 81 < sum(int(x.read_text()) for x in tmp_path.iterdir()) <= 3 * 81
 
 
+def test_copies_are_keyed_once_a_task(spark, tmp_path, monkeypatch):
+    plain = near_copies.part_keys
+
+    def counted(keys, bounds, least):
+        (tmp_path / uuid.uuid4().hex).write_text(str(len(bounds) - 1))
+        return plain(keys, bounds, least)
+
+    monkeypatch.setattr(near_copies, "part_keys", counted)
+    monkeypatch.setattr(near_copies, "SLICE_CHARS", 10_000)
+    table = spark.createDataFrame([(k, RUN) for k in range(1000)] + [(1000, RUN + " v")], "doc_id long, text string").coalesce(2)
+    found = near_copies.near_copies(table, 3, 90).collect()
+    assert [r.component_id for r in found] == [0] * 1001
+    assert 2 <= sum(int(x.read_text()) for x in tmp_path.iterdir()) <= 4
+
+
 def test_small_near_copies_share_a_part():
     rng = np.random.default_rng(6)
     size = np.concatenate([np.repeat(np.arange(4, 40), 200), np.repeat([300, 500, 900, 4000], 50)])
