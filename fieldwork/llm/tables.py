@@ -80,13 +80,12 @@ def training_sample(docs: DataFrame, labels: DataFrame, label: str, most: int) -
     """``text`` and ``label`` (0 or 1) of at most ``most`` labelled documents that are not held out.
 
     The documents are drawn by a hash of their id. Ids with several labels count by
-    their mean. Of texts that begin with the same 60 characters one is used, so that
-    copies do not outweigh the rest.
+    their mean. Of equal texts one is used, so that copies do not outweigh the rest.
     """
     mean = labels.where(~held_out(F.col("doc_id"))).groupBy("doc_id").agg(F.avg(label).alias("_mean"))
     drawn = mean.where("_mean IS NOT NULL").orderBy(F.xxhash64(F.lit(5), "doc_id")).limit(most)
     chosen = drawn.select(F.col("doc_id").alias("_id"), (F.col("_mean") >= 0.5).cast("int").alias("label"))
     found = docs.select("doc_id", "text").join(F.broadcast(chosen), F.col("doc_id") == F.col("_id"))
-    opening = F.coalesce(F.left("text", F.lit(60)), F.lit(""))
+    whole = F.xxhash64(F.coalesce("text", F.lit("")))
     first = F.min(F.struct("doc_id", "text", "label")).alias("first")
-    return found.groupBy(opening).agg(first).select("first.text", "first.label")
+    return found.groupBy(whole).agg(first).select("first.text", "first.label")

@@ -17,6 +17,7 @@ from fieldwork.llm import (
     exact_copies, mixing, near_copies, neighbours, packing, quality, repeated_bytes, repeated_words, toxicity, url_rules,
 )
 from fieldwork.llm.repeats import strip_repeats
+from fieldwork.llm.tables import held_out, training_sample
 from fieldwork.llm.words import text_bytes
 
 RUN = " ".join(f"w{k}" for k in range(40))
@@ -217,6 +218,15 @@ def test_mix_meets_targets(spark, sf_dir):
     assert abs(mix.taken.sum() / (1.5 * mix["size"].sum()) - 1) < 0.01
 
 
+def test_training_keeps_texts_with_one_header(spark):
+    rows = [(k, f"{RUN} {k // 2}") for k in range(100)]  # made-up documents under one header, each twice
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    labels = docs.selectExpr("doc_id", "doc_id % 4 div 2 AS quality")
+    texts = {r.text for r in docs.where(~held_out(docs.doc_id)).collect()}
+    found = training_sample(docs, labels, "quality", 1000).collect()
+    assert len(found) == len(texts) > 40 and {r.text for r in found} == texts
+
+
 def test_classifiers_on_held_out_documents(spark):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
     labels = spark.read.parquet(f"{folder}/labels.parquet").toPandas()
