@@ -1,8 +1,8 @@
-"""Remove byte strings that an earlier document holds too, by distributed prefix doubling.
+"""Remove byte strings that an earlier document holds too, by sorting their names.
 
-Equal strings get equal names. Names of longer strings are made of two shorter ones at
-growing offsets, and after each sorting round those that are unique in the corpus drop
-out, until the names span the threshold. The first round sorts only anchor positions.
+Equal strings get equal names, made within each text by doubling: names of longer strings
+join two shorter ones at growing offsets. Strings whose anchor is unique in the corpus drop
+out first. Those left open are dealt to buckets, and each bucket sorts its names once.
 """
 
 from __future__ import annotations
