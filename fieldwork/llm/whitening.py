@@ -174,9 +174,8 @@ def grid_vectors(vectors: DataFrame, key: str, column: str, grid: int = GRID) ->
     return clean.where(F.size("cells") == (common["size"] if common else 0))
 
 
-def fit_whitening(cells: DataFrame, components: int) -> Whitening:
-    """Fit on each distinct vector of the column ``cells`` once."""
-    points = stored(cells.select("cells").distinct(), "whitening")
+def fit_whitening(points: DataFrame, components: int) -> Whitening:
+    """Fit on the column ``cells`` of distinct vectors, which are read more than once."""
     count = points.count()
     if not count:
         return Whitening(0, np.empty(0), np.empty((0, 0)), np.empty(0), 0.0)
@@ -194,8 +193,8 @@ def fit_whitening(cells: DataFrame, components: int) -> Whitening:
     return Whitening(count, sums, axes, variances, float(np.trace(covariance)))
 
 
-def identity_error(cells: DataFrame, fit: Whitening) -> float:
-    """How far the covariance of the distinct whitened vectors is from the identity, at its worst entry."""
+def identity_error(points: DataFrame, fit: Whitening) -> float:
+    """How far the covariance of the whitened ``points`` is from the identity, at its worst entry."""
     width = len(fit.variances)
     if not width:
         return 0.0
@@ -204,7 +203,7 @@ def identity_error(cells: DataFrame, fit: Whitening) -> float:
         white = fit.apply(x)
         return np.vstack([white.T @ white, white.sum(axis=0)])
 
-    found = totals(cells.select("cells").distinct(), moments).reshape(width + 1, width) / fit.count
+    found = totals(points, moments).reshape(width + 1, width) / fit.count
     return float(np.abs(found[:-1] - np.outer(found[-1], found[-1]) - np.eye(width)).max())
 
 
@@ -224,8 +223,9 @@ def whiten(vectors: DataFrame, key: str = "vec_id", column: str = "embedding", c
     columns are not.
     """
     cells = grid_vectors(vectors, key, column)
-    fit = fit_whitening(cells, components)
-    error, width = identity_error(cells, fit), len(fit.variances)
+    points = stored(cells.select("cells").distinct(), "whitening")
+    fit = fit_whitening(points, components)
+    error, width = identity_error(points, fit), len(fit.variances)
 
     def project(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
