@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 from tokenizers import Tokenizer
 
-from fieldwork.llm.tables import documents, running_sum, slices, stored
+from fieldwork.llm.tables import documents, in_task, running_sum, slices, stored
 
 CAPACITY = 4096
 UNIT = 16
@@ -219,15 +219,15 @@ def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY, unit: int = UNIT) -
     ``start``; it must be stored, as it is read more than once.
     """
     spark = pieces.sparkSession
-    ticketed = pieces.withColumns(
-        {"_units": F.ceil(F.col("length") / unit).cast("long"), "_ticket": F.monotonically_increasing_id()}
-    )
+    unit = min(unit, capacity)
+    units = F.least(F.ceil(F.col("length") / unit), F.lit(capacity // unit))  # the longest fill a sequence alone
+    ticketed = pieces.withColumns({"_units": units.cast("long"), "_ticket": F.monotonically_increasing_id()})
     ticketed = stored(ticketed.withColumn("_ticket", F.xxhash64("_ticket", "doc_id", "start")), "packing")
     histogram = sorted(ticketed.groupBy("_units").count().collect())
     if not histogram:
         return pieces.withColumns({"sequence_id": F.lit(0).cast("long"), "offset": F.lit(0).cast("long")})
     sizes, counts = np.array(histogram, np.int64).T
-    rows, times = plan_patterns(counts, sizes, capacity // unit)
+    rows, times = in_task(spark, lambda: plan_patterns(counts, sizes, capacity // unit))
     first = np.cumsum(times) - times
     places = []
     for k, size in enumerate(sizes.tolist()):

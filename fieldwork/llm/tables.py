@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+import pickle
+from collections.abc import Callable, Iterator
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
@@ -19,6 +21,8 @@ BLANKS = " \t\n\x0b\f\r"
 WORD = r"[^\x20\x09-\x0D]+"
 """One word: a run of characters other than the blanks above."""
 
+Result = TypeVar("Result")
+
 
 def stored(df: DataFrame, job: str) -> DataFrame:
     """Write ``df`` to the shared work folder and read it back.
@@ -36,6 +40,20 @@ def documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     return spark.read.parquet(f"{sf_dir}/documents.parquet")
 
 
+def in_task(spark: SparkSession, work: Callable[[], Result]) -> Result:
+    """What ``work`` returns, computed in a task of its own.
+
+    Meant for dense algebra on small matrices. NumPy's thread pool can block for good in
+    a driver that has started a JVM; Python workers calculate with one thread.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _ in batches:
+            yield pa.RecordBatch.from_pydict({"result": [pickle.dumps(work())]})
+
+    return pickle.loads(spark.range(0, 1, 1, 1).mapInArrow(run, "result binary").first()["result"])
+
+
 def running_sum(df: DataFrame, group: list[str], ticket: str, value: Column, rows: int, out: str) -> DataFrame:
     """Add ``out``: the sum of ``value`` over a group's rows in ``ticket`` order, this row included.
 

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, LongType, StructField, StructType
 
-from fieldwork.llm.tables import stored
+from fieldwork.llm.tables import in_task, stored
 
 GRID = 64
 """Entries are rounded down to this many steps a unit."""
@@ -189,7 +189,7 @@ def fit_whitening(points: DataFrame, components: int) -> Whitening:
 
     covariance = totals(points, products).reshape(len(sums), -1) / count
     covariance = (covariance + covariance.T) / 2
-    variances, axes = leading_components(covariance, components)
+    variances, axes = in_task(points.sparkSession, lambda: leading_components(covariance, components))
     return Whitening(count, sums, axes, variances, float(np.trace(covariance)))
 
 

@@ -6,6 +6,7 @@ import hashlib
 import os
 import re
 import uuid
+import zlib
 
 import duckdb
 import numpy as np
@@ -201,6 +202,22 @@ def test_token_group_matrix_joins_what_pairs_join():
     assert 1 < len(set(found)) < len(sets)
 
 
+@pytest.mark.parametrize("capacity", [7, 100, 1000])
+def test_packing_fits_any_capacity(spark, docs, capacity):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], packing.VOCABULARY)
+    placed = packing.pack_documents(docs, path, capacity).toPandas().sort_values(["sequence_id", "offset"])
+    ends = (placed.offset + placed.length).groupby(placed.sequence_id)
+    assert (ends.shift(1).fillna(0) == placed.offset).all() and ends.max().max() <= capacity
+    tokenizer = Tokenizer.from_file(path)
+    expected = []
+    for doc_id, text, _ in ROWS:
+        ids = np.array([*tokenizer.encode(text or "", add_special_tokens=False).ids, 2], "<u4")
+        starts = range(0, len(ids), capacity)
+        expected += [(doc_id, k, zlib.crc32(ids[k : k + capacity]), len(ids)) for k in starts]
+    found = placed[["doc_id", "start", "ids_crc32", "doc_tokens"]].astype(object)
+    assert sorted(map(repr, expected)) == sorted(repr((None if d != d else int(d), *map(int, rest))) for d, *rest in found.itertuples(index=False))
+
+
 def test_packing_is_a_round_trip(spark, docs):
     path = os.path.join(os.environ["TOKENIZER_DIR"], packing.VOCABULARY)
     texts = [t for _, t, _ in ROWS] + ["don't 'T <|endoftext|>x É é́ ΑΣ. a.. İstanbul, ß"]
