@@ -107,23 +107,6 @@ def impute_mean(df: DataFrame, cols: list[str], key: str) -> tuple[DataFrame, Da
     return filled, report
 
 
-def conform_schema(df: DataFrame, required: dict[str, str], keep: list[str] | None = None, defaults: dict | None = None) -> DataFrame:
-    """Order and cast required columns, filling absent ones that have a default.
-
-    Absent required columns without a default fail, naming each of them.
-    """
-    defaults = defaults or {}
-    have = set(df.columns)
-    absent = [c for c in required if c not in have and c not in defaults]
-    if absent:
-        raise ValueError("missing required columns: " + ", ".join(absent))
-    out = [F.col(c) for c in (keep or []) if c in have]
-    for c, dtype in required.items():
-        src = F.col(c) if c in have else F.lit(defaults[c])
-        out.append(src.cast(dtype).alias(c))
-    return df.select(*out)
-
-
 def drop_empty_columns(df: DataFrame) -> DataFrame:
     """Drop columns with no present value (null, or NaN for floating columns), found in one aggregate."""
     floats = {f.name for f in df.schema.fields if isinstance(f.dataType, (T.DoubleType, T.FloatType))}

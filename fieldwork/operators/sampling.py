@@ -44,6 +44,24 @@ def hash_rank(df: DataFrame, id_col: str, seed: int, strata: list[str] | None =
     return joined.withColumn(RANK, F.col("_offset") + F.row_number().over(inner) - 1).drop("_bucket", "_offset")
 
 
+def shuffle_rows(df: DataFrame, id_col: str, path: str, seed: int = 42) -> DataFrame:
+    """Write ``df`` to ``path`` in hash order and return it with ``position``, 1 to n without gaps.
+
+    The rows are sorted by range, one file per partition, so a row's place is its
+    place in its file plus the rows of the files before. Those file counts are
+    all that is numbered together; no task sees more than its own range.
+    """
+    ordered = df.withColumn(HASH, hash_order(id_col, seed)).repartitionByRange(HASH, id_col).sortWithinPartitions(HASH, id_col)
+    ordered.withColumn("_part", F.spark_partition_id()).drop(HASH).write.parquet(path)
+    written = df.sparkSession.read.parquet(path)
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = written.groupBy("_part").agg(F.count(F.lit(1)).alias("_n")).select(
+        "_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset")
+    )
+    numbered = written.select("*", F.col("_metadata.row_index").alias("_row")).join(F.broadcast(offsets), "_part")
+    return numbered.select((F.col("_offset") + F.col("_row") + 1).alias("position"), *df.columns)
+
+
 def class_counts(df: DataFrame, label: str) -> dict:
     """Row count per label value; the result has one entry per class."""
     return {r[label]: r["n"] for r in df.groupBy(label).agg(F.count(F.lit(1)).alias("n")).collect()}

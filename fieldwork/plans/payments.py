@@ -8,6 +8,8 @@ keep rows whose class is 0 or 1.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -17,6 +19,7 @@ from ..operators import cleaning, profiling, quality, sampling
 from ..session import work_dir
 from ..sources.sinks import write_parquet
 from ..sources.tables import FEATURES, SCHEMAS, V_COLS, read_table
+from ..sources.uploads import conform_batches, read_uploads
 from . import food as food_plan
 
 
@@ -582,15 +585,57 @@ def unpack_scoring_payloads_of(spark: SparkSession, payloads: DataFrame, out_dir
 def load_scoring_upload_from(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """Uploaded CSV and JSON batches in ``folder`` conformed to the scoring schema; a per-file report is written.
 
-    Files with another extension, unreadable files and files missing a
-    required column yield no rows and are reported with the reason.
+    Files with another extension and files missing a required column yield no
+    rows and are reported with the reason; records that cannot be parsed are
+    left out and counted.
     """
-    from ..sources.payloads import read_uploads
-
     out_dir = out_dir or work_dir(spark, "load_scoring_upload")
-    parsed = write_parquet(read_uploads(spark, folder, "txn_id", FEATURES), f"{out_dir}/parsed")
-    report = parsed.groupBy("file_name").agg(
-        F.count_if(F.col("error").isNull()).alias("rows_read"), F.max("error").alias("error")
+    records, files = read_uploads(spark, folder, "txn_id", FEATURES)
+    parsed = write_parquet(records, f"{out_dir}/parsed")
+    counts = parsed.groupBy("file_name").agg(
+        F.count_if(F.col("corrupt").isNull()).alias("rows_read"), F.count_if(F.col("corrupt").isNotNull()).alias("corrupt_records")
     )
+    report = files.join(counts, "file_name", "left").fillna(0, ["rows_read", "corrupt_records"])
+    write_parquet(report, f"{out_dir}/report")
+    return parsed.where(F.col("corrupt").isNull()).select("file_name", "txn_id", *FEATURES)
+
+
+def conform_scoring_batches_of(spark: SparkSession, batches: Mapping[int, DataFrame], defaults: Mapping[str, float] | None = None,
+                               out_dir: str | None = None) -> DataFrame:
+    """Numbered payment batches with differing columns brought to the scoring schema, in single precision.
+
+    A required column that a batch lacks is filled from ``defaults``; without a
+    default the whole batch is rejected. The written report names the missing
+    columns of each rejected batch, so that its sender can add them.
+    """
+    out_dir = out_dir or work_dir(spark, "conform_scoring_batches")
+    rows, report = conform_batches(spark, batches, FEATURES, "txn_id", defaults=defaults)
     write_parquet(report, f"{out_dir}/report")
-    return parsed.where(F.col("error").isNull()).select("file_name", "txn_id", *FEATURES)
+    return rows
+
+
+def prepare_training_matrix(spark: SparkSession, sf_dir: str, fill: float = 0.0, seed: int = 42, out_dir: str | None = None) -> DataFrame:
+    """Complete numeric training rows in a seeded random order, written with a report of the values filled per column.
+
+    One row per labelled ``txn_id``. Null and NaN features become ``fill``. Data
+    with fewer than five rows or one class is refused before anything is written.
+    """
+    features = ["time_s", *FEATURES]
+    known = labelled(spark, sf_dir)
+    quality.require_min_rows(known.select("txn_id", "class"), 5, "class")
+    out_dir = out_dir or work_dir(spark, "prepare_training_matrix")
+    raw = sampling.shuffle_rows(known.select("txn_id", *features, "class"), "txn_id", f"{out_dir}/shuffled", seed)
+    filled = [F.coalesce(nan_to_null(c), F.lit(fill)).alias(c) for c in features]
+    matrix = write_parquet(raw.select("position", "txn_id", *filled, "class"), f"{out_dir}/matrix")
+    counts = raw.agg(*[F.count_if(missing(c)).alias(c) for c in features])
+    pairs = ", ".join(f"'{c}', {c}" for c in features)
+    write_parquet(counts.selectExpr(f"stack({len(features)}, {pairs}) AS (column_name, filled)"), f"{out_dir}/filled")
+    return matrix
+
+
+PREPARE_TRAINING_MATRIX_SQL = f"""
+WITH p AS (SELECT DISTINCT ON (txn_id) * FROM transactions WHERE class IN (0, 1))
+SELECT row_number() OVER (ORDER BY md5('42:' || txn_id::VARCHAR), txn_id) AS position, txn_id,
+  {', '.join(f"CASE WHEN {c} IS NULL OR {sql_isnan(c)} THEN 0 ELSE {c} END AS {c}" for c in ["time_s", *FEATURES])}, class
+FROM p
+"""
