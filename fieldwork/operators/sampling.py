@@ -13,6 +13,7 @@ offset, and rows are ranked only inside their bucket.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from fractions import Fraction
 
 from pyspark.sql import DataFrame, Window
@@ -20,6 +21,8 @@ from pyspark.sql import functions as F
 
 HASH = "_hash"
 RANK = "_rank"
+LISTED = 10_000
+"""Rows among which the last one of a quota is looked up."""
 
 
 def hash_order(id_col: str, seed: int) -> F.Column:
@@ -67,6 +70,43 @@ def class_counts(df: DataFrame, label: str) -> dict:
     return {r[label]: r["n"] for r in df.groupBy(label).agg(F.count(F.lit(1)).alias("n")).collect()}
 
 
+def first_rows(df: DataFrame, id_col: str, label: str, seed: int, quotas: Callable[[dict], dict], prefix: int = 3) -> F.Column:
+    """Whether a row is among the first of its class in hash order, as many as ``quotas`` makes of the class counts.
+
+    Only the last row of each quota is looked up: counts per leading hash digits
+    tell which few rows it is among, however many there are in all. Rows are then
+    compared with it where they stand, without ranking or moving them.
+    """
+    keyed = df.select(F.col(label).alias("label"), F.col(id_col).alias("id"), hash_order(id_col, seed).alias(HASH))
+
+    def starts(rows: DataFrame, digits: int) -> list:
+        return rows.groupBy("label", F.left(HASH, F.lit(digits)).alias("start")).agg(F.count(F.lit(1)).alias("n")).orderBy("start").collect()
+
+    counts, sizes = starts(keyed, prefix), {}
+    for r in counts:
+        sizes[r["label"]] = sizes.get(r["label"], 0) + r["n"]
+    own_hash, first = hash_order(id_col, seed), F.lit(False)
+    for value, left in quotas(sizes).items():
+        if left >= sizes.get(value, 0):
+            first = first | (F.col(label) == value)
+        elif left > 0:
+            found, digits = [r for r in counts if r["label"] == value], prefix
+            while True:
+                for r in found:
+                    if left <= r["n"]:
+                        break
+                    left -= r["n"]
+                rows = keyed.where((F.col("label") == value) & F.col(HASH).startswith(r["start"]))
+                if r["n"] <= LISTED or digits >= 32:
+                    break
+                digits += prefix
+                found = starts(rows, digits)
+            last = rows.orderBy(HASH, "id").offset(left - 1).limit(1).first()
+            before = (own_hash < last[HASH]) | ((own_hash == last[HASH]) & (F.col(id_col) <= last["id"]))
+            first = first | ((F.col(label) == value) & before)
+    return F.coalesce(first, F.lit(False))
+
+
 def largest_remainder(total: int, counts: dict, share: Fraction) -> dict:
     """Split ``ceil(share * n)`` between strata in proportion, by largest remainder.
 
@@ -90,11 +130,9 @@ def stratified_split(df: DataFrame, id_col: str, label: str, seed: int = 42, tes
 
     The test set has ``ceil(test * n)`` rows shared by largest remainder.
     """
-    counts = class_counts(df, label)
-    quota = largest_remainder(sum(counts.values()), counts, Fraction(str(test)))
-    ranked = hash_rank(df, id_col, seed, [label])
-    limit = F.create_map(*[x for k, v in quota.items() for x in (F.lit(k), F.lit(v))])
-    return ranked.withColumn("split", F.when(F.col(RANK) < limit[F.col(label)], "test").otherwise("train")).drop(HASH, RANK)
+    share = Fraction(str(test))
+    first = first_rows(df, id_col, label, seed, lambda counts: largest_remainder(sum(counts.values()), counts, share))
+    return df.withColumn("split", F.when(first, "test").otherwise("train"))
 
 
 def assign_folds(df: DataFrame, id_col: str, label: str, k: int = 3, seed: int = 42) -> DataFrame:
@@ -111,19 +149,14 @@ def assign_folds(df: DataFrame, id_col: str, label: str, k: int = 3, seed: int =
 
 def undersample(df: DataFrame, id_col: str, label: str, seed: int = 42) -> DataFrame:
     """All class-1 rows and as many class-0 rows, the first in hash order."""
-    p = class_counts(df, label).get(1, 0)
-    ranked = hash_rank(df.where(F.col(label) == 0), id_col, seed)
-    negatives = ranked.where(F.col(RANK) < p).drop(HASH, RANK)
-    return df.where(F.col(label) == 1).unionByName(negatives)
+    first = first_rows(df, id_col, label, seed, lambda counts: {0: counts.get(1, 0), 1: counts.get(1, 0)})
+    return df.where(first)
 
 
 def sample_to_size(df: DataFrame, id_col: str, label: str, n: int = 1000, seed: int = 42) -> DataFrame:
     """All class-1 rows topped up with class-0 rows in hash order to ``n`` rows."""
-    p = class_counts(df, label).get(1, 0)
-    room = max(n - p, 0)
-    ranked = hash_rank(df.where(F.col(label) == 0), id_col, seed)
-    negatives = ranked.where(F.col(RANK) < room).drop(HASH, RANK)
-    return df.where(F.col(label) == 1).unionByName(negatives)
+    first = first_rows(df, id_col, label, seed, lambda counts: {0: n - counts.get(1, 0), 1: counts.get(1, 0)})
+    return df.where(first)
 
 
 def balanced_weights(df: DataFrame, label: str) -> DataFrame:

@@ -69,22 +69,27 @@ def lag_split(series: DataFrame, key: str, order: str, value: str, test: float =
     return staged.withColumn("split", split).drop("_rn", "_n", "_pos")
 
 
-def ridge_fit(rows: DataFrame, key: str, x: str, y: str, alpha: str) -> DataFrame:
-    """Closed-form one-feature ridge with a free intercept, per key (and per alpha).
+def line_sums(x: F.Column, y: F.Column) -> F.Column:
+    """What a straight line through points needs to know of them: count, means and central second moments."""
+    return F.struct(
+        F.count(x).alias("n"), F.avg(x).alias("mx"), F.avg(y).alias("my"),
+        F.var_pop(x).alias("vx"), F.var_pop(y).alias("vy"), F.covar_pop(x, y).alias("vxy"),
+    )
+
+
+def ridge_line(sums: F.Column, alpha: F.Column) -> F.Column:
+    """Slope and intercept of the ridge line with a free intercept, from :func:`line_sums`.
 
-    Minimises ``SSE + alpha * slope^2``: ``slope = Sxy / (Sxx + alpha)`` about
-    the means, ``intercept = mean_y - slope * mean_x``. ``alpha`` names the
-    penalty column, so many penalties are fitted in one aggregate.
+    Minimises ``SSE + alpha * slope^2``, so any number of penalties costs no further pass over the points.
     """
-    grp = [key, alpha]
-    mom = rows.groupBy(*grp).agg(
-        F.count(F.lit(1)).alias("_n"), F.avg(x).alias("_mx"), F.avg(y).alias("_my"),
-        F.sum(F.col(x) * F.col(y)).alias("_sxy"), F.sum(F.col(x) * F.col(x)).alias("_sxx"),
-    )
-    sxy = F.col("_sxy") - F.col("_n") * F.col("_mx") * F.col("_my")
-    sxx = F.col("_sxx") - F.col("_n") * F.col("_mx") * F.col("_mx")
-    fitted = mom.withColumn("slope", sxy / (sxx + F.col(alpha))).withColumn("intercept", F.col("_my") - F.col("slope") * F.col("_mx"))
-    return fitted.drop("_sxy", "_sxx", "_mx", "_my")
+    slope = sums["n"] * sums["vxy"] / (sums["n"] * sums["vx"] + alpha)
+    return F.struct(slope.alias("slope"), (sums["my"] - slope * sums["mx"]).alias("intercept"))
+
+
+def line_error(sums: F.Column, line: F.Column) -> F.Column:
+    """Mean squared error of a line on the points behind ``sums``."""
+    slope, off = line["slope"], sums["my"] - line["intercept"] - line["slope"] * sums["mx"]
+    return sums["vy"] - 2 * slope * sums["vxy"] + slope * slope * sums["vx"] + off * off
 
 
 def regression_metrics(pred: DataFrame, keys: list[str], y: str, yhat: str) -> DataFrame:

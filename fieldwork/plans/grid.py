@@ -21,6 +21,7 @@ CELL = ["area", "valid_time", "latitude", "longitude"]
 STEP = ["area", "valid_time"]
 MIN_STEPS, MIN_LAGGED, MIN_TRAIN, MIN_TEST = 20, 10, 5, 1
 R2_GATE = 0.8
+STEP_HOURS = 6
 
 
 def latest_cells(raw: DataFrame) -> DataFrame:
@@ -162,29 +163,27 @@ def _forecast_tables(spark: SparkSession, sf_dir: str) -> tuple[DataFrame, DataF
     n_steps = steps.groupBy("area").agg(F.count(F.lit(1)).alias("n_steps"))
     rows = ts.lag_split(steps.select("area", "valid_time", "t2m_celsius"), "area", "valid_time", "t2m_celsius")
     rows = rows.select("area", F.col("lag1").alias("x"), F.col("t2m_celsius").alias("y"), "split").cache()
-    sizes = rows.groupBy("area").agg(
-        F.count(F.lit(1)).alias("n_lagged"), F.count_if(F.col("split") == "train").alias("n_train"),
-        F.count_if(F.col("split") == "test").alias("n_test"),
+    part = lambda *splits: ts.line_sums(*[F.when(F.col("split").isin(*splits), F.col(c)) for c in ("x", "y")])
+    sums = rows.groupBy("area").agg(
+        F.count(F.lit(1)).alias("n_lagged"), F.count_if(F.col("split") == "test").alias("n_test"),
+        part("train").alias("train"), part("validation").alias("validation"), part("train", "validation").alias("known"),
     )
-    gate = n_steps.join(sizes, "area", "left").select(
-        "area", "n_steps",
-        ((F.col("n_steps") >= MIN_STEPS) & (F.coalesce("n_lagged", F.lit(0)) >= MIN_LAGGED)
-         & (F.coalesce("n_train", F.lit(0)) >= MIN_TRAIN) & (F.coalesce("n_test", F.lit(0)) >= MIN_TEST)).alias("enough"),
+    gate = n_steps.join(sums, "area", "left").withColumn(
+        "enough",
+        (F.col("n_steps") >= MIN_STEPS) & (F.coalesce("n_lagged", F.lit(0)) >= MIN_LAGGED)
+        & (F.coalesce("train.n", F.lit(0)) >= MIN_TRAIN) & (F.coalesce("n_test", F.lit(0)) >= MIN_TEST),
     )
-    alphas = spark.createDataFrame([(float(a),) for a in ts.RIDGE_ALPHAS], "alpha double")
-    ok = rows.join(gate.where("enough").select("area"), "area")
-    train = ok.where(F.col("split") == "train").crossJoin(F.broadcast(alphas))
-    fits = ts.ridge_fit(train, "area", "x", "y", "alpha")
-    val = ok.where(F.col("split") == "validation").join(fits.select("area", "alpha", "slope", "intercept"), "area")
-    err = F.col("y") - (F.col("intercept") + F.col("slope") * F.col("x"))
-    scored = val.groupBy("area", "alpha").agg(F.avg(err * err).alias("val_mse"))
-    best = scored.groupBy("area").agg(F.min(F.struct("val_mse", "alpha")).alias("_b")).select("area", F.col("_b.alpha").alias("best_alpha"))
-    refit_rows = ok.where(F.col("split") != "test").join(best, "area")
-    refit = ts.ridge_fit(refit_rows, "area", "x", "y", "best_alpha").select("area", "best_alpha", "slope", "intercept")
-    test = ok.where(F.col("split") == "test").join(refit, "area")
+    errors = F.transform(
+        F.array(*map(F.lit, ts.RIDGE_ALPHAS)),
+        lambda a: F.struct(ts.line_error(F.col("validation"), ts.ridge_line(F.col("train"), a)).alias("error"), a.alias("alpha")),
+    )
+    tuned = gate.withColumn("best_alpha", F.when(F.col("enough"), F.array_min(errors)["alpha"]))
+    line = ts.ridge_line(F.col("known"), F.col("best_alpha"))
+    fits = tuned.select("area", "n_steps", "enough", "best_alpha", line["slope"].alias("slope"), line["intercept"].alias("intercept"))
+    test = rows.where(F.col("split") == "test").join(fits.where("enough"), "area")
     pred = test.withColumn("yhat", F.col("intercept") + F.col("slope") * F.col("x"))
     metrics = ts.regression_metrics(pred, ["area"], "y", "yhat")
-    model = gate.join(refit, "area", "left").join(metrics, "area", "left")
+    model = fits.join(metrics, "area", "left")
     return model, pred
 
 
@@ -215,6 +214,23 @@ def temperature_forecast(spark: SparkSession, sf_dir: str, out_dir: str | None =
     return written
 
 
+def next_temperature_forecast(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Each area's mean temperature one step after its newest reading, by the area's fitted line; written per area."""
+    out_dir = out_dir or work_dir(spark, "next_temperature_forecast")
+    steps = step_means(spark, sf_dir).where(F.col("t2m").isNotNull())
+    last = steps.groupBy("area").agg(F.max(F.struct("valid_time", "t2m_celsius")).alias("last"))
+    areas = read_table(spark, sf_dir, "grid_readings").select("area").distinct()
+    model = temperature_forecast(spark, sf_dir, f"{out_dir}/model")
+    joined = areas.join(last, "area", "left").join(model, "area", "left")
+    out = joined.select(
+        "area", F.col("last.valid_time").alias("last_time"), F.col("last.t2m_celsius").alias("last_celsius"),
+        (F.col("last.valid_time") + F.expr(f"INTERVAL {STEP_HOURS} HOURS")).alias("forecast_time"),
+        (F.col("intercept") + F.col("slope") * F.col("last.t2m_celsius")).alias("forecast_celsius"),
+        F.coalesce("status", F.lit("too_few_rows")).alias("status"), F.coalesce("passed", F.lit(False)).alias("passed"),
+    )
+    return write_parquet(out, f"{out_dir}/forecasts")
+
+
 def regression_metrics(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Test MSE, MAE and R-squared of each area's refitted ridge; areas without a model are skipped."""
     _, pred = _forecast_tables(spark, sf_dir)
@@ -255,7 +271,16 @@ SELECT g.area, g.n_steps::BIGINT AS n_steps, CASE WHEN enough THEN 'ok' ELSE 'to
 FROM g LEFT JOIN model USING (area) LEFT JOIN met USING (area)
 """
 
+NEXT_TEMPERATURE_FORECAST_SQL = _FORECAST_SQL + f"""
+SELECT a.area, last_time, last_celsius, last_time + INTERVAL {STEP_HOURS} HOURS AS forecast_time,
+  CASE WHEN enough THEN intercept + slope * last_celsius END AS forecast_celsius,
+  CASE WHEN enough THEN 'ok' ELSE 'too_few_rows' END AS status, coalesce(enough AND r2 >= 0.8, false) AS passed
+FROM (SELECT DISTINCT area FROM grid_readings) a
+LEFT JOIN (SELECT area, max(valid_time) AS last_time, arg_max(t2m_celsius, valid_time) AS last_celsius FROM steps GROUP BY area) USING (area)
+LEFT JOIN g USING (area) LEFT JOIN model USING (area) LEFT JOIN met USING (area)
+"""
+
 WITH_SQL = [
     "ingest_grid_readings", "subset_grid", "spatial_mean_series", "series_summary", "temperature_lag_split",
-    "temperature_forecast", "regression_metrics",
+    "temperature_forecast", "regression_metrics", "next_temperature_forecast",
 ]

@@ -57,14 +57,32 @@ def feature_importance(spark: SparkSession, sf_dir: str, top: int | None = None)
     return imp.where(F.col("rank") <= top) if top else imp
 
 
-def select_by_importance(spark: SparkSession, sf_dir: str, threshold: float = IMPORTANCE_THRESHOLD, keep: list[str] | None = None) -> DataFrame:
-    """Features above the importance threshold of a 200-tree forest, plus forced ones; top ten when none pass."""
+def write_selected(spark: SparkSession, sf_dir: str, judged: DataFrame, out_dir: str) -> DataFrame:
+    """Write which features are ``selected`` and all payments with only those columns.
+
+    The table ``payments`` has ``txn_id``, ``class`` and the selected features, one row per ``txn_id``, values as stored.
+    """
+    features = write_parquet(judged, f"{out_dir}/features")
+    chosen = {r["feature"] for r in features.where("selected").collect()}
+    table = payments.payments(spark, sf_dir).select("txn_id", "class", *[c for c in FEATURES if c in chosen])
+    write_parquet(table, f"{out_dir}/payments")
+    return features
+
+
+def select_by_importance(spark: SparkSession, sf_dir: str, threshold: float = IMPORTANCE_THRESHOLD, keep: list[str] | None = None,
+                         out_dir: str | None = None) -> DataFrame:
+    """Features above the importance threshold of a 200-tree forest, plus forced ones; top ten when none pass.
+
+    All payments are written with the selected columns.
+    """
+    out_dir = out_dir or work_dir(spark, "select_by_importance")
     keep = FORCED if keep is None else keep
     train = split_rows(spark, sf_dir).where(F.col("split") == "train")
     imp = md.importances(spark, md.fit_forest(train, FEATURES, n_trees=200), FEATURES).cache()
     any_pass = imp.where(F.col("importance") > threshold).limit(1).count() > 0
     chosen = (F.col("importance") > threshold) if any_pass else (F.col("rank") <= IMPORTANCE_TOP)
-    return imp.select("feature", "importance", (chosen | F.col("feature").isin(keep)).alias("selected"))
+    judged = imp.select("feature", "importance", (chosen | F.col("feature").isin(keep)).alias("selected"))
+    return write_selected(spark, sf_dir, judged, out_dir)
 
 
 def select_by_cumulative_importance(spark: SparkSession, sf_dir: str, share: float = CUMULATIVE_SHARE) -> DataFrame:
@@ -77,8 +95,12 @@ def select_by_cumulative_importance(spark: SparkSession, sf_dir: str, share: flo
                       (before < share * total).alias("kept"))
 
 
-def select_by_correlation(spark: SparkSession, sf_dir: str, threshold: float = CORRELATION_THRESHOLD) -> DataFrame:
-    """Label correlation of each feature on a balanced sample of training rows, selected above the threshold."""
+def select_by_correlation(spark: SparkSession, sf_dir: str, threshold: float = CORRELATION_THRESHOLD, out_dir: str | None = None) -> DataFrame:
+    """Label correlation of each feature on a balanced sample of training rows, selected above the threshold.
+
+    All payments, not only the sample, are written with the selected columns.
+    """
+    out_dir = out_dir or work_dir(spark, "select_by_correlation")
     s = payments.with_splits(spark, sf_dir).where(F.col("split") == "train")
     bal = sampling.undersample(s.select("txn_id", "class"), "txn_id", "class", 42)
     rows = bal.join(s.drop("class"), "txn_id")
@@ -91,7 +113,22 @@ def select_by_correlation(spark: SparkSession, sf_dir: str, threshold: float = C
     parts = ", ".join(f"'{c}', c_{c}, sx_{c}, sy_{c}" for c in FEATURES)
     long = wide.selectExpr(f"stack({len(FEATURES)}, {parts}) as (feature, cv, sx, sy)")
     corr = F.when((F.col("sx") > 0) & (F.col("sy") > 0), F.col("cv") / (F.col("sx") * F.col("sy")))
-    return long.select("feature", corr.alias("corr"), F.coalesce(F.abs(corr) > threshold, F.lit(False)).alias("selected"))
+    judged = long.select("feature", corr.alias("corr"), F.coalesce(F.abs(corr) > threshold, F.lit(False)).alias("selected"))
+    return write_selected(spark, sf_dir, judged, out_dir)
+
+
+SELECT_BY_CORRELATION_SQL = f"""
+WITH s AS ({payments.SPLIT_SQL}),
+t AS (SELECT txn_id, class FROM s WHERE split = 'train'),
+k AS (SELECT count(*) AS k FROM t WHERE class = 1),
+r AS (SELECT txn_id, row_number() OVER (ORDER BY md5('42:' || txn_id::VARCHAR), txn_id) AS rk FROM t WHERE class = 0),
+b AS (SELECT txn_id FROM t WHERE class = 1 UNION ALL SELECT txn_id FROM r, k WHERE rk <= k.k),
+p AS (SELECT DISTINCT ON (txn_id) transactions.* FROM transactions JOIN b USING (txn_id) WHERE class IN (0, 1)),
+l AS (UNPIVOT (SELECT class, {', '.join(f"CASE WHEN {payments.sql_isnan(c)} THEN NULL ELSE {c} END AS {c}" for c in FEATURES)} FROM p)
+      ON {', '.join(FEATURES)} INTO NAME feature VALUE x),
+c AS (SELECT feature, CASE WHEN stddev_samp(x) > 0 THEN corr(x, class) END AS corr FROM l GROUP BY feature)
+SELECT feature, corr, coalesce(abs(corr) > 0.2, false) AS selected FROM c
+"""
 
 
 def pca_projection(spark: SparkSession, sf_dir: str, k: int = 2, out_dir: str | None = None) -> DataFrame:

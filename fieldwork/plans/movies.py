@@ -218,6 +218,23 @@ def apply_list_actions(spark: SparkSession, sf_dir: str, out_dir: str | None = N
     )
 
 
+def user_list_history(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each user's liked films and watchlist with titles, the last added first."""
+    newest = Window.partitionBy("list", "user_id").orderBy(F.desc("added_at"), "movie_id")
+    films = read_table(spark, sf_dir, "movies").select("movie_id", "title")
+    entries = list_snapshots(spark, sf_dir).withColumn("position", F.row_number().over(newest))
+    return entries.join(films, "movie_id", "left").select(
+        "list", "user_id", "position", "movie_id", title_or_default(F.col("title"), F.col("movie_id")).alias("title"), "added_at"
+    )
+
+
+USER_LIST_HISTORY_SQL = f"""
+SELECT list, user_id, row_number() OVER (PARTITION BY list, user_id ORDER BY added_at DESC, movie_id)::INT AS position,
+  movie_id, coalesce(title, 'Movie ' || movie_id) AS title, added_at
+FROM ({_LIST_SNAPSHOTS_SQL}) LEFT JOIN movies USING (movie_id)
+"""
+
+
 def user_activity_stats(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per user: ratings, likes and watchlist counts from the snapshots, and the mean rating (0 if none)."""
     rs = ratings_snapshot(spark, sf_dir)
@@ -418,5 +435,5 @@ SELECT movie_id, title, NULL::VARCHAR AS poster, NULL::VARCHAR AS description, t
 WITH_SQL = [
     "films_missing_metadata", "apply_rating_actions", "apply_list_actions", "user_activity_stats", "activity_feed",
     "movie_rating_stats", "distinct_genres", "search_titles", "browse_by_genre", "user_rating_history", "resolve_titles",
-    "export_titled_ratings", "audience_overlap",
+    "export_titled_ratings", "audience_overlap", "user_list_history",
 ]

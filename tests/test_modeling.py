@@ -33,6 +33,20 @@ def test_cumulative_selection_keeps_crossing_feature(spark, folder):
     assert len(kept) == 1 or kept[-2].cumulative < 0.8 * rows[-1].cumulative
 
 
+@pytest.mark.parametrize("threshold", [0.02, 2.0])
+def test_selected_columns_are_written(spark, folder, tmp_path, threshold):
+    rows = modeling.select_by_importance(spark, folder, threshold, keep=["v3"], out_dir=str(tmp_path)).collect()
+    best = {r.feature for r in sorted(rows, key=lambda r: (-r.importance, r.feature))[:10]}
+    above = {r.feature for r in rows if r.importance > threshold}
+    selected = {r.feature for r in rows if r.selected}
+    assert len(rows) == 29 and selected == (above or best) | {"v3"}
+    table = spark.read.parquet(str(tmp_path / "payments"))
+    source = spark.read.parquet(os.path.join(folder, "transactions.parquet"))
+    assert set(table.columns) == {"txn_id", "class"} | selected
+    assert table.exceptAll(source.select(table.columns).distinct()).count() == 0
+    assert table.count() == source.select("txn_id").distinct().count()
+
+
 def test_training_gate_and_scoring(spark, folder):
     metrics = {r.metric: (r.value, r.passed) for r in modeling.fraud_model_training(spark, folder).collect()}
     assert metrics["roc_auc"][0] >= 0.9 and all(0 <= metrics[m][0] <= 1 for m in ("accuracy", "precision", "recall", "f1", "fpr"))

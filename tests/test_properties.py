@@ -31,6 +31,18 @@ def test_split_and_folds_ignore_partitioning(spark, folder):
         assert max(per.values()) - min(per.values()) <= 1
 
 
+def test_quotas_are_cut_within_crowded_hashes(spark, monkeypatch):
+    """The last row of a quota is found however few rows may be listed."""
+    monkeypatch.setattr(sampling, "LISTED", 2)
+    rows = spark.range(3000).selectExpr("id", "CAST(id % 3 = 0 AS int) AS class").union(spark.sql("SELECT 3000L, CAST(NULL AS int)"))
+    for quota in (0, 1, 700, 1000, 5000):
+        first = sampling.first_rows(rows, "id", "class", 9, lambda counts: {0: quota, 1: quota // 2}, prefix=1)
+        found = {r.id for r in rows.where(first).collect()}
+        ranked = [(r.id, r["class"]) for r in rows.orderBy(sampling.hash_order("id", 9), "id").collect()]
+        expected = [i for i, c in ranked if c == 0][:quota] + [i for i, c in ranked if c == 1][: quota // 2]
+        assert found == set(expected)
+
+
 def test_rating_merge_is_idempotent(spark, folder):
     snap = movies.ratings_snapshot(spark, folder).cache()
     valid = (F.col("action") == "rate") & F.col("rating").between(0.5, 5.0)
