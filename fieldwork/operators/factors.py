@@ -25,6 +25,8 @@ BIAS_SCALE = 0.05
 MAX_BROADCAST_CELLS = 50_000_000
 # Scores (users x items) a task holds at a time.
 MAX_SCORES = 10_000_000
+# Ratings of one user that a task explains recommendations from.
+HEAVY = 20_000
 
 
 def _outer(v: F.Column) -> F.Column:
@@ -172,16 +174,22 @@ def contributions(recs: DataFrame, inverses: DataFrame, history: DataFrame, item
 
     ``recs``: ``user_id, movie_id``; ``inverses``: ``user_id, a_inv``;
     ``history``: ``user_id, past_movie_id, r, v``; ``items``: ``movie_id, v``.
+    A history of more than ``HEAVY`` ratings is dealt to parts, which meet the user's
+    recommendations in different tasks; each part's best are then merged.
     """
+    heavy = history.groupBy("user_id").agg(F.ceil(F.count(F.lit(1)) / HEAVY).cast("int").alias("parts")).where(F.col("parts") > 1)
+    parts = F.coalesce("parts", F.lit(1))
     w = recs.join(inverses, "user_id").join(items.select("movie_id", F.col("v").alias("vi")), "movie_id")
     rows = F.transform(F.sequence(F.lit(0), F.lit(k - 1)), lambda i: F.slice("a_inv", i * k + 1, k))
     wi = w.select(
         "user_id", "movie_id",
         F.transform(rows, lambda row: F.aggregate(F.zip_with(row, F.col("vi"), lambda a, b: a * b), F.lit(0.0), lambda acc, x: acc + x)).alias("wv"),
     )
-    pairs = wi.join(history, "user_id")
+    wanted = wi.join(heavy, "user_id", "left").select("user_id", "movie_id", "wv", F.explode(F.sequence(F.lit(0), parts - 1)).alias("part"))
+    past = history.join(heavy, "user_id", "left").withColumn("part", F.pmod(F.xxhash64("past_movie_id"), parts).cast("int"))
     dot = F.aggregate(F.zip_with("wv", "v", lambda a, b: a * b), F.lit(0.0), lambda acc, x: acc + x)
-    c = pairs.select("user_id", "movie_id", "past_movie_id", (F.col("r") * dot).alias("contribution"))
-    order = Window.partitionBy("user_id", "movie_id").orderBy(F.col("contribution").desc(), F.col("past_movie_id"))
-    return c.withColumn("position", F.row_number().over(order).cast("int")).where(F.col("position") <= top)
-
+    c = wanted.join(past, ["user_id", "part"]).select("user_id", "movie_id", "part", "past_movie_id", (F.col("r") * dot).alias("contribution"))
+    order = [F.col("contribution").desc(), F.col("past_movie_id")]
+    for keys in (["user_id", "movie_id", "part"], ["user_id", "movie_id"]):
+        c = c.withColumn("position", F.row_number().over(Window.partitionBy(*keys).orderBy(*order)).cast("int")).where(F.col("position") <= top)
+    return c.drop("part")

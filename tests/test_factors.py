@@ -57,6 +57,39 @@ def test_blocked_top_n_equals_single_block(spark, small, monkeypatch):
     assert not any((u, m) in seen for u, _, m, _ in one)
 
 
+@pytest.mark.parametrize("heavy", [fx.HEAVY, 2])
+def test_contributions_match_numpy(spark, small, monkeypatch, heavy):
+    """Also with histories dealt to parts of two ratings."""
+    monkeypatch.setattr(fx, "HEAVY", heavy)
+    items, ratings, idf, rdf = small
+    hist = rdf.join(idf, "movie_id")
+    inverses = fx.inverse_systems(fx.user_moments(hist.select("user_id", "r", "v", "b"), 2, weighted=True), 2, fx.LAM, fx.TAU)
+    recs = spark.createDataFrame([(u, m) for u in range(1, 9) for m in (1, 2, 3)], "user_id long, movie_id long")
+    past = hist.select("user_id", F.col("movie_id").alias("past_movie_id"), "r", "v")
+    got = {(r.user_id, r.movie_id, r.position): (r.past_movie_id, r.contribution) for r in fx.contributions(recs, inverses, past, idf, 2).collect()}
+    vec = {i: np.array(v) for i, v, _ in items}
+    assert len(got) == 8 * 3 * 3
+    for u in range(1, 9):
+        own = [(m, r) for uu, m, r in ratings if uu == u]
+        a = fx.LAM * sum(r * np.outer(vec[m], vec[m]) for m, r in own) + fx.TAU * np.eye(2)
+        for i in (1, 2, 3):
+            best = sorted((-r * (np.linalg.inv(a) @ vec[i]) @ vec[m], m) for m, r in own)[:3]
+            for place, (c, m) in enumerate(best, 1):
+                assert got[u, i, place][0] == m and got[u, i, place][1] == pytest.approx(-c)
+
+
+def test_membership_flags(spark):
+    from fieldwork.plans import movies
+
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    listed = {(r.list, r.user_id, r.movie_id) for r in movies.apply_list_actions(spark, folder).collect()}
+    recommended = {(r.user_id, r.movie_id) for r in movies.recommend_for_users(spark, folder).collect()}
+    rows = movies.membership_flags(spark, folder).collect()
+    assert {(r.user_id, r.movie_id) for r in rows} == recommended and len(rows) == len(recommended)
+    assert all(r.liked == (("likes", r.user_id, r.movie_id) in listed) for r in rows)
+    assert all(r.on_watchlist == (("watchlist", r.user_id, r.movie_id) in listed) for r in rows)
+
+
 def test_trained_factors_beat_bias_baseline_on_held_out_ratings(spark):
     from fieldwork.plans import movies
 

@@ -4,11 +4,15 @@ from __future__ import annotations
 
 import os
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from fieldwork.operators import evaluation as ev
+from fieldwork.operators import modeling as md
 from fieldwork.plans import modeling
+from fieldwork.sources.tables import FEATURES
+from fieldwork.streaming import payments
 
 
 @pytest.fixture(scope="module")
@@ -64,3 +68,50 @@ def test_training_gate_and_scoring(spark, folder):
 def test_reload_gives_same_probabilities(spark, folder):
     rows = modeling.save_load_model(spark, folder).collect()
     assert rows and all(r.same for r in rows)
+
+
+def test_projection_matches_numpy(spark, folder):
+    got = modeling.pca_projection(spark, folder).toPandas().sort_values("txn_id")
+    rows = spark.read.parquet(os.path.join(folder, "transactions.parquet")).dropDuplicates(["txn_id"]).toPandas()
+    rows = rows.dropna(subset=FEATURES).sort_values("txn_id")
+    x = rows[FEATURES].to_numpy()
+    z = (x - x.mean(axis=0)) / x.std(axis=0)
+    _, axes = np.linalg.eigh(np.cov(z.T))
+    assert got.txn_id.tolist() == rows.txn_id.tolist()
+    for k in (1, 2):
+        assert np.allclose(np.abs(got[f"pc{k}"]), np.abs(z @ axes[:, -k]), atol=1e-6)
+
+
+def test_searches_pick_the_first_best(spark, folder, monkeypatch):
+    """Two small forests, two folds: scores are those of forests fitted by hand, and the best point is marked."""
+    monkeypatch.setattr(modeling, "GRID", [(3, 2), (5, 4)])
+    for job in (modeling.grid_search_forest, modeling.nested_cv_forest):
+        rows = job(spark, folder).collect()
+        if job is modeling.grid_search_forest:
+            means = {r.point: r.mean_score for r in rows}
+            for point, mean in means.items():
+                own = [r.score for r in rows if r.point == point]
+                assert len(own) == 3 and mean == pytest.approx(sum(own) / 3)
+            assert {r.point for r in rows if r.best} == {min(means, key=lambda k: (-means[k], k))}
+        else:
+            folds = [r for r in rows if r.fold is not None]
+            mean = next(r for r in rows if r.fold is None)
+            assert len(folds) == 3 and mean.f1 == pytest.approx(sum(r.f1 for r in folds) / 3)
+            complete = sum(r.tp + r.fp + r.tn + r.fn for r in folds)
+            table = spark.read.parquet(os.path.join(folder, "transactions.parquet")).where("class IN (0, 1)").dropDuplicates(["txn_id"])
+            assert complete == table.where(md.complete(table, FEATURES)).count()
+
+
+def test_scored_stream_equals_scored_batch(spark, folder):
+    path = modeling.trained_model_path(spark, folder)
+    batch = modeling.fraud_batch_scoring(spark, folder, path).dropDuplicates(["txn_id"])
+    cards = spark.read.parquet(os.path.join(folder, "transactions.parquet")).select("txn_id", "card_id").distinct()
+    flagged = {}
+    for card, prediction in batch.join(cards, "txn_id").select("card_id", "prediction").collect():
+        for key in (card, None):
+            total = flagged.setdefault(key, [0, 0, 0])
+            total[0] += 1
+            total[1] += prediction == 1
+            total[2] += prediction == 0
+    got = payments.stream_model_scoring(spark, folder, path).collect()
+    assert {r.card_id: [r.total, r.flagged, r.normal] for r in got} == flagged
