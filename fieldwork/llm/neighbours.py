@@ -1,8 +1,11 @@
 """Nearest neighbours by inner product with one navigable small-world graph per shard.
 
-Vectors are dealt to shards of a few thousand. Each shard becomes one row: its vectors,
-and for every level of the graph a flat array of neighbour positions. Blocks of queries
-walk the graph of every shard together, and the shards' results are merged.
+Vectors are dealt to shards of some ten thousand. Each shard becomes one row: its
+vectors, and for every level of its graph a flat array of neighbour positions. Nodes are
+linked by searching the graph as it stands, so building takes about as long per node as
+answering a query. Every query is sent to every shard, where it walks the graph and
+scores a small part of the nodes; the shards' results are merged. Shards never move after
+they are built but once, to the task that answers on them.
 """
 
 from __future__ import annotations
@@ -16,116 +19,161 @@ from pyspark.sql import functions as F
 
 from fieldwork.llm.tables import stored
 
-SHARD = 4096
+SHARD = 32_768
 """Vectors in a shard, about."""
-BLOCK = 1024
-"""Queries that walk a graph together, about."""
-DEGREE = 16
+LINKS = 32
+"""Places for a node's links; it chooses 24 itself when it is added."""
+CHOSEN = 24
 LEVEL = 16
 """One node in so many is also on the next level."""
+REACH = 96
+"""Nodes among which a new node chooses its links."""
+ADDED = 2048
+"""Nodes added to a graph at once."""
+TOGETHER = 512
+"""Queries that walk a graph at once."""
 
 
-def link(vectors: np.ndarray, degree: int = DEGREE) -> np.ndarray:
-    """Neighbour positions of every node as rows of ``2 * degree``, filled up with -1.
+def product(points: np.ndarray, near: np.ndarray, queries: np.ndarray) -> np.ndarray:
+    """Inner product of each query with the points in its row of ``near``; -inf where that is -1."""
+    return np.where(near >= 0, np.matmul(points[near], queries[:, :, None])[:, :, 0], -np.inf)
 
-    Vectors are lifted to one length, which makes the largest inner product the nearest
-    point. A node is linked to near nodes that are nearer to it than to any link it has
-    already, so links point in different directions; links also lead back.
-    """
-    n = len(vectors)
-    length = (vectors * vectors).sum(axis=1)
-    lift = np.sqrt(np.maximum(0, length.max() - length))
-    alike = vectors @ vectors.T + lift[:, None] * lift
-    np.fill_diagonal(alike, -np.inf)
-    reach = min(n - 1, 3 * degree)
-    if reach < 1:
-        return np.full((n, 2 * degree), -1, np.int32)
-    near = np.argpartition(-alike, reach - 1, axis=1)[:, :reach]
-    rows = np.arange(n)
-    near = np.take_along_axis(near, np.argsort(-np.take_along_axis(alike, near, 1), axis=1, kind="stable"), 1)
-    chosen, count = np.full((n, degree), -1, np.int64), np.zeros(n, np.int64)
-    for k in range(reach):
-        candidate = near[:, k]
-        rival = np.where(chosen >= 0, alike[candidate[:, None], chosen], -np.inf).max(axis=1)
-        take = (count < degree) & (alike[rows, candidate] > rival)
-        chosen[rows[take], count[take]] = candidate[take]
-        count += take
-    a, b = np.repeat(rows, degree), chosen.ravel()
-    a, b = a[b >= 0], b[b >= 0]
-    pairs = np.unique(np.concatenate([a * n + b, b * n + a]))
-    a, b = pairs // n, pairs % n
-    order = np.lexsort((-alike[a, b], a))
-    a, b = a[order], b[order]
-    place = np.arange(len(a)) - np.searchsorted(a, a)
-    links = np.full((n, 2 * degree), -1, np.int32)
-    keep = place < 2 * degree
-    links[a[keep], place[keep]] = b[keep]
-    return links
-
-
-def build(vectors: np.ndarray) -> list[np.ndarray]:
-    """The links of each level, lowest first. The first n/16 nodes are also on the next level."""
-    levels, n = [], len(vectors)
-    while n:
-        levels.append(link(vectors[:n]))
-        n //= LEVEL
-    return levels
+
+def best_first(near: np.ndarray, value: np.ndarray, most: int) -> tuple[np.ndarray, np.ndarray]:
+    order = np.argsort(-value, axis=1, kind="stable")[:, :most]
+    return np.take_along_axis(near, order, 1), np.take_along_axis(value, order, 1)
 
 
-def walk(vectors: np.ndarray, links: np.ndarray, queries: np.ndarray, entry: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
+def walk(points: np.ndarray, links: np.ndarray, queries: np.ndarray, entry: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
     """The ``width`` best nodes each query meets, best first, and their products.
 
     Every query follows the links of its four best nodes that it has not left yet,
     until all of its best ``width`` have been left.
     """
     count, step = len(queries), 4
-    every = np.arange(count)[:, None]
-    seen = np.zeros((count, len(vectors) + 1), bool)
-    seen[every, entry] = True
-    best = np.full((count, width), -1, np.int64)
-    value = np.full((count, width), -np.inf, np.float32)
-    left = np.ones((count, width), bool)
-    fresh = entry
-    while True:
-        score = np.einsum("qkd,qd->qk", vectors[fresh], queries)
-        score[fresh < 0] = -np.inf
-        best, value = np.hstack([best, fresh]), np.hstack([value, score])
-        left = np.hstack([left, fresh < 0])
-        order = np.argsort(-value, axis=1, kind="stable")[:, :width]
-        best, value, left = (np.take_along_axis(x, order, 1) for x in (best, value, left))
-        if left.all():
-            return best, value
-        turn = np.argsort(left, axis=1, kind="stable")[:, :step]
-        node = np.where(np.take_along_axis(left, turn, 1), -1, np.take_along_axis(best, turn, 1))
-        np.put_along_axis(left, turn, True, 1)
-        fresh = np.where(node[:, :, None] >= 0, links[node], -1).reshape(count, -1).astype(np.int64)
+    seen = np.zeros((count, len(links) + 1), bool)  # the last place stands for -1
+    best, value = np.full((count, width), -1, np.int32), np.full((count, width), -np.inf, np.float32)
+    waiting = np.zeros((count, width), bool)
+    live, fresh = np.arange(count), entry
+    seen[live[:, None], fresh] = True
+    seen[:, -1] = False
+    while len(live):
+        nodes, score = np.hstack([best[live], fresh]), np.hstack([value[live], product(points, fresh, queries[live])])
+        open_now = np.hstack([waiting[live], fresh >= 0])
+        keep = np.argpartition(-score, width - 1, axis=1)[:, :width]
+        nodes, score, open_now = (np.take_along_axis(x, keep, 1) for x in (nodes, score, open_now))
+        turn = np.argpartition(np.where(open_now, -score, np.inf), step - 1, axis=1)[:, :step]
+        leave = np.where(np.take_along_axis(open_now, turn, 1), np.take_along_axis(nodes, turn, 1), -1)
+        np.put_along_axis(open_now, turn, False, 1)
+        best[live], value[live], waiting[live] = nodes, score, open_now
+        going = (leave >= 0).any(axis=1)
+        live, leave = live[going], leave[going]
+        fresh = np.where(leave[:, :, None] >= 0, links[leave], -1).reshape(len(live), step * LINKS)
         fresh.sort(axis=1)
-        again = seen[every, fresh]
+        again = seen[live[:, None], fresh]
         again[:, 1:] |= fresh[:, 1:] == fresh[:, :-1]
         fresh[again] = -1
-        seen[every, fresh] = True
+        seen[live[:, None], fresh] = True
         seen[:, -1] = False
+    return best_first(best, value, width)
+
+
+def search(points: np.ndarray, levels: list[np.ndarray], queries: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """Positions of the ``width`` best nodes found for each query, -1 where there are fewer, and their products."""
+    found = []
+    for k in range(0, len(queries), TOGETHER):
+        own = queries[k : k + TOGETHER]
+        entry = np.tile(np.arange(min(len(levels[-1]), LEVEL), dtype=np.int32), (len(own), 1))
+        for depth in range(len(levels) - 1, -1, -1):
+            entry, value = walk(points, levels[depth], own, entry, width if depth == 0 else LEVEL)
+        found.append((entry, value))
+    return np.vstack([f for f, _ in found]), np.vstack([v for _, v in found])
+
+
+def spread(points: np.ndarray, near: np.ndarray, value: np.ndarray, most: int) -> np.ndarray:
+    """Which of its near nodes, nearest first, each node links to: those nearer to it than to any chosen before."""
+    own = points[near]
+    alike = np.matmul(own, own.transpose(0, 2, 1))
+    chosen, count = np.zeros(near.shape, bool), np.zeros(len(near), np.int64)
+    for k in range(near.shape[1]):
+        rival = np.where(chosen, alike[:, k], -np.inf).max(axis=1)
+        chosen[:, k] = (count < most) & (near[:, k] >= 0) & (value[:, k] > rival)
+        count += chosen[:, k]
+    return chosen
+
+
+def add_nodes(points: np.ndarray, links: np.ndarray, upper: list[np.ndarray], first: int, last: int) -> None:
+    """Link the nodes from ``first`` to ``last`` to those before them and to each other, and those back to them."""
+    new = points[first:last]
+    value = new @ new.T
+    np.fill_diagonal(value, -np.inf)
+    near = np.tile(np.arange(first, last, dtype=np.int32), (len(new), 1))
+    near, value = best_first(near, value, min(len(new) - 1, LINKS))
+    if first:
+        levels = [links[:first], *upper] if upper and first >= len(upper[0]) else [links[:first]]
+        old, old_value = search(points, levels, new, REACH)
+        near, value = np.hstack([near, old]), np.hstack([value, old_value])
+    near, value = best_first(near, value, REACH)
+    edges = []
+    for k in range(0, len(near), TOGETHER):
+        own, own_value = near[k : k + TOGETHER], value[k : k + TOGETHER]
+        row, place = np.nonzero(spread(points, own, own_value, CHOSEN))
+        edges.append((row + first + k, own[row, place], own_value[row, place]))
+    a, b, alike = (np.concatenate(x) for x in zip(*edges))
+    a, b, alike = np.concatenate([a, b]), np.concatenate([b, a]).astype(np.int32), np.concatenate([alike, alike])
+    order = np.lexsort((-alike, a))
+    a, b = a[order], b[order]
+    nodes, start, row = np.unique(a, return_index=True, return_inverse=True)
+    place = np.arange(len(a)) - start[row]
+    keep = place < LINKS
+    more = np.full((len(nodes), LINKS), -1, np.int32)
+    more[row[keep], place[keep]] = b[keep]
+    for k in range(0, len(nodes), TOGETHER):
+        own = nodes[k : k + TOGETHER]
+        near = np.hstack([links[own], more[k : k + TOGETHER]])
+        near.sort(axis=1)
+        near[:, 1:][near[:, 1:] == near[:, :-1]] = -1
+        full = (near >= 0).sum(axis=1) > LINKS
+        links[own[~full]] = np.sort(near[~full], axis=1)[:, -LINKS:]
+        if full.any():
+            own, near = own[full], near[full]
+            near, value = best_first(near, product(points, near, points[own]), LINKS + LINKS // 2)
+            chosen = spread(points, near, value, LINKS)
+            order = np.argsort(~chosen, axis=1, kind="stable")[:, :LINKS]
+            links[own] = np.take_along_axis(np.where(chosen, near, -1), order, 1)
+
+
+def build(points: np.ndarray) -> list[np.ndarray]:
+    """The links of each level, lowest first. The first nodes, one in ``LEVEL``, are also on the next level."""
+    sizes, levels = [len(points)], []
+    while sizes[-1] > LEVEL * LEVEL:
+        sizes.append(sizes[-1] // LEVEL)
+    for n in reversed(sizes):
+        links = np.full((n, LINKS), -1, np.int32)
+        for first in range(0, n, ADDED):
+            add_nodes(points, links, levels, first, min(n, first + ADDED))
+        levels.insert(0, links)
+    return levels
 
 
-def search(vectors: np.ndarray, levels: list[np.ndarray], queries: np.ndarray, width: int) -> np.ndarray:
-    """Positions of the ``width`` best nodes found for each query, -1 where there are fewer."""
-    top = len(levels[-1])
-    entry = np.tile(np.arange(top), (len(queries), 1))
-    for depth in range(len(levels) - 1, -1, -1):
-        n = len(levels[depth])
-        entry, _ = walk(vectors[:n], levels[depth], queries, entry, width if depth == 0 else min(LEVEL, n))
-    return entry
+def lifted(vectors: np.ndarray) -> np.ndarray:
+    """The vectors with one more entry that gives all of them the same length.
 
+    The largest inner product with a query, whose own entry is 0, is then the nearest point.
+    """
+    size = (vectors * vectors).sum(axis=1)
+    return np.hstack([vectors, np.sqrt(size.max() - size)[:, None]]).astype(np.float32)
 
-def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, width: int = 160) -> DataFrame:
+
+def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, width: int = 128) -> DataFrame:
     """The ``k`` rows of ``vectors`` with the largest inner product for every row of ``queries``.
 
     Both have ``vec_id`` and ``embedding``. Returns ``query_id``, ``rank`` from 1,
     ``vec_id`` and ``score``, the product in double precision; ties go to the smaller id
-    and a row is never its own neighbour. Vectors that are null, all zero or hold a null
-    or non-finite component take no part. ``width`` is how many nodes a search keeps;
-    more find more. Equal vectors are indexed once and stand for their ``k + 1``
-    smallest ids, more of which no answer can hold. All vectors must have one length.
+    and a row is never its own neighbour. Vectors that are null, all zero, hold a null or
+    non-finite component or are not as long as most take no part. ``width`` is how many
+    nodes a search keeps in each shard; more find more. Equal vectors are indexed once and
+    stand for their ``k + 1`` smallest ids, more of which no answer can hold.
     """
 
     def clean(df: DataFrame) -> DataFrame:
@@ -135,65 +183,64 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, width: int = 16
             F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>")
         )
 
+    width = max(width, k + 1)
+    sizes = clean(vectors).groupBy(F.size("embedding").alias("size")).count()
+    common = sizes.orderBy(F.desc("count"), F.desc("size")).first()
+    usual = F.size("embedding") == (common["size"] if common else 0)
     place = F.row_number().over(Window.partitionBy("embedding").orderBy("vec_id"))
-    few = clean(vectors).distinct().withColumn("place", place).where(F.col("place") <= k + 1)
+    few = clean(vectors).where(usual).distinct().withColumn("place", place).where(F.col("place") <= k + 1)
     points = stored(few.groupBy("embedding").agg(F.sort_array(F.collect_list("vec_id")).alias("ids")), "neighbours")
-    asked = stored(clean(queries).distinct(), "neighbours")
     shards = max(1, round(points.count() / SHARD))
-    blocks = max(1, round(asked.count() / BLOCK))
 
     def index(table: pa.Table) -> pa.Table:
         ids = table.column("ids").combine_chunks()
-        x = np.array(table.column("embedding").to_pylist())
+        x = table.column("embedding").combine_chunks().flatten().to_numpy().reshape(len(table), -1)
         smallest = ids.values.to_numpy()[ids.offsets.to_numpy()[:-1]]
         order = np.argsort(smallest)[np.random.default_rng(0).permutation(len(x))]
-        x, levels = x[order], build(x[order].astype(np.float32))
+        levels = build(lifted(x[order]))
         return pa.table(
             {
-                "points": pa.array([x.tobytes()], pa.binary()),
+                "shard": table.column("shard")[:1].cast(pa.int32()),
+                "points": pa.array([x[order].tobytes()], pa.binary()),
                 "ids": pa.array([ids.take(pa.array(order)).to_pylist()], pa.list_(pa.list_(pa.int64()))),
                 "links": pa.array([[level.tobytes() for level in levels]], pa.list_(pa.binary())),
             }
         )
 
-    def bundle(table: pa.Table) -> pa.Table:
-        x = np.array(table.column("embedding").to_pylist())
-        return pa.table(
-            {
-                "query_ids": pa.array([table.column("vec_id").to_pylist()], pa.list_(pa.int64())),
-                "queries": pa.array([x.tobytes()], pa.binary()),
-            }
-        )
-
     def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """A shard's row comes first, then all queries, some at a time."""
         for batch in batches:
-            for row in range(batch.num_rows):
-                points, ids, links, query_ids, wanted = (batch.column(c)[row] for c in range(5))
-                ids, query_ids = ids.as_py(), query_ids.as_py()
-                x = np.frombuffer(points.as_py()).reshape(len(ids), -1)
-                q = np.frombuffer(wanted.as_py()).reshape(len(query_ids), -1)
-                levels = [np.frombuffer(level, np.int32).reshape(-1, 2 * DEGREE) for level in links.as_py()]
-                found = search(x.astype(np.float32), levels, q.astype(np.float32), width)[:, : k + 1]
-                score = (x[found] * q[:, None, :]).sum(axis=2)
-                out = [
-                    (query_ids[a], vec_id, score[a, b])
-                    for a, b in zip(*np.nonzero(found >= 0))
-                    for vec_id in ids[found[a, b]]
-                    if vec_id != query_ids[a]
-                ]
+            built = np.flatnonzero(batch.column("points").is_valid())
+            for first, last in zip([0, *built], [*built, batch.num_rows]):
+                part = batch.slice(first, last - first)
+                if part.num_rows and part.column("points")[0].is_valid:
+                    points, ids, links = (part.column(c)[0].as_py() for c in ("points", "ids", "links"))
+                    x = np.frombuffer(points).reshape(len(ids), -1)
+                    graph, levels = lifted(x), [np.frombuffer(level, np.int32).reshape(-1, LINKS) for level in links]
+                    part = part.slice(1)
+                if not part.num_rows:
+                    continue
+                query_ids = part.column("query_id").to_pylist()
+                q = part.column("query").flatten().to_numpy().reshape(len(query_ids), -1)
+                found, _ = search(graph, levels, np.pad(q, ((0, 0), (0, 1))).astype(np.float32), width)
+                out = []
+                for query_id, own, near in zip(query_ids, q, found):
+                    near = near[near >= 0]
+                    score = x[near] @ own
+                    hits = [(-s, i) for n in np.argsort(-score, kind="stable")[: 2 * k] for s in (score[n],) for i in ids[near[n]] if i != query_id]
+                    out += [(query_id, i, -s) for s, i in sorted(hits)[:k]]
                 if out:
                     a, b, c = zip(*out)
-                    yield pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64()), pa.array(c)], names)
+                    yield pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64()), pa.array(c, pa.float64())], names)
 
     names = ["query_id", "vec_id", "score"]
-    shard = F.pmod(F.xxhash64(F.col("ids")[0]), F.lit(shards)).alias("shard")
-    graphs = stored(
-        points.groupBy(shard).applyInArrow(index, "points binary, ids array<array<bigint>>, links array<binary>"), "neighbours"
-    )
-    block = F.pmod(F.xxhash64("vec_id"), F.lit(blocks)).alias("block")
-    bundles = asked.groupBy(block).applyInArrow(bundle, "query_ids array<bigint>, queries binary")
-    pairs = graphs.crossJoin(bundles).repartition(max(shards * blocks, 1))
-    hits = pairs.mapInArrow(answer, "query_id long, vec_id long, score double")
+    shard = F.pmod(F.xxhash64(F.col("ids")[0]), F.lit(shards)).cast("int").alias("shard")
+    schema = "shard int, points binary, ids array<array<bigint>>, links array<binary>"
+    graphs = stored(points.select("*", shard).groupBy("shard").applyInArrow(index, schema), "neighbours")
+    every = F.explode(F.sequence(F.lit(0), F.lit(shards - 1))).alias("shard")
+    asked = clean(queries).where(usual).distinct().select(F.col("vec_id").alias("query_id"), F.col("embedding").alias("query"), every)
+    met = graphs.unionByName(asked, allowMissingColumns=True).repartition(shards, "shard")
+    hits = met.sortWithinPartitions("shard", F.col("query_id").asc_nulls_first()).mapInArrow(answer, "query_id long, vec_id long, score double")
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return hits.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 

@@ -254,19 +254,46 @@ def test_classifiers_on_held_out_documents(spark):
         assert found.score.between(0, 1).all()
 
 
-def test_neighbours_recall(spark):
+@pytest.mark.parametrize("shard", [neighbours.SHARD, 1500])
+def test_neighbours_recall(spark, monkeypatch, shard):
+    monkeypatch.setattr(neighbours, "SHARD", shard)
     rng = np.random.default_rng(1)
     x = rng.normal(size=(6000, 16)).round(3)
     x[50:90] = x[50]
-    rows = [(k, v.tolist()) for k, v in enumerate(x)] + [(7000, None), (7001, [0.0] * 16), (7002, [float("nan")] * 16)]
+    rows = [(k, v.tolist()) for k, v in enumerate(x)] + [(7000, None), (7001, [0.0] * 16), (7002, [float("nan")] * 16), (7100, [9.0] * 15)]
     table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
-    found = neighbours.nearest(table, table.where("vec_id % 100 = 0"), k=10).toPandas()
+    found = neighbours.nearest(table, table.where("vec_id % 100 = 0 OR vec_id = 55"), k=10).toPandas()
     right = 0
     for q, group in found.groupby("query_id"):
         score = x @ x[q]
         score[q] = -np.inf
-        right += len(set(np.argsort(-score, kind="stable")[:10]) & set(group.vec_id))
-    assert right / len(found) > 0.9 and len(found) == 600
+        best = np.argsort(-score, kind="stable")[:10]
+        right += len(set(best) & set(group.vec_id))
+        assert np.allclose(group.score, score[group.vec_id]) and group.sort_values("rank").score.is_monotonic_decreasing
+        if q == 55:  # its copies come first, the smallest ids among them
+            assert group.sort_values("rank").vec_id.tolist() == best.tolist()
+    assert right / len(found) > 0.9 and len(found) == 610
+
+
+def test_few_vectors_find_all(spark):
+    rows = [(k, [float(k), 1.0]) for k in range(1, 6)]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<float>")
+    found = neighbours.nearest(table, table.where("vec_id = 2")).collect()
+    assert [(r.rank, r.vec_id, r.score) for r in sorted(found, key=lambda r: r.rank)] == [(1, 5, 11.0), (2, 4, 9.0), (3, 3, 7.0), (4, 1, 3.0)]
+    assert neighbours.nearest(table.where("vec_id = 2"), table.where("vec_id = 2")).count() == 0
+    assert neighbours.nearest(table.where("false"), table).count() == 0
+
+
+def test_a_small_part_of_a_graph_is_scored(monkeypatch):
+    x = np.random.default_rng(2).normal(size=(20_000, 24))
+    x = neighbours.lifted(x / np.sqrt((x * x).sum(axis=1))[:, None])
+    levels, plain, scored = neighbours.build(x), neighbours.product, []
+    monkeypatch.setattr(neighbours, "product", lambda points, near, queries: scored.append((near >= 0).sum()) or plain(points, near, queries))
+    queries = x[::100] * ([1] * 24 + [0])
+    found, _ = neighbours.search(x, levels, queries, 64)
+    best = np.argsort(-(queries @ x.T), axis=1)[:, :20]
+    assert np.mean([len(set(a[:20]) & set(b)) / 20 for a, b in zip(found, best)]) > 0.93
+    assert sum(scored) / len(queries) < 0.1 * len(x)
 
 
 def test_empty_and_odd_tables(spark, docs):
