@@ -123,7 +123,7 @@ def strip_repeated_words(docs: DataFrame) -> DataFrame:
     one space. Rows that share an id do not shorten each other.
     """
     schema = "n_words long, n_removed long, kept_sha256 string"
-    return strip_repeats(docs, word_items, WINDOW, GRAM, lambda texts, hashes: hashes, match_passages, finish_words, schema)
+    return strip_repeats(docs, word_items, WINDOW, GRAM, lambda texts, hashes: hashes, match_passages, finish_words, schema, each=True)
 
 
 def unrepeated_words(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -191,14 +191,15 @@ Finish = Callable[[pa.Array, np.ndarray, np.ndarray], list[pa.Array]]
 
 def strip_repeats(
     docs: DataFrame, items: Items, window: int, gram: int, data: Data, resolve: Callable[[pa.Table], pa.Table], finish: Finish, schema: str,
-    crowd: int = CROWD,
+    crowd: int = CROWD, each: bool = False,
 ) -> DataFrame:
     """Remove the items of every window that also starts in a document with a smaller id.
 
     ``items`` gives the items' hashes of a column of texts, and ``data`` what is sent of
     each item, given the texts and hashes. ``resolve`` answers a bucket of open segments. ``finish`` gets texts, a removal flag per item and the texts' bounds, and
     returns the columns of ``schema`` that follow ``doc_id``. Rows with a null id come last.
-    ``crowd`` bounds what is resolved together; it does not change results.
+    ``crowd`` bounds what is resolved together, and with ``each`` a segment that an earlier
+    document holds in full is resolved like all others; neither changes results.
     """
     spark = docs.sparkSession
     parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")), docs.count() // PART_DOCS)
@@ -208,13 +209,18 @@ def strip_repeats(
     part = F.pmod(F.pmod(known.bitwiseXOR(F.shiftright(known, 7)), F.lit(parts)) + salt, F.lit(parts))
     plain = docs.select(known.alias("doc_id"), F.col("text").cast("string").alias("text"), salt.alias("salt"), part.alias("part"))
 
+    def contents(own: Segments, docs: np.ndarray) -> np.ndarray:
+        """The key of each segment: its content's hash, with ``each`` mixed with its document."""
+        return combine(own.content, docs[own.owner[own.first]].astype(np.uint64)) if each else own.content
+
     def offer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = []
             for piece in slices(batch, 1, SLICE_CHARS):
                 own = Segments.of(*items(piece.column(1)), window, gram)
                 owner = own.owner[own.first]
-                found.append((own.anchor, own.content, piece.column(0).to_numpy()[owner], piece.column(2).to_numpy().astype(np.uint8)[owner]))
+                doc = piece.column(0).to_numpy()
+                found.append((own.anchor, contents(own, doc), doc[owner], piece.column(2).to_numpy().astype(np.uint8)[owner]))
             anchor, content, doc, salt = (np.concatenate(x) for x in zip(*found))
             if len(anchor):
                 bucket = (anchor % np.uint64(parts)).astype(np.int64)
@@ -229,7 +235,7 @@ def strip_repeats(
                 hashes, bounds = items(piece.column(1))
                 own = Segments.of(hashes, bounds, window, gram)
                 doc = piece.column(0).to_numpy()
-                _, still = answer.find(own.content, doc[own.owner[own.first]])
+                _, still = answer.find(contents(own, doc), doc[own.owner[own.first]])
                 if still.any():
                     whole, single = still == OPEN, np.flatnonzero(own.spread(still == CROWDED))
                     single = single[two_holders(own.name[single], doc[own.owner[single]])]
@@ -247,7 +253,7 @@ def strip_repeats(
                 hashes, bounds = items(piece.column(1))
                 own = Segments.of(hashes, bounds, window, gram)
                 doc = piece.column(0).to_numpy()
-                whole, still = answer.find(own.content, doc[own.owner[own.first]])
+                whole, still = answer.find(contents(own, doc), doc[own.owner[own.first]])
                 covered, check = own.spread(whole), own.spread(still > 0)
                 covered[check] |= answer.find(own.name[check], doc[own.owner[check]])[0]
                 edge = np.zeros(len(hashes) + 1, np.int32)
