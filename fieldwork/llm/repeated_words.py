@@ -81,20 +81,30 @@ def word_items(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def match_passages(table: pa.Table) -> pa.Table:
-    """The windows of a shard's passages that smaller documents hold."""
+    """The windows of a shard's passages that smaller documents hold.
+
+    Of equal passages the first is added and the second matched; the others share its answer.
+    """
     words, docs, size, parts = read_runs(table, np.uint64)
     ends = np.cumsum(size)
     passages = zip(docs.tolist(), (ends - size).tolist(), ends.tolist(), parts.tolist())
     automaton, keys, holders, askers = SuffixAutomaton(), [np.empty(0, np.uint64)], [np.empty(0, np.int64)], [np.empty(0, np.int64)]
+    known: dict[bytes, np.ndarray | None] = {}
     for doc, group in groupby(sorted(passages), key=lambda p: p[0]):
         own = [(words[a:b], part) for _, a, b, part in group]
         for passage, part in own:
-            long = np.array(automaton.matches(passage.tolist())[WINDOW - 1 :]) >= WINDOW
+            long = known.get(passage.tobytes())
+            if long is None:
+                long = np.array(automaton.matches(passage.tolist())[WINDOW - 1 :]) >= WINDOW
+                if passage.tobytes() in known:
+                    known[passage.tobytes()] = long
             keys.append(doubled(passage, WINDOW, combine)[long])
             holders.append(np.full(long.sum(), doc))
             askers.append(np.full(long.sum(), part))
         for passage, _ in own:
-            automaton.add(passage.tolist())
+            if passage.tobytes() not in known:
+                known[passage.tobytes()] = None
+                automaton.add(passage.tolist())
     keys, holders, askers = np.concatenate(keys), np.concatenate(holders), np.concatenate(askers)
     order = np.lexsort((holders, keys))
     keys, holders, askers = keys[order], holders[order], askers[order]
