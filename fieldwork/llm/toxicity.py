@@ -1,10 +1,12 @@
 """Toxicity scores from a weighted finite-state grammar over clauses.
 
-Words are read as a few symbols: insult, threat, target, negation, reported speech or
-other. Three small transducers rewrite a clause's symbols in turn: one marks what is
+Words are read as a few symbols: insult, threat, target, negation, reported speech,
+pause or other. Three small transducers rewrite the symbols in turn: one marks what is
 denied, one what is reported, one what is aimed at somebody. They are composed into a
-single table, so a clause is read once. A document is scored by the marks that its
-clauses end up with; the marks' weights and further insults are learned from labels.
+single table, so a sentence is read once. Each clause counts once, by its strongest mark,
+and a document is scored by its clauses. The marks' weights and further insults are
+learned from labels; a stronger mark always weighs more than a weaker one, so an insult
+that is denied or quoted scores lower than the same insult aimed at somebody.
 """
 
 from __future__ import annotations
@@ -31,22 +33,52 @@ WORDS = {
     "insult": "bastard clown coward creep disgusting dumb fool garbage idiot imbecile jerk loser moron pathetic pig "
     "scum stupid trash ugly vermin worthless",
     "threat": "beat burn destroy hang hurt kill murder shoot stab strangle",
-    "target": "he her him she them they you your yours",
-    "negation": "hardly isn't never no none not wasn't without",
-    "report": "alleged called claimed quoted said says shouted wrote",
+    "target": "he her him she them they you you're your yours "
+    "dich dir du euch ihn ihnen ihr sie "
+    "elle elles eux ils lui toi tu vous "
+    "ella ellas ellos te ti tú usted ustedes",
+    "negation": "ain't aren't hardly isn't neither never no none nor not wasn't weren't without "
+    "kein keine keinen nicht nie niemals ohne "
+    "aucun jamais ne ni pas sans "
+    "jamás ningún nunca sin",
+    "report": "alleged called claimed quoted said says shouted wrote "
+    "behauptete nannte rief sagte schrieb zitierte "
+    "affirmait cria disait écrivait prétendait "
+    "afirmó dijo escribió gritó llamó",
+    "pause": "but aber sondern mais pero sino",
 }
-"""Built-in English words of each symbol."""
+"""Built-in words of each symbol: English, and for all but insults and threats also German, French and Spanish."""
 
 Table = dict[tuple[object, str], tuple[object, str]]
 """A transducer: (state, symbol) to (next state, rewritten symbol); its first state is 0."""
 
 
-def within(opener: str, reach: int, rewrites: dict[str, str], symbols: set[str]) -> Table:
-    """Rewrite symbols that follow ``opener`` by at most ``reach`` words."""
+def within(opener: str, reach: int, rewrites: dict[str, str], symbols: set[str], end: str | None = None) -> Table:
+    """Rewrite symbols that follow ``opener`` by at most ``reach`` words, with no ``end`` between."""
     table: Table = {}
     for left in range(reach + 1):
         for s in symbols:
-            table[left, s] = (reach if s == opener else max(0, left - 1), rewrites.get(s, s) if left else s)
+            after = reach if s == opener else 0 if s == end else max(0, left - 1)
+            table[left, s] = (after, rewrites.get(s, s) if left else s)
+    return table
+
+
+def aim(symbols: set[str], before: int = 5, after: int = 3) -> Table:
+    """Mark insults near a target on either side, and threats soon followed by one.
+
+    A mark is written where the pattern is complete: at the target in "stupid like you".
+    """
+    table: Table = {}
+    start = ("nothing", 0)
+    reach = {"target": before, "insult": after, "threat": after}
+    states = [start, *((kind, left) for kind, most in reach.items() for left in range(1, most + 1))]
+    for kind, left in states:
+        for s in symbols:
+            aimed = (kind == "target" and s == "insult") or (kind in ("insult", "threat") and s == "target")
+            ended = left < 2 or (s == "pause" and kind != "target")
+            following = (s, reach[s]) if s in reach else start if ended else (kind, left - 1)
+            mark = "aimed threat" if kind == "threat" else "aimed insult"
+            table[0 if (kind, left) == start else (kind, left), s] = (0 if following == start else following, mark if aimed else s)
     return table
 
 
@@ -71,15 +103,20 @@ def compose(first: Table, second: Table, symbols: set[str]) -> Table:
 def clause_grammar() -> Table:
     """The composed grammar: denied, then reported, then aimed insults and threats."""
     read = {*WORDS, "other"}
-    denied = within("negation", 3, {"insult": "denied", "threat": "denied"}, read)
+    denied = within("negation", 3, {"insult": "denied", "threat": "denied"}, read, "pause")
     reported = within("report", 12, {"insult": "reported", "threat": "reported"}, read | {"denied"})
-    aimed = within("target", 5, {"insult": "aimed insult", "threat": "aimed threat"}, read | {"denied", "reported"})
-    return compose(compose(denied, reported, read), aimed, read)
+    return compose(compose(denied, reported, read), aim(read | {"denied", "reported"}), read)
 
 
-MARKS = ("insult", "aimed insult", "threat", "aimed threat", "denied", "reported")
-CLAUSE = re.compile(r"[.,;:!?\n|]+\s")
-TERM = re.compile(r"[^\W\d_]+(?:'[^\W\d_]+)?")
+MARKS = ("denied", "reported", "threat", "insult", "aimed insult", "aimed threat")
+"""What a clause can count as, weakest first."""
+PRIOR = np.array([0.2, 0.5, 0.8, 3.0, 4.0, 4.5, -3.0])
+"""Weights of the marks, and a constant, before any label is seen."""
+STEP = 0.1
+"""A mark weighs more than the one before it by at least this much."""
+RANK = {mark: k for k, mark in enumerate(MARKS)}
+SENTENCE = re.compile(r"[.!?\n|]+(?:\s|$)")
+TERM = re.compile(r"[^\W\d_]+(?:'[^\W\d_]+)?|[,;:]")
 
 
 @dataclass
@@ -97,21 +134,27 @@ class ToxicityGrammar:
         return r"(?i)(" + "|".join(map(re.escape, sorted(words))) + ")"
 
     def symbol(self, word: str) -> str:
-        """The symbol that ``word``, in lower case, is read as."""
-        if word in self.symbols:
-            return self.symbols[word]
-        return "insult" if any(word[:n] in self.stems for n in range(4, len(word) + 1)) else "other"
+        """The symbol that ``word``, in lower case, is read as; a plural is read as its singular."""
+        if word in ",;:":
+            return "pause"
+        known = self.symbols.get(word) or self.symbols.get(word.removesuffix("s"))
+        return known or ("insult" if any(word[:n] in self.stems for n in range(4, len(word) + 1)) else "other")
 
     def marks(self, text: str) -> np.ndarray:
-        """How many insults and threats the clauses of ``text`` hold of each kind."""
-        count = dict.fromkeys(MARKS, 0)
-        for clause in CLAUSE.split(text.lower()):
-            state = 0
-            for word in TERM.findall(clause):
-                state, out = self.table[state, self.symbol(word)]
-                if out in count:
-                    count[out] += 1
-        return np.array([*count.values()], float)
+        """How many clauses of ``text`` have each mark as their strongest."""
+        count = np.zeros(len(MARKS))
+        for sentence in SENTENCE.split(text.lower().replace("\u2019", "'")):
+            state, strongest = 0, -1
+            for word in TERM.findall(sentence):
+                symbol = self.symbol(word)
+                state, out = self.table[state, symbol]
+                if symbol == "pause" and strongest >= 0:
+                    count[strongest] += 1
+                    strongest = -1
+                strongest = max(strongest, RANK.get(out, -1))
+            if strongest >= 0:
+                count[strongest] += 1
+        return count
 
     def all_marks(self, texts: pa.Array) -> np.ndarray:
         """:meth:`marks` of every text; those without any trigger word are not read by the grammar."""
@@ -151,14 +194,17 @@ def learn_insults(sample: DataFrame, least: int = 8, odds: float = 20.0) -> list
 
 
 def fit_weights(marks: np.ndarray, label: np.ndarray) -> np.ndarray:
-    """Ridge logistic regression by Newton steps, drawn towards common-sense weights."""
-    prior = np.array([3.0, 4.0, 1.0, 3.0, -0.5, 0.5, -3.0])
+    """Ridge logistic regression drawn towards ``PRIOR``, one weight at a time, each kept between its neighbours."""
     x = np.column_stack([np.minimum(marks, 3), np.ones(len(marks))])
-    w = prior.copy()
-    for _ in range(25):
-        p = 1 / (1 + np.exp(-x @ w))
-        slope = x.T @ (p - label) + (w - prior)
-        w -= np.linalg.solve((x * (p * (1 - p))[:, None]).T @ x + np.eye(len(w)), slope)
+    w, last = PRIOR.copy(), len(MARKS) - 1
+    for _ in range(100):
+        for k in range(len(w)):
+            p = 1 / (1 + np.exp(-(x * w).sum(axis=1)))
+            slope = (x[:, k] * (p - label)).sum() + w[k] - PRIOR[k]
+            w[k] -= slope / ((x[:, k] ** 2 * p * (1 - p)).sum() + 1)
+            if k <= last:
+                w[k] = max(w[k], w[k - 1] + STEP if k else 0.0)
+                w[k] = min(w[k], w[k + 1] - STEP) if k < last else w[k]
     return w
 
 
