@@ -41,7 +41,8 @@ def passages(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
     They are shares of byte classes, newlines and long words, and how often a word
     repeats the one before it, a pair of words its document's earlier text, or any word
-    of the document. A text without words has one passage of zeros.
+    of the document. A text without words has one passage like
+    that of a single word without letters. Features don't depend on the texts around.
     """
     texts = pc.fill_null(texts, "").cast(pa.large_string())
     data = np.frombuffer(texts.buffers()[2] or b"", np.uint8)
@@ -60,15 +61,18 @@ def passages(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     total = int(groups.sum())
     out = np.zeros((total, FEATURES), np.float32)
     doc = np.repeat(np.arange(len(texts)), groups)
+    out[:, CLASSES + 5] = 1 / PASSAGE
     if not len(first):
         return out, doc
     place = np.arange(len(first)) - np.repeat(np.cumsum(count) - count, count)
     passage = base[own] + place // PASSAGE
-    edges = np.append(first, len(data))
-    byte_passage = np.repeat(passage, np.diff(edges))
-    seen = np.bincount(byte_passage * CLASSES + CLASS[data[first[0] :]], minlength=total * CLASSES)
-    size = np.maximum(1, np.bincount(byte_passage, minlength=total))
-    out[:, :CLASSES] = seen.reshape(total, CLASSES) / size[:, None]
+    ends = np.minimum(np.append(first[1:], len(data)), bounds[own + 1])
+    # blanks before a text's first word belong to an extra passage, not to the text before
+    parts = np.stack([passage, np.full(len(first), total)], axis=1).ravel()
+    byte_passage = np.repeat(parts, np.diff(np.append(np.stack([first, ends], axis=1).ravel(), len(data))))
+    seen = np.bincount(byte_passage * CLASSES + CLASS[data[first[0] :]], minlength=(total + 1) * CLASSES)
+    size = np.maximum(1, np.bincount(byte_passage, minlength=total)[:total])
+    out[:, :CLASSES] = seen[: total * CLASSES].reshape(total, CLASSES) / size[:, None]
     words = np.maximum(1, np.bincount(passage, minlength=total))
     mixed = (data.astype(np.uint64) + np.uint64(1)) * np.uint64(0x9E3779B97F4A7C15)
     spot = (np.arange(len(data)) - np.repeat(np.append(0, first), np.diff(np.concatenate([[0], first, [len(data)]])))).astype(np.uint64)
@@ -89,8 +93,8 @@ def passages(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     out[:, CLASSES] = share(same)
     out[:, CLASSES + 1] = share(repeated(pair))
     out[:, CLASSES + 2] = share(repeated(keyed))
-    out[:, CLASSES + 3] = share(np.diff(edges) > 13)
-    out[:, CLASSES + 4] = np.bincount(byte_passage, weights=data[first[0] :] == 10, minlength=total) / words
+    out[:, CLASSES + 3] = share(ends - first > 13)
+    out[:, CLASSES + 4] = np.bincount(byte_passage, weights=data[first[0] :] == 10, minlength=total)[:total] / words
     out[:, CLASSES + 5] = np.minimum(words, PASSAGE) / PASSAGE
     return out, doc
 
