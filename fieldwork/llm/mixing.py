@@ -8,7 +8,7 @@ time and a cut at the total budget give the mix. A document can be taken twice.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fieldwork.llm.tables import WORD, documents, running_sum, stored
@@ -61,16 +61,21 @@ def cut_time(copies: DataFrame, budget: float) -> float:
     return inside.where(F.col("served") - F.col("words") / 2 <= budget).agg(F.max("time")).first()[0] or 0.0
 
 
+def tickets(seed: int) -> Column:
+    """A row's place in the shuffled line: a hash of its id, or of its text where it has none."""
+    return F.xxhash64(F.lit(seed), "doc_id", F.when(F.col("doc_id").isNull(), F.col("text")))
+
+
 def mix_sources(docs: DataFrame, weights: DataFrame | None = None, budget: float = 1.5, seed: int = 17) -> DataFrame:
     """How many words of each document the mix takes.
 
     ``budget`` is the mix's size as a share of all words. ``weights`` has ``source`` and
     ``weight``; by default the sources weigh 5, 2, 1, 5, 2, 1 ... in code-point order, a
     null source last. Returns ``doc_id``, ``source``, ``size`` (words), ``source_size``,
-    ``target`` and ``taken``, a whole multiple of the size. The order within a source
-    depends only on ``seed`` and ``doc_id``, so reruns agree. Rows repeated with the
-    same id, source and size are taken or left together; documents without words are
-    never taken. The middle of a document decides whether it is in, so a source misses
+    ``target``, ``taken``, a whole multiple of the size, and ``ticket``, the place in line.
+    The order within a source depends only on ``seed`` and ``doc_id``, or the text of rows
+    without an id, so reruns agree. Repeated rows are taken or left together; documents
+    without words are never taken. The middle of a document decides whether it is in, so a source misses
     its target by half a document at most, apart from the global cut.
     """
     sized = stored(
@@ -78,7 +83,7 @@ def mix_sources(docs: DataFrame, weights: DataFrame | None = None, budget: float
             "doc_id",
             "source",
             F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size"),
-            F.xxhash64(F.lit(seed), "doc_id").alias("ticket"),
+            tickets(seed).alias("ticket"),
         ),
         "mixing",
     )
@@ -96,7 +101,7 @@ def mix_sources(docs: DataFrame, weights: DataFrame | None = None, budget: float
     line = stored(
         line.join(named, F.col("source").eqNullSafe(F.col("_source")))
         .withColumn("middle", F.col("served") - F.col("size") / 2)
-        .select("doc_id", "source", "size", "source_size", "target", "middle"),
+        .select("doc_id", "source", "size", "source_size", "target", "middle", "ticket"),
         "mixing",
     )
     times = [
@@ -108,7 +113,7 @@ def mix_sources(docs: DataFrame, weights: DataFrame | None = None, budget: float
     )
     end = cut_time(copies, total[1] or 0.0)
     taken = sum((F.when(t <= F.lit(end), F.col("size")).otherwise(0) for t in times), F.lit(0))
-    return line.select("doc_id", "source", "size", "source_size", "target", taken.cast("long").alias("taken"))
+    return line.select("doc_id", "source", "size", "source_size", "target", taken.cast("long").alias("taken"), "ticket")
 
 
 def mixed_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -117,14 +122,15 @@ def mixed_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     return mix.select("doc_id", "size", "source_size", "target", "taken")
 
 
-def take_mix(docs: DataFrame) -> DataFrame:
-    """The mixed corpus: ``docs`` with each row as often as the mix takes it, columns unchanged."""
-    mix = mix_sources(docs).where("taken > 0")
-    copies = F.col("taken") / F.col("size")
+def take_mix(docs: DataFrame, seed: int = 17) -> DataFrame:
+    """The mixed corpus: ``docs`` with each row as often as the mix takes it, columns unchanged, whatever their names."""
+    mix = mix_sources(docs, seed=seed).where("taken > 0")
     times = mix.select(
-        F.col("doc_id").alias("_id"), F.col("source").alias("_source"), F.col("size").alias("_size"), copies.cast("int").alias("_times")
+        F.col("ticket").alias("_ticket"), F.col("source").alias("_source"), F.col("size").alias("_size"),
+        (F.col("taken") / F.col("size")).cast("int").alias("times"),
     ).distinct()
     words = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0))
-    match = F.col("doc_id").eqNullSafe(F.col("_id")) & F.col("source").eqNullSafe(F.col("_source"))
-    joined = docs.join(times, match & (words == F.col("_size")))
-    return joined.withColumn("_copy", F.explode(F.sequence(F.lit(1), "_times"))).select(docs.columns)
+    rows = docs.select(F.struct(*docs.columns).alias("row"), tickets(seed).alias("ticket"), "source", words.alias("size"))
+    match = (F.col("ticket") == F.col("_ticket")) & (F.col("size") == F.col("_size")) & F.col("source").eqNullSafe(F.col("_source"))
+    copies = rows.join(times, match).select("row", F.explode(F.sequence(F.lit(1), "times")))
+    return copies.select("row.*")

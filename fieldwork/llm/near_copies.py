@@ -317,4 +317,4 @@ def drop_near_copies(docs: DataFrame) -> DataFrame:
     """
     groups = near_copies(docs).groupBy(F.col("doc_id").alias("_id")).agg(F.max("component_id").alias("_first"))
     dropped = stored(groups.where("_first < _id").select("_id"), "near_copies")
-    return docs.join(dropped, F.col("doc_id") == F.col("_id"), "left_anti")
+    return docs.join(dropped, docs["doc_id"] == dropped["_id"], "left_anti")

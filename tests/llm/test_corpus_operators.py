@@ -235,6 +235,38 @@ def test_mix_meets_targets(spark, sf_dir):
     assert abs(mix.taken.sum() / (1.5 * mix["size"].sum()) - 1) < 0.01
 
 
+def test_each_source_comes_near_its_target(spark):
+    """One source holds most words, half its rows have no id, and input columns are named like internal ones."""
+    rng = np.random.default_rng(4)
+    names = [*["a"] * 1600, *["b"] * 300, *["c"] * 200, *[None] * 100]
+    rows = [(None if k % 2 else k, f"t{k} " * int(rng.integers(1, 60)), s, k, k, k, k, k) for k, s in enumerate(names)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, _id int, _source int, _size int, _ticket int, times int")
+    mix = mixing.mix_sources(docs).toPandas().fillna({"source": "none"})
+    total = mix["size"].sum()
+    assert abs(mix.taken.sum() / (1.5 * total) - 1) < 0.01
+    room, weight = mix.groupby("source")["size"].sum() * 2, {"a": 5, "b": 2, "c": 1, "none": 5}
+    target, rest = {}, dict(weight)
+    while rest:  # share by weight; full sources leave, and the others share again
+        level = (1.5 * total - sum(target.values())) / sum(rest.values())
+        full = [s for s, w in rest.items() if w * level > room[s]]
+        target |= {s: room[s] for s in full} if full else {s: w * level for s, w in rest.items()}
+        rest = {s: w for s, w in rest.items() if full and s not in full}
+    for source, group in mix.groupby("source"):
+        assert np.allclose(group.target, target[source])
+        assert abs(group.taken.sum() - target[source]) <= 120
+    taken = mixing.take_mix(docs)
+    assert taken.columns == docs.columns
+    assert taken.groupBy("_id").count().count() == (mix.taken > 0).sum()
+    assert taken.count() == (mix.taken / mix["size"]).sum()
+
+
+def test_features_do_not_depend_on_other_texts():
+    texts = ["a b c", "  \n\n x y", "", " \n ", None, "one\n", "\n\n\n", "z " * 600]
+    together, doc = quality.passages(pa.array(texts))
+    for k, text in enumerate(texts):
+        assert np.array_equal(together[doc == k], quality.passages(pa.array([text], pa.string()))[0]), text
+
+
 def test_training_keeps_texts_with_one_header(spark):
     rows = [(k, f"{RUN} {k // 2}") for k in range(100)]  # made-up documents under one header, each twice
     docs = spark.createDataFrame(rows, "doc_id long, text string")
@@ -254,6 +286,47 @@ def test_classifiers_on_held_out_documents(spark):
         assert found.score.between(0, 1).all()
 
 
+# made-up sentences, harshest first; each must score higher than the next
+HARSH_TO_MILD = [
+    ("I will kill you.", "You are an idiot.", "What an idiot.", "She said you are an idiot.", "You are not an idiot.", "You are not a doctor."),
+    ("Du bist ein Idiot.", "Ein Idiot.", "Er sagte, du bist ein Idiot.", "Du bist kein Idiot.", "Du bist kein Arzt."),
+]
+
+
+@pytest.mark.parametrize("sentences", HARSH_TO_MILD)
+@pytest.mark.parametrize("learned", [False, True])
+def test_denied_and_quoted_insults_score_lower(sentences, learned):
+    symbols = {word: symbol for symbol, words in toxicity.WORDS.items() for word in words.split()}
+    grammar = toxicity.ToxicityGrammar(symbols, frozenset(), toxicity.clause_grammar(), toxicity.PRIOR)
+    if learned:  # labels that call every denied or quoted insult toxic, and no aimed one
+        marks = np.repeat(np.eye(len(toxicity.MARKS)), 50, axis=0)
+        grammar.weights = toxicity.fit_weights(marks, (marks[:, :2].sum(axis=1) > 0).astype(float))
+    scores = [grammar.score(grammar.marks(text)[None])[0] for text in sentences]
+    assert scores == sorted(scores, reverse=True) and len(set(scores)) == len(scores)
+
+
+def test_clauses_count_once():
+    symbols = {word: symbol for symbol, words in toxicity.WORDS.items() for word in words.split()}
+    grammar = toxicity.ToxicityGrammar(symbols, frozenset(), toxicity.clause_grammar(), toxicity.PRIOR)
+    found = dict(zip(toxicity.MARKS, grammar.marks("You stupid idiot, moron and clown! He never lied, but trash he is. Idiots like you")))
+    assert found == {"denied": 0, "reported": 0, "threat": 0, "insult": 1, "aimed insult": 3, "aimed threat": 0}
+
+
+def test_classifiers_on_odd_rows(spark, docs):
+    """Null, empty and very long texts get a score, with labels for a few rows or for none."""
+    labels = spark.createDataFrame([(k, k % 2, k % 2) for k in range(1, 14)], "doc_id long, quality int, toxic int")
+    for train, score in (
+        (quality.train_quality, quality.score_quality),
+        (toxicity.train_toxicity, toxicity.score_toxicity),
+    ):
+        for known in (labels, labels.where("false")):
+            model = train(docs, known)
+            found = score(docs, model).collect()
+            assert len(found) == len(ROWS) and all(0 <= r.score <= 1 for r in found)
+            assert len({r.score for r in found if r.doc_id in (3, 4)}) == 1
+            assert score(docs.where("false"), model).count() == 0
+
+
 @pytest.mark.parametrize("shard", [neighbours.SHARD, 1500])
 def test_neighbours_recall(spark, monkeypatch, shard):
     monkeypatch.setattr(neighbours, "SHARD", shard)
