@@ -28,7 +28,7 @@ ROWS = [
     (6, RUN.upper(), "a"), (7, "one", "b"), (8, "ONE", "b"), (9, "é " * 9000, "c"), (10, RUN[60:], "a"), (11, RUN.replace(" ", "\n"), "c"),
     (12, "one one", "a"), (None, "lost id", "a"), (13, RUN + " tail", "b"),
 ]
-SCHEMA = "doc_id long, text string, source string, size int, rank int"
+SCHEMA = "doc_id long, text string, source string, size int, _id int"
 
 
 @pytest.fixture(scope="module")
@@ -377,3 +377,11 @@ def test_empty_and_odd_tables(spark, docs):
     for job in (exact_copies.drop_exact_copies, near_copies.drop_near_copies, mixing.take_mix, repeated_words.strip_repeated_words):
         assert job(none).count() == 0
     assert packing.pack_documents(none).count() == 0
+
+
+def test_stages_keep_and_drop_whole_rows(spark):
+    """Columns named like internal ones; two documents under one id; copies with more characters win."""
+    rows = [(1, RUN, 5, 5, 5, 5), (2, RUN + "  ", 6, 6, 6, 6), (3, RUN + " v", 7, 7, 7, 7), (4, "other words", 8, 8, 8, 8)]  # made-up documents
+    table = spark.createDataFrame(rows, "doc_id long, text string, _id int, digest int, keep_id int, _first int")
+    assert sorted(map(tuple, exact_copies.drop_exact_copies(table).collect())) == rows[1:]
+    assert sorted(map(tuple, near_copies.drop_near_copies(table).collect())) == [rows[0], rows[3]]
