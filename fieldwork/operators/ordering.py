@@ -1,37 +1,30 @@
 """Running sums in one global order without a single-partition window.
 
-A window with no ``partitionBy`` moves every row to one task. Instead the
-rows are cut into ranges of the order column at approximate quantiles (a
-bounded sketch), each range's totals are summed (one small row per range),
-the ranges' offsets come from a window over those few rows, and rows are
-ranked only inside their range. Memory per task is about ``rows / ranges``.
+A window with no ``partitionBy`` moves every row to one task. Instead the rows are
+range-sorted once and written. Each partition's totals are summed (one small row per
+partition), the partitions' offsets come from a window over those few rows, and rows
+are ranked only inside their partition. Spark picks the number of partitions, so tasks
+keep their size as the table grows.
 """
 
 from __future__ import annotations
 
-from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from fieldwork.session import work_dir
 
-def _range_ids(df: DataFrame, order: str, ranges: int) -> DataFrame:
-    probs = [i / ranges for i in range(1, ranges)]
-    edges = df.agg(F.percentile_approx(F.col(order).cast("double"), probs, 10000).alias("e")).first()["e"] or []
-    splits = sorted({float(e) for e in edges if e is not None})
-    splits = [float("-inf"), *splits, float("inf")]
-    b = Bucketizer(splits=splits, inputCol="_ord", outputCol="_range", handleInvalid="keep")
-    return b.transform(df.withColumn("_ord", F.col(order).cast("double"))).drop("_ord")
 
-
-def running_sums(df: DataFrame, order: str, values: list[str], descending: bool = False, ranges: int = 64, inclusive: bool = True) -> DataFrame:
+def running_sums(df: DataFrame, order: str, values: list[str], descending: bool = False, inclusive: bool = True) -> DataFrame:
     """Add ``cum_<v>``: the sum of ``v`` over rows up to this one in ``order``.
 
     ``order`` must be unique per row (aggregate ties first). ``inclusive``
     includes the row itself. Also adds ``_seq``, the 0-based position.
     """
-    ranged = _range_ids(df, order, ranges)
-    if descending:
-        ranged = ranged.withColumn("_range", -F.col("_range"))
+    key = F.col(order).desc() if descending else F.col(order).asc()
+    path = work_dir(df.sparkSession, "ordering")
+    df.repartitionByRange(key).withColumn("_range", F.spark_partition_id()).write.parquet(path)
+    ranged = df.sparkSession.read.parquet(path)
     tot = ranged.groupBy("_range").agg(F.count(F.lit(1)).alias("_cnt"), *[F.sum(v).alias(f"_t_{v}") for v in values])
     before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     offs = tot.select(
@@ -39,10 +32,8 @@ def running_sums(df: DataFrame, order: str, values: list[str], descending: bool
         *[F.coalesce(F.sum(f"_t_{v}").over(before), F.lit(0)).alias(f"_o_{v}") for v in values],
     )
     j = ranged.join(F.broadcast(offs), "_range")
-    key = F.col(order).desc() if descending else F.col(order).asc()
-    end = Window.currentRow if inclusive else -1
-    w = Window.partitionBy("_range").orderBy(key).rowsBetween(Window.unboundedPreceding, end)
     w_seq = Window.partitionBy("_range").orderBy(key)
+    w = w_seq.rowsBetween(Window.unboundedPreceding, Window.currentRow if inclusive else -1)
     out = j.withColumn("_seq", F.col("_o_cnt") + F.row_number().over(w_seq) - 1)
     for v in values:
         out = out.withColumn(f"cum_{v}", F.col(f"_o_{v}") + F.coalesce(F.sum(v).over(w), F.lit(0)))

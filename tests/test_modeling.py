@@ -3,11 +3,15 @@
 from __future__ import annotations
 
 import os
+import subprocess
+import sys
+from pathlib import Path
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import fieldwork
 from fieldwork.operators import evaluation as ev
 from fieldwork.operators import modeling as md
 from fieldwork.plans import modeling
@@ -70,6 +74,37 @@ def test_reload_gives_same_probabilities(spark, folder):
     assert rows and all(r.same for r in rows)
 
 
+LOAD_AND_SCORE = """
+import sys
+from fieldwork.operators import modeling
+from fieldwork.plans.modeling import scaled_features
+from fieldwork.session import build_session
+
+spark = build_session("local[2]", shuffle_partitions=2)
+model, features, scaler = modeling.load_model(spark, sys.argv[1] + "/model")
+rows = scaled_features(spark.read.parquet(sys.argv[1] + "/rows"), features, scaler)
+modeling.class1_probability(model, rows).select("txn_id", "prob_fraud").write.parquet(sys.argv[1] + "/again")
+"""
+
+
+def test_a_new_process_gives_same_probabilities(spark, folder, tmp_path):
+    before = modeling.save_load_model(spark, folder, out_dir=str(tmp_path)).select("txn_id", "prob_before")
+    rows = spark.read.parquet(os.path.join(folder, "transactions.parquet")).dropDuplicates(["txn_id"])
+    rows.join(before, "txn_id").select("txn_id", *FEATURES).write.parquet(str(tmp_path / "rows"))
+    subprocess.run([sys.executable, "-c", LOAD_AND_SCORE, str(tmp_path)], check=True, timeout=200, cwd=Path(fieldwork.__file__).parents[1])
+    again = {r.txn_id: r.prob_fraud for r in spark.read.parquet(str(tmp_path / "again")).collect()}
+    assert again and again == {r.txn_id: r.prob_before for r in before.collect()}
+
+
+def test_random_search_scores_every_point_and_fold(spark, folder, monkeypatch):
+    monkeypatch.setattr(modeling, "random_points", lambda n, seed: [dict(n_trees=3, max_depth=d, min_leaf=2) for d in (1, 5)[:n]])
+    rows = modeling.random_search_forest(spark, folder, n=2, k=2).collect()
+    assert sorted((r.point, r.fold) for r in rows) == [(p, f) for p in (0, 1) for f in sorted({r.fold for r in rows})]
+    means = {p: np.mean([r.score for r in rows if r.point == p]) for p in (0, 1)}
+    assert all(r.mean_score == pytest.approx(means[r.point]) for r in rows)
+    assert {r.point for r in rows if r.best} == {0 if means[0] >= means[1] else 1}
+
+
 def test_projection_matches_numpy(spark, folder):
     got = modeling.pca_projection(spark, folder).toPandas().sort_values("txn_id")
     rows = spark.read.parquet(os.path.join(folder, "transactions.parquet")).dropDuplicates(["txn_id"]).toPandas()
