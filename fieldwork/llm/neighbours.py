@@ -6,6 +6,10 @@ linked by searching the graph as it stands, so building takes about as long per
 answering a query. Every query is sent to every shard, where it walks the graph and
 scores a small part of the nodes; the shards' results are merged. Shards never move after
 they are built but once, to the task that answers on them.
+
+A shard has one graph for each range of lengths, as a graph leads astray among vectors of
+very different lengths. Graphs of longer vectors are walked first; one whose vectors are
+too short to better what a query has found is left out for it.
 """
 
 from __future__ import annotations
@@ -32,6 +36,12 @@ ADDED = 2048
 """Nodes added to a graph at once."""
 TOGETHER = 512
 """Queries that walk a graph at once."""
+ENTRIES = 32
+"""Nodes that a search keeps on the upper levels."""
+RANGE = 1.1
+"""How many times as long as its shortest vector a graph's longest may be."""
+FEWEST = 128
+"""Vectors in a graph at least, whatever their lengths; the last graph of a shard may have fewer."""
 
 
 def product(points: np.ndarray, near: np.ndarray, queries: np.ndarray) -> np.ndarray:
@@ -85,7 +95,7 @@ def search(points: np.ndarray, levels: list[np.ndarray], queries: np.ndarray, wi
         own = queries[k : k + TOGETHER]
         entry = np.tile(np.arange(min(len(levels[-1]), LEVEL), dtype=np.int32), (len(own), 1))
         for depth in range(len(levels) - 1, -1, -1):
-            entry, value = walk(points, levels[depth], own, entry, width if depth == 0 else LEVEL)
+            entry, value = walk(points, levels[depth], own, entry, width if depth == 0 else ENTRIES)
         found.append((entry, value))
     return np.vstack([f for f, _ in found]), np.vstack([v for _, v in found])
 
@@ -108,7 +118,7 @@ def add_nodes(points: np.ndarray, links: np.ndarray, upper: list[np.ndarray], fi
     value = new @ new.T
     np.fill_diagonal(value, -np.inf)
     near = np.tile(np.arange(first, last, dtype=np.int32), (len(new), 1))
-    near, value = best_first(near, value, min(len(new) - 1, LINKS))
+    near, value = best_first(near, value, min(len(new) - 1, REACH))
     if first:
         levels = [links[:first], *upper] if upper and first >= len(upper[0]) else [links[:first]]
         old, old_value = search(points, levels, new, REACH)
@@ -157,12 +167,57 @@ def build(points: np.ndarray) -> list[np.ndarray]:
 
 
 def lifted(vectors: np.ndarray) -> np.ndarray:
-    """The vectors with one more entry that gives all of them the same length.
+    """The vectors in units of the longest one's length, with one more entry that gives all of them length 1.
 
     The largest inner product with a query, whose own entry is 0, is then the nearest point.
     """
-    size = (vectors * vectors).sum(axis=1)
-    return np.hstack([vectors, np.sqrt(size.max() - size)[:, None]]).astype(np.float32)
+    vectors = vectors / np.linalg.norm(vectors, axis=1).max()
+    rest = np.sqrt(np.maximum(1 - (vectors * vectors).sum(axis=1), 0))
+    return np.hstack([vectors, rest[:, None]]).astype(np.float32)
+
+
+def length_ranges(length: np.ndarray) -> list[int]:
+    """Where the graphs of a shard begin and end, whose vectors are sorted from long to short."""
+    cuts = [0]
+    while cuts[-1] < len(length):
+        alike = np.searchsorted(-length, -length[cuts[-1]] / RANGE, side="right")
+        cuts.append(min(len(length), max(int(alike), cuts[-1] + FEWEST)))
+    return cuts
+
+
+def build_ranges(vectors: np.ndarray) -> tuple[np.ndarray, list[list[np.ndarray]]]:
+    """An order of the vectors and the levels of one graph for each range of lengths in that order."""
+    length = np.linalg.norm(vectors, axis=1)
+    order, chance, graphs = np.argsort(-length, kind="stable"), np.random.default_rng(0), []
+    cuts = length_ranges(length[order])
+    for first, last in zip(cuts, cuts[1:]):
+        order[first:last] = chance.permutation(order[first:last])
+        graphs.append(build(lifted(vectors[order[first:last]])))
+    return order, graphs
+
+
+def open_ranges(vectors: np.ndarray, graphs: list[list[np.ndarray]]) -> list[tuple]:
+    """First position, greatest length, points and levels of each graph; ``vectors`` are in the order of their graphs."""
+    length, first, opened = np.linalg.norm(vectors, axis=1), 0, []
+    for levels in graphs:
+        last = first + len(levels[0])
+        opened.append((first, length[first:last].max(), lifted(vectors[first:last]), levels))
+        first = last
+    return opened
+
+
+def search_ranges(opened: list[tuple], queries: np.ndarray, k: int, width: int) -> np.ndarray:
+    """Positions of the ``width`` best vectors found for each query, of which ``k`` and the query itself matter."""
+    queries = queries / np.linalg.norm(queries, axis=1)[:, None]
+    queries = np.pad(queries, ((0, 0), (0, 1))).astype(np.float32)
+    near, value = np.full((len(queries), width), -1), np.full((len(queries), width), -np.inf)
+    for first, longest, points, levels in opened:
+        ask = np.flatnonzero(longest * (1 + 1e-6) >= value[:, k])
+        if len(ask):
+            found, score = search(points, levels, queries[ask], width)
+            found = np.where(found >= 0, found + first, -1)
+            near[ask], value[ask] = best_first(np.hstack([near[ask], found]), np.hstack([value[ask], score * longest]), width)
+    return near
 
 
 def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, width: int = 128) -> DataFrame:
@@ -196,14 +251,15 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, width: int = 12
         ids = table.column("ids").combine_chunks()
         x = table.column("embedding").combine_chunks().flatten().to_numpy().reshape(len(table), -1)
         smallest = ids.values.to_numpy()[ids.offsets.to_numpy()[:-1]]
-        order = np.argsort(smallest)[np.random.default_rng(0).permutation(len(x))]
-        levels = build(lifted(x[order]))
+        order = np.argsort(smallest)
+        ranked, graphs = build_ranges(x[order])
+        order = order[ranked]
         return pa.table(
             {
                 "shard": table.column("shard")[:1].cast(pa.int32()),
                 "points": pa.array([x[order].tobytes()], pa.binary()),
                 "ids": pa.array([ids.take(pa.array(order)).to_pylist()], pa.list_(pa.list_(pa.int64()))),
-                "links": pa.array([[level.tobytes() for level in levels]], pa.list_(pa.binary())),
+                "links": pa.array([[[level.tobytes() for level in levels] for levels in graphs]], pa.list_(pa.list_(pa.binary()))),
             }
         )
 
@@ -216,13 +272,13 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, width: int = 12
                 if part.num_rows and part.column("points")[0].is_valid:
                     points, ids, links = (part.column(c)[0].as_py() for c in ("points", "ids", "links"))
                     x = np.frombuffer(points).reshape(len(ids), -1)
-                    graph, levels = lifted(x), [np.frombuffer(level, np.int32).reshape(-1, LINKS) for level in links]
+                    opened = open_ranges(x, [[np.frombuffer(level, np.int32).reshape(-1, LINKS) for level in levels] for levels in links])
                     part = part.slice(1)
                 if not part.num_rows:
                     continue
                 query_ids = part.column("query_id").to_pylist()
                 q = part.column("query").flatten().to_numpy().reshape(len(query_ids), -1)
-                found, _ = search(graph, levels, np.pad(q, ((0, 0), (0, 1))).astype(np.float32), width)
+                found = search_ranges(opened, q, k, width)
                 out = []
                 for query_id, own, near in zip(query_ids, q, found):
                     near = near[near >= 0]
@@ -235,7 +291,7 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, width: int = 12
 
     names = ["query_id", "vec_id", "score"]
     shard = F.pmod(F.xxhash64(F.col("ids")[0]), F.lit(shards)).cast("int").alias("shard")
-    schema = "shard int, points binary, ids array<array<bigint>>, links array<binary>"
+    schema = "shard int, points binary, ids array<array<bigint>>, links array<array<binary>>"
     graphs = stored(points.select("*", shard).groupBy("shard").applyInArrow(index, schema), "neighbours")
     every = F.explode(F.sequence(F.lit(0), F.lit(shards - 1))).alias("shard")
     asked = clean(queries).where(usual).distinct().select(F.col("vec_id").alias("query_id"), F.col("embedding").alias("query"), every)

@@ -327,6 +327,16 @@ def test_classifiers_on_odd_rows(spark, docs):
             assert score(docs.where("false"), model).count() == 0
 
 
+def test_neighbours_of_vectors_with_different_lengths():
+    chance = np.random.default_rng(3)
+    x = chance.normal(size=(3000, 32))
+    x *= np.exp(chance.normal(size=(3000, 1))) / np.linalg.norm(x, axis=1)[:, None]
+    order, graphs = neighbours.build_ranges(x)
+    near = neighbours.search_ranges(neighbours.open_ranges(x[order], graphs), x[:100], 10, 128)
+    best = np.argsort(-(x[:100] @ x.T), axis=1)[:, :10]
+    assert np.mean([len(set(order[a[a >= 0]][:10]) & set(b)) / 10 for a, b in zip(near, best)]) > 0.95
+
+
 @pytest.mark.parametrize("shard", [neighbours.SHARD, 1500])
 def test_neighbours_recall(spark, monkeypatch, shard):
     monkeypatch.setattr(neighbours, "SHARD", shard)
