@@ -150,3 +150,17 @@ def test_scored_stream_equals_scored_batch(spark, folder):
             total[2] += prediction == 0
     got = payments.stream_model_scoring(spark, folder, path).collect()
     assert {r.card_id: [r.total, r.flagged, r.normal] for r in got} == flagged
+
+
+def test_forests_are_fitted_on_few_partitions(spark, monkeypatch):
+    used = []
+
+    class Fit:
+        def fit(self, rows):
+            used.append((rows.rdd.getNumPartitions(), rows.count()))
+
+    monkeypatch.setattr(md, "forest", lambda *args, **params: Fit())
+    md.fit_assembled(spark.range(0, 5000, 1, 300))
+    monkeypatch.setattr(md, "PART_ROWS", 100)
+    md.fit_assembled(spark.range(0, 5000, 1, 300))
+    assert used == [(spark.sparkContext.defaultParallelism, 5000), (50, 5000)]
