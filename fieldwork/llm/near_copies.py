@@ -1,8 +1,11 @@
 """Near copies by exact Jaccard similarity of word shingles, with a token-group matrix.
 
 Two sets can only be similar enough if they agree on one of a few parts of the hash
-range, so documents that agree nowhere are never compared. Documents chained by such
-agreements are compared in blocks. In a block, similar documents form small groups
+range, so documents that agree nowhere are never compared. Unrelated documents agree by
+chance too, the more the larger the corpus, and would chain up most of it. So each set
+has a mark, the parities of its tokens over a few hundred cells, and agreements of sets
+whose marks differ in more cells than similar sets differ in tokens are dropped.
+Documents chained by the other agreements are compared in blocks. In a block, similar documents form small groups
 whose tokens are united. The share of a document's tokens in that union bounds its
 similarity to each member, and only groups that could qualify are opened.
 
@@ -37,6 +40,11 @@ CLASS = 1.25
 """Sizes of sets are classed in steps of this factor."""
 SPLITS, FEW_PARTS = 8, 16
 """Ways to split a set of at most so many parts when one of its parts is empty."""
+CELLS = 512
+"""Cells of a mark."""
+MARK = [f"mark{k}" for k in range(CELLS // 64)]
+FEW_SETS = 32
+"""Most sets that share a part and have all their marks compared in pairs."""
 MISS = 1e-10
 """Greatest chance that a pair just similar enough shares only parts with too few tokens to be keyed."""
 
@@ -70,6 +78,61 @@ def set_digests(keys: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return scatter(sums + np.diff(bounds).astype(np.uint64)).view(np.int64)
 
 
+def set_marks(keys: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """For each set, whether the number of its tokens in each cell is odd, as 64-bit words.
+
+    Every token that only one of two sets has changes one cell, so marks never differ in
+    more cells than their sets do in tokens.
+    """
+    sets = len(bounds) - 1
+    cell = np.repeat(np.arange(sets) * CELLS, np.diff(bounds)) + (scatter(keys) % np.uint64(CELLS)).astype(np.int64)
+    odd = np.bincount(cell, minlength=sets * CELLS).reshape(sets, CELLS) & 1
+    return np.packbits(odd.astype(np.uint8), axis=1).view(np.int64)
+
+
+def link_marks(group: np.ndarray, size: np.ndarray, marks: np.ndarray, least: float) -> tuple[np.ndarray, np.ndarray]:
+    """Links that chain all sets of a group which could reach the similarity ``least``, by their marks.
+
+    ``group`` is sorted. In a large group, each set in turn is chained with all sets up to
+    twice the greatest distance of similar ones. Sets within that distance need no turn of
+    their own, as whatever is similar to them has just been chained too.
+    """
+    first = np.flatnonzero(np.concatenate([[True], group[1:] != group[:-1]]))
+    count = np.diff(first, append=len(group))
+    most = np.floor(2 * np.maximum.reduceat(size, first) * (1 - least) / (1 + least) + 1e-9).astype(np.int64)
+    distance = lambda a, b: np.bitwise_count((marks[a] ^ marks[b]).view(np.uint64)).sum(axis=1, dtype=np.int64)
+    left, right = [], []
+    few, limit = np.repeat(count <= FEW_SETS, count), np.repeat(most, count)
+    for step in range(1, min(FEW_SETS, len(group))):
+        at = np.flatnonzero(few[step:] & (group[step:] == group[:-step]))
+        at = at[distance(at, at + step) <= limit[at]]
+        left.append(at)
+        right.append(at + step)
+    for k in np.flatnonzero(count > FEW_SETS):
+        rest, chain = np.arange(count[k]), np.arange(count[k])
+        while len(rest) > 1 and chain.any():
+            apart = distance(first[k] + rest[:1], first[k] + rest[1:])
+            near = rest[1:][apart <= 2 * most[k]]
+            others, at = np.unique(chain[near], return_index=True)
+            left.append(np.full(len(at), first[k] + rest[0]))
+            right.append(first[k] + near[at])
+            others = np.append(others, chain[rest[0]])
+            chain[np.isin(chain, others)] = others.min()
+            rest = rest[1:][apart > most[k]]
+    return np.concatenate([np.empty(0, np.int64), *left]), np.concatenate([np.empty(0, np.int64), *right])
+
+
+def chain_roots(left: np.ndarray, right: np.ndarray, size: int) -> np.ndarray:
+    """For each of ``size`` places, the smallest one that links between ``left`` and ``right`` chain it to."""
+    root = np.arange(size)
+    while (root[left] != root[right]).any():
+        low = np.minimum(root[left], root[right])
+        np.minimum.at(root, np.concatenate([root[left], root[right]]), np.concatenate([low, low]))
+        while (root[root] != root).any():
+            root = root[root]
+    return root
+
+
 def size_class(size: np.ndarray) -> np.ndarray:
     return np.floor(np.log(size) / np.log(CLASS) + 1e-9).astype(np.int64)
 
@@ -214,8 +277,8 @@ def near_copies(docs: DataFrame, width: int = 5, least: int = 80, block: int = B
     ``component_id``, the smallest id that can be reached by links, its own included.
     Texts without words are linked with nothing; equal sets are always linked. Rows with
     a null id are linked like others but never name a group, unless it has no other id.
-    Nothing is sampled: every pair that is similar enough shares a part, and in a chain of
-    shared parts only documents already known to be in one group are not compared.
+    Nothing is sampled: every pair that is similar enough shares a part and has marks that
+    are close, and in a chain of such agreements only documents already known to be in one group are not compared.
     ``block`` is about how many tokens are compared at a time; it does not change results.
     """
 
@@ -224,7 +287,8 @@ def near_copies(docs: DataFrame, width: int = 5, least: int = 80, block: int = B
             for part in slices(batch, 1, SLICE_CHARS):
                 keys, bounds = shingle_sets(part.column(1), width)
                 columns = [part.column(0), pa.array(np.diff(bounds)), pa.array(set_digests(keys, bounds)), part.column(2)]
-                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "size", "digest", "tag"])
+                marks = [pa.array(word) for word in set_marks(keys, bounds).T]
+                yield pa.RecordBatch.from_arrays([*columns, *marks], ["doc_id", "size", "digest", "tag", *MARK])
 
     def key_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()  # a task keys each set once, however many copies it reads
@@ -237,20 +301,36 @@ def near_copies(docs: DataFrame, width: int = 5, least: int = 80, block: int = B
                 key, owner = part_keys(keys, bounds, least / 100)
                 if len(key):
                     bucket = (key % np.uint64(buckets)).astype(np.int64)
-                    # half a key is enough within a bucket: a false agreement only adds a comparison
+                    # half a key is enough within a bucket: a false agreement only adds a comparison of marks
                     columns = [(key >> np.uint64(32)).astype(np.uint32), digest[owner]]
                     yield pa.RecordBatch.from_arrays(pack(bucket, columns), ["bucket", "keys", "nodes"])
 
     def agree(table: pa.Table) -> pa.Table:
-        """Star-shaped links among the sets that share a part."""
+        """The sets that share a part; sets that share several parts with the same others stand there once."""
         key = np.concatenate([np.frombuffer(x, np.uint32) for x in table.column("keys").to_pylist()])
         node = np.concatenate([np.frombuffer(x, np.int64) for x in table.column("nodes").to_pylist()])
         order = np.lexsort((node, key))
         key, node = key[order], node[order]
+        new = np.concatenate([[True], (key[1:] != key[:-1]) | (node[1:] != node[:-1])])
+        key, node = key[new], node[new]
         first = np.flatnonzero(np.concatenate([[True], key[1:] != key[:-1]]))
-        head = np.repeat(node[first], np.diff(first, append=len(key)))
-        pairs = np.unique(np.stack([node, head])[:, node != head], axis=1)
-        return pa.table({"a": pa.array(pairs[0]), "b": pa.array(pairs[1])})
+        count = np.diff(first, append=len(key))
+        name = np.add.reduceat(scatter(node.view(np.uint64)), first).view(np.int64)
+        chosen = np.zeros(len(first), bool)
+        chosen[np.unique(name, return_index=True)[1]] = True
+        chosen = np.repeat(chosen & (count > 1), count)
+        return pa.table({"party": pa.array(np.repeat(name, count)[chosen]), "node": pa.array(node[chosen])})
+
+    def sift(table: pa.Table) -> pa.Table:
+        """Star-shaped links that chain the sets of each party whose marks are close enough."""
+        party, node, size = (table.column(c).to_numpy() for c in ("party", "node", "size"))
+        marks = np.stack([table.column(c).to_numpy() for c in MARK], axis=1)
+        order = np.argsort(party, kind="stable")
+        left, right = link_marks(party[order], size[order], marks[order], least / 100)
+        nodes, place = np.unique(node[order], return_inverse=True)
+        root = chain_roots(place[left], place[right], len(nodes))
+        linked = root != np.arange(len(nodes))
+        return pa.table({"a": pa.array(nodes[linked]), "b": pa.array(nodes[root[linked]])})
 
     def tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -274,9 +354,13 @@ def near_copies(docs: DataFrame, width: int = 5, least: int = 80, block: int = B
     buckets = max(int(spark.conf.get("spark.sql.shuffle.partitions")), docs.count() // 2000)
     plain = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     plain = plain.withColumn("tag", F.xxhash64("doc_id", "text"))  # an id, or none, may have many texts
-    rows = stored(plain.mapInArrow(summarise, "doc_id long, size long, digest long, tag long"), "near_copies")
+    marks = ", ".join(f"{c} long" for c in MARK)
+    rows = stored(plain.mapInArrow(summarise, f"doc_id long, size long, digest long, tag long, {marks}"), "near_copies")
     keyed = plain.mapInArrow(key_parts, "bucket long, keys binary, nodes binary")
-    shared = keyed.groupBy("bucket").applyInArrow(agree, "a long, b long")
+    parties = keyed.groupBy("bucket").applyInArrow(agree, "party long, node long").distinct()
+    marked = rows.where("size > 0").groupBy("digest").agg(*[F.first(c).alias(c) for c in ["size", *MARK]])
+    marked = parties.join(marked, F.col("node") == F.col("digest")).drop("digest")
+    shared = marked.groupBy(F.pmod("party", F.lit(buckets)).alias("bucket")).applyInArrow(sift, "a long, b long")
     chains = stored(components(shared), "near_copies")
     sizes = rows.where("size > 0").groupBy("digest").agg(F.min("tag").alias("tag"), F.first("size").alias("size"))
     chained = chains.join(sizes, F.col("node") == F.col("digest")).select("node", F.col("root").alias("chain"), "tag", "size")

@@ -185,6 +185,42 @@ def test_small_near_copies_share_a_part():
     assert all(a & b for a, b in zip(found[::2], found[1::2]))
 
 
+def test_marks_keep_similar_sets_together():
+    """Sets that differ as much as 80 percent allow, in small groups and a large one, among unrelated sets."""
+    rng = np.random.default_rng(7)
+    sets, group = [], []
+    for k, copies in enumerate([2, 2, 3, 20, 90]):
+        full = rng.integers(0, 2**64, 120, dtype=np.uint64)
+        for _ in range(copies):
+            sets += [np.sort(full[rng.permutation(120)[:96]]), rng.integers(0, 2**64, 120, dtype=np.uint64)]
+            group += [k, k]
+        sets.append(full)
+        group.append(k)
+    bounds = np.append(0, np.cumsum([len(x) for x in sets]))
+    marks = near_copies.set_marks(np.concatenate(sets), bounds)
+    left, right = near_copies.link_marks(np.array(group), np.diff(bounds), marks, 0.8)
+    root = np.arange(len(sets))
+    for a, b in zip(left, right):
+        root[root == root[b]] = root[a]
+    related = [len(np.intersect1d(x, sets[max(np.flatnonzero(np.array(group) == k))])) > 0 for x, k in zip(sets, group)]
+    assert len({(k, r) for k, r, own in zip(group, root, related) if own}) == 5
+    assert len(set(root)) == 5 + related.count(False)
+
+
+def test_chance_agreements_are_not_compared(spark, monkeypatch):
+    """Texts of made-up words that share short phrases, but are not alike, and one pair that is."""
+    rng = np.random.default_rng(8)
+    phrases = [" ".join(f"p{x}" for x in rng.integers(0, 99, 5)) for _ in range(12)]
+    texts = [" ".join(f"{phrases[p]} w{rng.integers(0, 10**9)}" for p in rng.permutation(12)[:6]) for _ in range(600)]
+    texts.append(texts[0] + " end")
+    tables = []
+    plain = near_copies.stored
+    monkeypatch.setattr(near_copies, "stored", lambda df, job: tables.append(plain(df, job)) or tables[-1])
+    found = near_copies.near_copies(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert {r.doc_id for r in found if r.component_id != r.doc_id} == {600}
+    assert next(t for t in tables if "tokens" in t.columns).count() == 2
+
+
 def test_token_group_matrix_joins_what_pairs_join():
     """Small sets over few tokens, each compared with every other, on one side or both."""
     random = np.random.default_rng(4)
