@@ -43,35 +43,40 @@ class SuffixAutomaton:
         return copy
 
     def add(self, passage: list[int]) -> None:
+        follow, link, length = self.next, self.link, self.length
         last = 0
         for word in passage:
-            if word in self.next[last]:
-                following = self.next[last][word]
-                last = following if self.length[following] == self.length[last] + 1 else self.split(last, word, following)
+            following = follow[last].get(word)
+            if following is not None:
+                last = following if length[following] == length[last] + 1 else self.split(last, word, following)
                 continue
-            self.next.append({})
-            self.length.append(self.length[last] + 1)
-            self.link.append(0)
-            new, state, last = len(self.link) - 1, last, len(self.link) - 1
-            while state >= 0 and word not in self.next[state]:
-                self.next[state][word] = new
-                state = self.link[state]
-            if state >= 0:
-                following = self.next[state][word]
-                exact = self.length[following] == self.length[state] + 1
-                self.link[new] = following if exact else self.split(state, word, following)
+            new, state = len(link), last
+            follow.append({})
+            length.append(length[last] + 1)
+            link.append(0)
+            while state >= 0:
+                following = follow[state].setdefault(word, new)
+                if following != new:
+                    exact = length[following] == length[state] + 1
+                    link[new] = following if exact else self.split(state, word, following)
+                    break
+                state = link[state]
+            last = new
 
     def matches(self, passage: list[int]) -> list[int]:
         """At each word, the length of the longest added string that ends there."""
+        follow, link, length = self.next, self.link, self.length
         state, size, found = 0, 0, []
         for word in passage:
-            while state and word not in self.next[state]:
-                state = self.link[state]
-                size = self.length[state]
-            if word in self.next[state]:
-                state, size = self.next[state][word], size + 1
-            else:
+            following = follow[state].get(word)
+            while following is None and state:
+                state = link[state]
+                size = length[state]
+                following = follow[state].get(word)
+            if following is None:
                 size = 0
+            else:
+                state, size = following, size + 1
             found.append(size)
         return found
 
@@ -86,26 +91,28 @@ def match_passages(table: pa.Table) -> pa.Table:
     Of equal passages the first is added and the second matched; the others share its answer.
     """
     words, docs, size, parts = read_runs(table, np.uint64)
+    codes = np.unique(words, return_inverse=True)[1]  # small numbers are looked up faster than hashes
     ends = np.cumsum(size)
     passages = zip(docs.tolist(), (ends - size).tolist(), ends.tolist(), parts.tolist())
-    automaton, keys, holders, askers = SuffixAutomaton(), [np.empty(0, np.uint64)], [np.empty(0, np.int64)], [np.empty(0, np.int64)]
+    automaton, places, asked = SuffixAutomaton(), [np.empty(0, np.int64)], [(0, 0, 0)]
     known: dict[bytes, np.ndarray | None] = {}
     for doc, group in groupby(sorted(passages), key=lambda p: p[0]):
-        own = [(words[a:b], part) for _, a, b, part in group]
-        for passage, part in own:
-            long = known.get(passage.tobytes())
-            if long is None:
-                long = np.array(automaton.matches(passage.tolist())[WINDOW - 1 :]) >= WINDOW
-                if passage.tobytes() in known:
-                    known[passage.tobytes()] = long
-            keys.append(doubled(passage, WINDOW, combine)[long])
-            holders.append(np.full(long.sum(), doc))
-            askers.append(np.full(long.sum(), part))
-        for passage, _ in own:
-            if passage.tobytes() not in known:
-                known[passage.tobytes()] = None
+        own = [(codes[a:b], codes[a:b].tobytes(), a, part) for _, a, b, part in group]
+        for passage, name, at, part in own:
+            held = known.get(name)
+            if held is None:
+                held = np.array([k for k, size in enumerate(automaton.matches(passage.tolist())[WINDOW - 1 :]) if size >= WINDOW], np.int64)
+                if name in known:
+                    known[name] = held
+            if len(held):
+                places.append(held + at)
+                asked.append((len(held), doc, part))
+        for passage, name, *_ in own:
+            if name not in known:
+                known[name] = None
                 automaton.add(passage.tolist())
-    keys, holders, askers = np.concatenate(keys), np.concatenate(holders), np.concatenate(askers)
+    count, holders, askers = np.array(asked, np.int64).T
+    keys, holders, askers = doubled(words, WINDOW, combine)[np.concatenate(places)], np.repeat(holders, count), np.repeat(askers, count)
     order = np.lexsort((holders, keys))
     keys, holders, askers = keys[order], holders[order], askers[order]
     new = np.ones(len(keys), bool)
