@@ -360,7 +360,7 @@ def near_copies(docs: DataFrame, width: int = 5, least: int = 80, block: int = B
     parties = keyed.groupBy("bucket").applyInArrow(agree, "party long, node long").distinct()
     marked = rows.where("size > 0").groupBy("digest").agg(*[F.first(c).alias(c) for c in ["size", *MARK]])
     marked = parties.join(marked, F.col("node") == F.col("digest")).drop("digest")
-    shared = marked.groupBy(F.pmod("party", F.lit(buckets)).alias("bucket")).applyInArrow(sift, "a long, b long")
+    shared = marked.groupBy(F.pmod("party", F.lit(8 * buckets)).alias("bucket")).applyInArrow(sift, "a long, b long")
     chains = stored(components(shared), "near_copies")
     sizes = rows.where("size > 0").groupBy("digest").agg(F.min("tag").alias("tag"), F.first("size").alias("size"))
     chained = chains.join(sizes, F.col("node") == F.col("digest")).select("node", F.col("root").alias("chain"), "tag", "size")
