@@ -9,7 +9,7 @@ import pytest
 from conftest import duck_for
 
 from fieldwork.operators import cleaning
-from fieldwork.plans import registry
+from fieldwork.plans import payments, registry
 from fieldwork.sources.tables import from_records
 
 
@@ -56,3 +56,10 @@ def test_enrich_from_cache(spark):
     assert (got[1].missing, got[1].search_title) == (False, None)
     assert (got[2].missing, got[2].search_title) == (True, "Beta Gamma")
     assert (got[3].missing, got[3].search_title, got[3].poster) == (True, "Delta", None)
+
+
+def test_one_row_per_key_without_an_aggregate_per_column(spark, small_dir):
+    rows = spark.createDataFrame([(1, "a"), (1, "a"), (2, None), (None, "b"), (None, "b")], "id int, x string")
+    assert sorted(map(tuple, cleaning.one_per_key(rows, "id").collect()), key=str) == [(1, "a"), (2, None), (None, "b")]
+    for table in (payments.payments(spark, small_dir), payments.labelled(spark, small_dir), payments.clean_payments(spark, small_dir)):
+        assert "Aggregate" not in table._jdf.queryExecution().executedPlan().toString()
