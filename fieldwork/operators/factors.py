Sum each user's ratings once for vectors and explanations (explain_recommendations)

Symptom: explain_recommendations went over the rating history twice to sum each user's moments, once plain for the user vectors and once weighted for the explanations. Every rating became a row of 258 numbers before it was added up.
Evidence: the two aggregates took 60 of 111 CPU seconds, wrote 137 of 245 MB of shuffle and spilled 844 of 946 MB in a local run's event log (380,680 ratings).
Fix: ratings are brought together by user, a rebalance splitting users with very many of them, and NumPy adds up both sums in one pass; the result is kept on disk for its two readers. fold_in_users, recommend_for_users and membership_flags use the same sums.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1530 -> 811 s, shuffle 8.09 -> 1.30 GB, spill 0.00 -> 0.00 GB, read 5.90 -> 2.81 GB, longest task 21 -> 19 s, peak JVM execution memory of a task 585 -> 585 MB; at 6 GB of input CPU 6105 -> 2264 s, shuffle 46.38 -> 7.48 GB, spill 4.86 -> 4.88 GB, read 33.78 -> 16.24 GB, longest task 30 -> 28 s, peak JVM execution memory of a task 757 -> 900 MB; with hot keys, at 1 GB of input CPU 1405 -> 752 s, shuffle 8.04 -> 1.30 GB, spill 0.00 -> 0.00 GB, read 5.86 -> 2.81 GB, longest task 17 -> 20 s, peak JVM execution memory of a task 589 -> 719 MB.

@@ -1,10 +1,9 @@
 """Latent factor operators: user fold-in, top-N recommendation and score explanations.
 
-Per-user normal equations are summed on the JVM: each rating contributes one
-vector ``[1, r, b, v, vec(v v'), v (r - b)]`` and ``Summarizer.sum`` adds them
-per user with partial aggregation, so a user with millions of ratings costs
-one fixed-size buffer per partition. Only the k-by-k solves run in Python,
-batched per Arrow record batch with NumPy.
+Per-user normal equations are summed in two steps. Ratings are brought together
+by user and NumPy adds up each user's share of an Arrow record batch, then
+``Summarizer.sum`` adds these shares, so a user with millions of ratings costs
+one fixed-size row per batch. The k-by-k solves also run in NumPy, per batch.
 """
 
 from __future__ import annotations
@@ -13,6 +12,8 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame, Window
@@ -29,38 +30,52 @@ MAX_SCORES = 10_000_000
 HEAVY = 20_000
 
 
-def _outer(v: F.Column) -> F.Column:
-    return F.flatten(F.transform(v, lambda a: F.transform(v, lambda b: a * b)))
-
-
 def user_moments(history: DataFrame, k: int, weighted: bool = False) -> DataFrame:
     """Per user the summed moments of its ratings against item factors.
 
-    ``history``: ``user_id, r, b, v`` (v an array of k doubles). Returns
-    ``user_id, m`` where ``m`` is ``[n, sum r, sum b, sum v, sum w v v', sum v (r - b)]``
-    and ``w`` is ``r`` when ``weighted`` else 1.
-    """
-    v = F.col("v")
-    w = F.col("r") if weighted else F.lit(1.0)
-    vv = F.transform(_outer(v), lambda x: x * w)
-    vrb = F.transform(v, lambda x: x * (F.col("r") - F.col("b")))
-    parts = F.concat(F.array(F.lit(1.0), F.col("r"), F.col("b")), v, vv, vrb)
-    vec = history.select("user_id", array_to_vector(parts).alias("_m"))
-    return vec.groupBy("user_id").agg(Summarizer.sum(F.col("_m")).alias("_s")).select("user_id", vector_to_array("_s").alias("m"))
+    ``history``: ``user_id, r, b, v`` (v an array of k doubles), without nulls. Returns
+    ``user_id, m`` where ``m`` is ``[n, sum r, sum b, sum v, sum v (r - b), sum v v']``,
+    followed by ``sum r v v'`` when ``weighted``.
 
+    The rebalance sends a user's ratings to one task, or to several where they are too many for one.
+    """
 
-def _solve_batch(m: np.ndarray, k: int, lam: float, tau: float) -> tuple[np.ndarray, np.ndarray]:
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if batch.num_rows == 0:
+                continue
+            values = batch.column("v").flatten()
+            if values.null_count or any(c.null_count for c in batch.columns):
+                raise ValueError("a rating lacks its user, its value or a film factor")
+            if pc.any(pc.not_equal(pc.list_value_length(batch.column("v")), k)).as_py():
+                raise ValueError(f"a film has other than {k} factors")
+            user, r, b = (batch.column(c).to_numpy() for c in ("user_id", "r", "b"))
+            v = values.to_numpy().reshape(-1, k)
+            vv = (v[:, :, None] * v[:, None, :]).reshape(-1, k * k)
+            parts = [np.column_stack([np.ones(len(r)), r, b]), v, v * (r - b)[:, None], vv]
+            if weighted:
+                parts.append(vv * r[:, None])
+            first = np.flatnonzero(np.append(True, user[1:] != user[:-1]))
+            m = np.hstack([np.add.reduceat(part, first) for part in parts])
+            yield pa.RecordBatch.from_pydict({"user_id": user[first], "m": pa.array(list(m))})
+
+    by_user = history.select("user_id", "r", "b", "v").hint("rebalance", "user_id").sortWithinPartitions("user_id")
+    shares = by_user.mapInArrow(add_up, "user_id long, m array<double>").select("user_id", array_to_vector("m").alias("_m"))
+    return shares.groupBy("user_id").agg(Summarizer.sum(F.col("_m")).alias("_s")).select("user_id", vector_to_array("_s").alias("m"))
+
+
+def _solve_batch(m: np.ndarray, k: int, lam: float, tau: float) -> np.ndarray:
     """Solve ``(lam S_vv + tau I) u = lam S_v(r-b)`` for a batch; zeros where singular."""
     n = m.shape[0]
-    svv = m[:, 3 + k: 3 + k + k * k].reshape(n, k, k)
-    svrb = m[:, 3 + k + k * k: 3 + 2 * k + k * k]
+    svrb = m[:, 3 + k: 3 + 2 * k]
+    svv = m[:, 3 + 2 * k: 3 + 2 * k + k * k].reshape(n, k, k)
     a = lam * svv + tau * np.eye(k)[None, :, :]
     rhs = lam * svrb
     u = np.zeros((n, k))
     ok = np.abs(np.linalg.det(a)) > 1e-300
     if ok.any():
         u[ok] = np.linalg.solve(a[ok], rhs[ok][:, :, None])[:, :, 0]
-    return u, a
+    return u
 
 
 def fold_in(moments: DataFrame, k: int, lam: float = LAM, tau: float = TAU, gamma: float = GAMMA) -> DataFrame:
@@ -76,7 +91,7 @@ def fold_in(moments: DataFrame, k: int, lam: float = LAM, tau: float = TAU, gamm
             if pdf.empty:
                 continue
             m = np.stack(pdf["m"].to_numpy())
-            u, _ = _solve_batch(m, k, lam, tau)
+            u = _solve_batch(m, k, lam, tau)
             n = m[:, 0]
             sv = m[:, 3: 3 + k]
             bias = lam * (m[:, 1] - np.einsum("ij,ij->i", u, sv) - m[:, 2]) / (lam * n + gamma)
@@ -86,7 +101,7 @@ def fold_in(moments: DataFrame, k: int, lam: float = LAM, tau: float = TAU, gamm
 
 
 def inverse_systems(moments: DataFrame, k: int, lam: float, tau: float) -> DataFrame:
-    """Per user the flattened inverse of ``lam sum w v v' + tau I``."""
+    """Per user the flattened inverse of ``lam sum w v v' + tau I``; ``w`` is ``r`` for weighted moments, else 1."""
     schema = "user_id long, a_inv array<double>"
 
     def inv(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -94,7 +109,7 @@ def inverse_systems(moments: DataFrame, k: int, lam: float, tau: float) -> DataF
             if pdf.empty:
                 continue
             m = np.stack(pdf["m"].to_numpy())
-            _, a = _solve_batch(m, k, lam, tau)
+            a = lam * m[:, -k * k:].reshape(-1, k, k) + tau * np.eye(k)
             yield pd.DataFrame({"user_id": pdf["user_id"].to_numpy(), "a_inv": list(np.linalg.inv(a).reshape(len(pdf), k * k))})
 
     return moments.mapInPandas(inv, schema)

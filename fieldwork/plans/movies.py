@@ -1,14 +1,15 @@
 """Film catalogue, interaction snapshots and recommendation jobs, for every user at once.
 
 Ratings and the action log are merged into snapshots by keyed aggregates;
-users are folded into the film factor space from per-user moments summed on
-the JVM; recommendations score each task's users against the size-checked,
+users are folded into the film factor space from per-user moments of their
+ratings; recommendations score each task's users against the size-checked,
 broadcast film factor table and keep a local top-N, so users x films is never
 shuffled.
 """
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -316,18 +317,20 @@ def fold_in_users(spark: SparkSession, sf_dir: str) -> DataFrame:
     return fx.fold_in(fx.user_moments(h, RANK), RANK)
 
 
-def _recommendations(spark: SparkSession, sf_dir: str, n: int = 18) -> tuple[DataFrame, DataFrame]:
+def _recommendations(spark: SparkSession, sf_dir: str, n: int = 18, weighted: bool = False) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Top-n unseen films per user, the ratings they rest on, and each user's moments of these ratings."""
     h = history(spark, sf_dir).cache()
-    users = fx.fold_in(fx.user_moments(h, RANK), RANK)
+    moments = fx.user_moments(h, RANK, weighted)
+    users = fx.fold_in(moments, RANK)
     seen = h.groupBy("user_id").agg(F.collect_list("movie_id").alias("seen"))
     recs = fx.top_n(users.join(seen, "user_id"), item_factors(spark, sf_dir), RANK, n)
-    return recs, h
+    return recs, h, moments
 
 
 def recommend_for_users(spark: SparkSession, sf_dir: str, n: int = 18, out_dir: str | None = None) -> DataFrame:
     """Top-n unseen films per user with titles and rating statistics; written per user."""
     out_dir = out_dir or work_dir(spark, "recommend_for_users")
-    recs, h = _recommendations(spark, sf_dir, n)
+    recs, h, _ = _recommendations(spark, sf_dir, n)
     stats = h.groupBy("movie_id").agg(F.avg("r").alias("mean_rating"), F.count(F.lit(1)).alias("n_ratings"))
     m = read_table(spark, sf_dir, "movies").select("movie_id", "title")
     out = recs.join(m, "movie_id", "left").join(stats, "movie_id", "left").select(
@@ -339,7 +342,7 @@ def recommend_for_users(spark: SparkSession, sf_dir: str, n: int = 18, out_dir:
 
 def membership_flags(spark: SparkSession, sf_dir: str) -> DataFrame:
     """For each recommended (user, film): liked, on the watchlist, and recommended."""
-    recs, _ = _recommendations(spark, sf_dir)
+    recs, _, _ = _recommendations(spark, sf_dir)
     ls = list_snapshots(spark, sf_dir)
     flags = ls.groupBy("user_id", "movie_id").agg(
         F.max(F.col("list") == "likes").alias("liked"), F.max(F.col("list") == "watchlist").alias("on_watchlist")
@@ -351,10 +354,12 @@ def membership_flags(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def explain_recommendations(spark: SparkSession, sf_dir: str, k: int = 3, weighted: bool = True) -> DataFrame:
     """The k past ratings contributing most to each recommendation's score, with past film titles."""
-    recs, h = _recommendations(spark, sf_dir)
+    recs, h, moments = _recommendations(spark, sf_dir, weighted=weighted)
+    # The user vectors and the inverses both read the moments; on disk they take no memory from the tasks.
+    moments.persist(StorageLevel.DISK_ONLY)
     hh = h if weighted else h.withColumn("r", F.lit(1.0))
     tau = fx.TAU if weighted else fx.UNWEIGHTED_TAU
-    inv = fx.inverse_systems(fx.user_moments(hh, RANK, weighted=True), RANK, fx.LAM, tau)
+    inv = fx.inverse_systems(moments, RANK, fx.LAM, tau)
     past = hh.select("user_id", F.col("movie_id").alias("past_movie_id"), "r", "v")
     c = fx.contributions(recs.select("user_id", "movie_id"), inv, past, item_factors(spark, sf_dir), RANK, k)
     m = read_table(spark, sf_dir, "movies").select(F.col("movie_id").alias("past_movie_id"), F.col("title").alias("_t"))

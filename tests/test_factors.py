@@ -35,6 +35,40 @@ def test_fold_in_matches_numpy(spark, small):
         assert np.allclose(got[u].factors, uvec) and abs(got[u].user_bias - bias) < 1e-9
 
 
+def test_one_set_of_moments_serves_vectors_and_explanations(spark, small):
+    """Weighted moments hold the plain sums too, also where a user's ratings come in several batches and some come twice."""
+    items, ratings, idf, rdf = small
+    hist = rdf.unionByName(rdf.where("user_id < 3")).join(idf, "movie_id").select("user_id", "r", "v", "b")
+    size = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "4")
+    try:
+        moments = fx.user_moments(hist, 2, weighted=True)
+        vectors = {r.user_id: r for r in fx.fold_in(moments, 2).collect()}
+        inverses = {r.user_id: r.a_inv for r in fx.inverse_systems(moments, 2, fx.LAM, fx.TAU).collect()}
+    finally:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", size)
+    vec = {i: (np.array(v), b) for i, v, b in items}
+    assert len(vectors) == len(inverses) == 8
+    for u in range(1, 9):
+        rows = [(*vec[m], r) for uu, m, r in ratings if uu == u] * (2 if u < 3 else 1)
+        plain = fx.LAM * sum(np.outer(v, v) for v, _, _ in rows) + fx.TAU * np.eye(2)
+        weighted = fx.LAM * sum(r * np.outer(v, v) for v, _, r in rows) + fx.TAU * np.eye(2)
+        assert vectors[u].n == len(rows)
+        assert np.allclose(vectors[u].factors, np.linalg.solve(plain, fx.LAM * sum(v * (r - b) for v, b, r in rows)))
+        assert np.allclose(inverses[u], np.linalg.inv(weighted).ravel())
+
+
+@pytest.mark.parametrize("row", [(1, None, [1.0, 0.0], 0.0), (1, 5.0, None, 0.0), (1, 5.0, [1.0, None], 0.0), (1, 5.0, [1.0, 0.0], None), (1, 5.0, [1.0], 0.0)])
+def test_moments_refuse_ratings_without_value_or_factors(spark, row):
+    rows = spark.createDataFrame([row, (2, 3.0, [0.5, 0.5], 0.1)], "user_id long, r double, v array<double>, b double")
+    with pytest.raises(Exception, match="a rating lacks|other than 2 factors"):
+        fx.user_moments(rows, 2).collect()
+
+
+def test_no_ratings_give_no_moments(spark):
+    assert fx.user_moments(spark.createDataFrame([], "user_id long, r double, v array<double>, b double"), 2).collect() == []
+
+
 def test_single_rating_example(spark):
     items = spark.createDataFrame([(1, [1.0, 0.0], 0.0)], "movie_id long, v array<double>, b double")
     hist = spark.createDataFrame([(1, 5.0)], "user_id long, r double").crossJoin(items).select("user_id", "r", "v", "b")
