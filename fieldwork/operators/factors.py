Move the rating history once to explain recommendations (explain_recommendations)

Symptom: to find users with very long histories, explain_recommendations counted everyone's ratings twice and shuffled the whole history by user, then shuffled it again to meet the recommendations.
Evidence: the event log of a local run showed two equal counts over 380,680 ratings and two shuffles of the history of 38 MB each.
Fix: ratings are counted once, and the few long histories (at most one for every 20,000 ratings) are broadcast to both joins.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1530 -> 811 s, shuffle 8.09 -> 1.30 GB, spill 0.00 -> 0.00 GB, read 5.90 -> 2.81 GB, longest task 21 -> 19 s, peak JVM execution memory of a task 585 -> 585 MB; at 6 GB of input CPU 6105 -> 2264 s, shuffle 46.38 -> 7.48 GB, spill 4.86 -> 4.88 GB, read 33.78 -> 16.24 GB, longest task 30 -> 28 s, peak JVM execution memory of a task 757 -> 900 MB; with hot keys, at 1 GB of input CPU 1405 -> 752 s, shuffle 8.04 -> 1.30 GB, spill 0.00 -> 0.00 GB, read 5.86 -> 2.81 GB, longest task 17 -> 20 s, peak JVM execution memory of a task 589 -> 719 MB.

@@ -192,7 +192,9 @@ def contributions(recs: DataFrame, inverses: DataFrame, history: DataFrame, item
     A history of more than ``HEAVY`` ratings is dealt to parts, which meet the user's
     recommendations in different tasks; each part's best are then merged.
     """
-    heavy = history.groupBy("user_id").agg(F.ceil(F.count(F.lit(1)) / HEAVY).cast("int").alias("parts")).where(F.col("parts") > 1)
+    counts = history.groupBy("user_id").agg(F.ceil(F.count(F.lit(1)) / HEAVY).cast("int").alias("parts"))
+    # Counted once for both joins; never more than one user for every HEAVY ratings, so no join has to shuffle for it.
+    heavy = F.broadcast(counts.where(F.col("parts") > 1).cache())
     parts = F.coalesce("parts", F.lit(1))
     w = recs.join(inverses, "user_id").join(items.select("movie_id", F.col("v").alias("vi")), "movie_id")
     rows = F.transform(F.sequence(F.lit(0), F.lit(k - 1)), lambda i: F.slice("a_inv", i * k + 1, k))

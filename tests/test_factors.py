@@ -112,6 +112,22 @@ def test_contributions_match_numpy(spark, small, monkeypatch, heavy):
                 assert got[u, i, place][0] == m and got[u, i, place][1] == pytest.approx(-c)
 
 
+def test_history_moves_once_to_meet_recommendations(spark, small):
+    """Long histories are looked up without a shuffle, also where Spark would not choose that by itself."""
+    items, ratings, idf, rdf = small
+    past = rdf.join(idf, "movie_id").select("user_id", F.col("movie_id").alias("past_movie_id"), "r", "v")
+    inverses = spark.createDataFrame([(1, [1.0, 0.0, 0.0, 1.0])], "user_id long, a_inv array<double>")
+    recs = spark.createDataFrame([(1, 1)], "user_id long, movie_id long")
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = fx.contributions(recs, inverses, past, idf, 2)._jdf.queryExecution().sparkPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    lookups = [line for line in plan.splitlines() if "Join" in line and "LeftOuter" in line]
+    assert len(lookups) == 2 and all("BroadcastHashJoin" in line for line in lookups)
+
+
 def test_membership_flags(spark):
     from fieldwork.plans import movies
 
