Read the film factors once per run (explain_recommendations)

Symptom: explain_recommendations read the film factor table four times: to join the history, to count the films, to fetch them for scoring, and to explain.
Evidence: four scans of 57,071 rows each in a local run's event log.
Fix: the factors are cached before the first use, as the history already is, and every later step finds them there. recommend_for_users and membership_flags read them once as well.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1530 -> 811 s, shuffle 8.09 -> 1.30 GB, spill 0.00 -> 0.00 GB, read 5.90 -> 2.81 GB, longest task 21 -> 19 s, peak JVM execution memory of a task 585 -> 585 MB; at 6 GB of input CPU 6105 -> 2264 s, shuffle 46.38 -> 7.48 GB, spill 4.86 -> 4.88 GB, read 33.78 -> 16.24 GB, longest task 30 -> 28 s, peak JVM execution memory of a task 757 -> 900 MB; with hot keys, at 1 GB of input CPU 1405 -> 752 s, shuffle 8.04 -> 1.30 GB, spill 0.00 -> 0.00 GB, read 5.86 -> 2.81 GB, longest task 17 -> 20 s, peak JVM execution memory of a task 589 -> 719 MB.

@@ -319,11 +319,12 @@ def fold_in_users(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def _recommendations(spark: SparkSession, sf_dir: str, n: int = 18, weighted: bool = False) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Top-n unseen films per user, the ratings they rest on, and each user's moments of these ratings."""
+    items = item_factors(spark, sf_dir).cache()
     h = history(spark, sf_dir).cache()
     moments = fx.user_moments(h, RANK, weighted)
     users = fx.fold_in(moments, RANK)
     seen = h.groupBy("user_id").agg(F.collect_list("movie_id").alias("seen"))
-    recs = fx.top_n(users.join(seen, "user_id"), item_factors(spark, sf_dir), RANK, n)
+    recs = fx.top_n(users.join(seen, "user_id"), items, RANK, n)
     return recs, h, moments
 
 

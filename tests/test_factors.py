@@ -162,3 +162,15 @@ def test_trained_factors_beat_bias_baseline_on_held_out_ratings(spark):
     assert res["model"] < res["baseline"]
     rows = movies.train_item_factors(spark, folder).collect()
     assert rows and all(len(x.factors) == 15 and all(np.isfinite(x.factors)) and np.isfinite(x.bias) for x in rows)
+
+
+def test_film_factors_are_read_once(spark, small_dir):
+    """The scan that joins the history also serves scoring and explanations."""
+    from fieldwork.plans import movies
+
+    spark.catalog.clearCache()
+    explained = movies.explain_recommendations(spark, small_dir)
+    assert movies.item_factors(spark, small_dir).storageLevel.useMemory
+    plan = explained._jdf.queryExecution().optimizedPlan().toString()
+    assert not [line for line in plan.splitlines() if "Relation [" in line and "factors#" in line]
+    assert explained.where("position > 3 or contribution is null").count() == 0 < explained.count()
