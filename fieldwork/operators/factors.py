Join films before the inverses they are multiplied with (explain_recommendations)

Symptom: each user's inverse of 225 numbers was repeated for every recommendation and then shuffled by film to find the film's 15 factors.
Evidence: in local runs without broadcast joins, shuffle written fell from 158 to 109 MB when only the order of these two joins changed; tasks took 55 CPU seconds before and 54 after.
Fix: recommendations find their film's factors first and meet the inverses by user afterwards.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1530 -> 811 s, shuffle 8.09 -> 1.30 GB, spill 0.00 -> 0.00 GB, read 5.90 -> 2.81 GB, longest task 21 -> 19 s, peak JVM execution memory of a task 585 -> 585 MB; at 6 GB of input CPU 6105 -> 2264 s, shuffle 46.38 -> 7.48 GB, spill 4.86 -> 4.88 GB, read 33.78 -> 16.24 GB, longest task 30 -> 28 s, peak JVM execution memory of a task 757 -> 900 MB; with hot keys, at 1 GB of input CPU 1405 -> 752 s, shuffle 8.04 -> 1.30 GB, spill 0.00 -> 0.00 GB, read 5.86 -> 2.81 GB, longest task 17 -> 20 s, peak JVM execution memory of a task 589 -> 719 MB.

@@ -196,7 +196,8 @@ def contributions(recs: DataFrame, inverses: DataFrame, history: DataFrame, item
     # Counted once for both joins; never more than one user for every HEAVY ratings, so no join has to shuffle for it.
     heavy = F.broadcast(counts.where(F.col("parts") > 1).cache())
     parts = F.coalesce("parts", F.lit(1))
-    w = recs.join(inverses, "user_id").join(items.select("movie_id", F.col("v").alias("vi")), "movie_id")
+    # Films first: an inverse has k times as many numbers as a film and would be repeated for each recommendation.
+    w = recs.join(items.select("movie_id", F.col("v").alias("vi")), "movie_id").join(inverses, "user_id")
     rows = F.transform(F.sequence(F.lit(0), F.lit(k - 1)), lambda i: F.slice("a_inv", i * k + 1, k))
     wi = w.select(
         "user_id", "movie_id",

@@ -126,6 +126,8 @@ def test_history_moves_once_to_meet_recommendations(spark, small):
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
     lookups = [line for line in plan.splitlines() if "Join" in line and "LeftOuter" in line]
     assert len(lookups) == 2 and all("BroadcastHashJoin" in line for line in lookups)
+    inner = [line[line.index("Join"):].split(",")[0] for line in plan.splitlines() if "Join [" in line and "Inner" in line]
+    assert "user_id" in inner[1] and "movie_id" in inner[2], "films join the recommendations before the larger inverses do"
 
 
 def test_membership_flags(spark):
